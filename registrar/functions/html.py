@@ -21,13 +21,18 @@ expression over these arrays, see ``registrar.functions.page``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's code with the task, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Elements that never hold content, closed as soon as they open.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr "

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from registrar.config import DEFAULT, SiteConfig
 from registrar.functions.text import (
+    before_first,
     has_lazy_name,
     java_pattern,
     lazy_name_before,
@@ -132,7 +133,7 @@ def block_item(nodes: Column, link: Column, cfg: SiteConfig = DEFAULT) -> Column
     strict = java_pattern(r"\((" + cfg.strict_license + r")\)")
     lic = F.regexp_extract(text, strict, 1)
     upper = name_upper(text, lic)
-    before = strip_space(F.substring_index(text, F.concat(F.lit("("), lic, F.lit(")")), 1))
+    before = strip_space(before_first(text, F.concat(F.lit("("), lic, F.lit(")"))))
     name = F.when(upper != "", upper).otherwise(before)
     return F.struct(
         F.when(block.isNull(), F.lit("")).otherwise(F.coalesce(lic, F.lit(""))).alias("license"),

@@ -70,6 +70,11 @@ def rx_like(c: Column, pattern: Column) -> Column:
     return F.call_function("regexp_like", c, pattern)
 
 
+def before_first(c: Column, marker: Column) -> Column:
+    """Text before the first occurrence of a per-row ``marker`` (all of it when absent)."""
+    return F.call_function("substring_index", c, marker, F.lit(1))
+
+
 def is_blank(c: Column) -> Column:
     """True for null or ''."""
     return c.isNull() | (c == "")
@@ -107,7 +112,7 @@ def name_upper(text: Column, license_col: Column) -> Column:
 def name_prefix(text: Column, license_col: Column) -> Column:
     """Text before the first ``(LICENSE)``, white space collapsed, spaces and commas stripped."""
     marker = F.concat(F.lit("("), license_col, F.lit(")"))
-    before = F.substring_index(text, marker, 1)
+    before = before_first(text, marker)
     cleaned = normalize_space(before)
     return F.when(text.contains(marker), F.regexp_replace(cleaned, r"^[ ,]+|[ ,]+$", "")).otherwise(
         F.lit("")
