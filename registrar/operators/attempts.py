@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from registrar.config import DEFAULT, SiteConfig
 from registrar.functions.page import last_page_total, page_text
 from registrar.operators.listing import anchored_items, tokenized_listings
+from registrar.sources.workspace import materialize
 
 PAGE_KEY = ["run_month", "query_letter", "page"]
 RUN_KEY = ["run_month", "query_letter"]
@@ -71,6 +72,7 @@ def grade_pages(attempts: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     Returns the page key, ``total_pages`` of its run, ``chosen_seq``, ``item_count``,
     ``retry_count``, ``status`` and the chosen attempt's ``items`` and ``fetched_at``.
     """
+    attempts = materialize(attempts)
     totals = attempts.where(F.col("page") == 1).groupBy(*RUN_KEY).agg(
         F.min_by("total_pages", attempt_order()).alias("run_total")
     )
@@ -165,28 +167,41 @@ def latest_group(groups: DataFrame) -> DataFrame:
     return latest.select("record_key", "g.*")
 
 
-def stale_pages(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Flag fetches repeating the previous page's final text or lacking a result count."""
-    keep = PAGE_KEY + ["attempt", "ingest_seq"]
-    pages = tokenized_listings(fetches, keep, with_null_html=True)
+def text_features(pages: DataFrame) -> Column:
+    """Columns of a tokenized listing fetch that the stale test needs."""
     body = page_text(F.col("nodes"))
-    per_fetch = pages.select(
-        *keep, F.sha2(body, 256).alias("body_hash"), (~body.contains("Displaying")).alias("lacks_displaying")
-    )
+    return [F.sha2(body, 256).alias("body_hash"), (~body.contains("Displaying")).alias("lacks_displaying")]
+
+
+def stale_flags(per_fetch: DataFrame) -> DataFrame:
+    """Add ``same_as_previous`` and ``stale`` to per-fetch rows holding the page key,
+    attempt, ingest_seq, ``body_hash`` and ``lacks_displaying``.
+
+    A fetch is stale when its body equals the final attempt's body of the nearest lower
+    page present in the same run, or when it shows no result count. ``per_fetch`` is
+    read twice (finals and flags), so pass a materialized frame.
+    """
     finals = per_fetch.groupBy(*PAGE_KEY).agg(F.max_by("body_hash", attempt_order()).alias("final_hash"))
     prev = finals.select(
         *PAGE_KEY,
         F.lag("final_hash").over(Window.partitionBy(*RUN_KEY).orderBy("page")).alias("prev_hash"),
     )
-    flagged = per_fetch.join(prev, PAGE_KEY, "left")
     same = F.coalesce(F.col("body_hash") == F.col("prev_hash"), F.lit(False))
-    out = flagged.select(
-        "ingest_seq",
-        *PAGE_KEY,
-        "attempt",
-        same.alias("same_as_previous"),
-        F.col("lacks_displaying"),
-        (same | F.col("lacks_displaying")).alias("stale"),
+    return (
+        per_fetch.join(prev, PAGE_KEY, "left")
+        .withColumn("same_as_previous", same)
+        .withColumn("stale", same | F.col("lacks_displaying"))
+        .drop("prev_hash")
+    )
+
+
+def stale_pages(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Flag fetches repeating the previous page's final text or lacking a result count."""
+    keep = PAGE_KEY + ["attempt", "ingest_seq"]
+    pages = tokenized_listings(fetches, keep, with_null_html=True)
+    per_fetch = materialize(pages.select(*keep, *text_features(pages)))
+    out = stale_flags(per_fetch).select(
+        "ingest_seq", *PAGE_KEY, "attempt", "same_as_previous", "lacks_displaying", "stale"
     )
     return out.dropDuplicates(["ingest_seq"])
 

@@ -39,20 +39,25 @@ def sightings_from_log(log: DataFrame, seq: str = "ingest_seq") -> DataFrame:
 
 
 def upsert(stored: DataFrame | None, sightings: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Upsert ``sightings`` (keys, payload, seen_at, seq) into ``stored`` (keys, payload,
-    first_seen, last_seen, last_seq).
+    """Upsert ``sightings`` (keys, payload, seen_at, seq and optionally pos) into
+    ``stored`` (keys, payload, first_seen, last_seen, last_seq).
+
+    Writes are ordered by (seq, pos): items of one fetched page share its sequence and
+    are ordered by their position on the page.
 
     Per key: first_seen is the stored one if the key was stored, else the seen_at of
     its earliest sighting; the write with the largest sequence sets the payload (null
     as ''), last_seen and last_seq. Stored keys without sightings stay as they were.
     """
     key_cols = [blank(F.col(k)).alias(k) if k in ("query_letter", "detail_url") else F.col(k) for k in keys]
+    pos = F.col("pos").cast("long") if "pos" in sightings.columns else F.lit(0).cast("long")
     new = sightings.select(
         *key_cols,
         *[blank(F.col(p)).alias(p) for p in payload],
         F.lit(None).cast("timestamp_ntz").alias("stored_first"),
         F.col("seen_at").alias("ts"),
         F.col("seq"),
+        pos.alias("pos"),
     )
     writes = new
     if stored is not None:
@@ -62,13 +67,15 @@ def upsert(stored: DataFrame | None, sightings: DataFrame, keys: Sequence[str],
             F.col("first_seen").alias("stored_first"),
             F.col("last_seen").alias("ts"),
             F.col("last_seq").alias("seq"),
+            F.lit(-1).cast("long").alias("pos"),
         )
         writes = old.unionByName(new)
     latest = F.struct(*[F.col(p) for p in payload], F.col("ts"), F.col("seq"))
+    order = F.struct(F.col("seq"), F.col("pos"))
     grouped = writes.groupBy(*keys).agg(
         F.max("stored_first").alias("stored_first"),
-        F.min_by("ts", F.when(F.col("stored_first").isNull(), F.col("seq"))).alias("first_sighting"),
-        F.max_by(latest, F.col("seq")).alias("w"),
+        F.min_by("ts", F.when(F.col("stored_first").isNull(), order)).alias("first_sighting"),
+        F.max_by(latest, order).alias("w"),
     )
     return grouped.select(
         *keys,

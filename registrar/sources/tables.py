@@ -46,6 +46,10 @@ INDEX_SNAPSHOT = _schema(
     ("run_month", S), ("license", S), ("name", S), ("detail_url", S), ("first_seen", TS),
     ("last_seen", TS), ("last_seq", L),
 )
+BY_SOURCE_SNAPSHOT = _schema(
+    ("run_month", S), ("license", S), ("query_letter", S), ("detail_url", S), ("name", S), ("first_seen", TS),
+    ("last_seen", TS), ("last_seq", L),
+)
 PRACTITIONER_PROFILES = _schema(
     ("license", S), ("name", S), ("detail_url", S), ("qualifications", S),
     ("first_registration", S), ("current_registration", S), ("pc_start", S), ("pc_end", S),

@@ -74,3 +74,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one expensive stage (page tokenizing) feeds two branches of a plan, so
+    it is not recomputed per branch; it also cuts the lineage, which keeps recovery
+    after a lost executor short.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
