@@ -246,6 +246,19 @@ def _tokenize_batches(html_col: str, keep: list[str]):
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the tokenizer at least one partition per core.
+
+    A scan of a few large files can yield fewer partitions than cores (one Parquet row
+    group is one split); the per-page Python work would then run on a few cores only.
+    Only then are rows spread round-robin; a well-partitioned input is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tokenize_html(df: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """Replace ``html_col`` by the parsed columns, keeping ``keep`` (default: all others).
 
@@ -254,6 +267,6 @@ def tokenize_html(df: DataFrame, html_col: str = "html", keep: list[str] | None
     """
     if keep is None:
         keep = [c for c in df.columns if c != html_col]
-    src = df.select(*keep, html_col)
+    src = spread(df.select(*keep, html_col))
     schema = T.StructType([src.schema[c] for c in keep] + PARSED_FIELDS)
     return src.mapInArrow(_tokenize_batches(html_col, keep), schema)
