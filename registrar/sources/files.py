@@ -68,7 +68,10 @@ def csv_read_inferred(spark: SparkSession, path: str, multiline: bool = True) ->
     parts of one log always agree on types.
     """
     opts = dict(_CSV_READ, multiLine=str(multiline).lower(), inferSchema="true")
-    opts["timestampNTZFormat"] = TIMESTAMP_TEXT
+    # Only whole 'yyyy-MM-dd HH:mm:ss' values are timestamps; a month such as '2024-03'
+    # stays text (the lenient fallback parser would read it as a date).
+    opts.update(timestampNTZFormat=TIMESTAMP_TEXT, timestampFormat=TIMESTAMP_TEXT, dateFormat="yyyy-MM-dd",
+                enableDateTimeParsingFallback="false", preferDate="false")
     df = _trim_headers(spark.read.options(**opts).csv(path))
     cols = []
     for f in df.schema.fields:
