@@ -121,11 +121,17 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
             _batch_path(f"{out}/attempts", batch_id)
         )
         new = spark.read.parquet(_batch_path(f"{out}/attempts", batch_id))
-        runs = new.select(*RUN_KEY).distinct()
-        months = new.select("run_month").distinct()
-        every = spark.read.parquet(f"{out}/attempts")
-        seen = every.where(F.col("batch") <= batch_id).drop("batch")
-        touched = seen.join(runs, RUN_KEY, "left_semi")
+        # The runs a batch touches are bounded by letters x months, so they become a
+        # literal filter on the partition columns and only those runs' files are read.
+        runs = [(r["run_month"], r["query_letter"]) for r in new.select(*RUN_KEY).distinct().collect()]
+        if not runs:
+            return
+        months = spark.createDataFrame(sorted({m for m, _ in runs}), "string").toDF("run_month")
+        in_runs = F.lit(False)
+        for month, letter in runs:
+            in_runs = in_runs | ((F.col("run_month") == month) & (F.col("query_letter") == letter))
+        every = spark.read.option("basePath", f"{out}/attempts").parquet(f"{out}/attempts")
+        touched = every.where((F.col("batch") <= batch_id) & in_runs).drop("batch")
         graded = attempts.grade_pages(touched, cfg)
         graded.write.mode("overwrite").parquet(_batch_path(f"{out}/pages", batch_id))
         pages = spark.read.parquet(_batch_path(f"{out}/pages", batch_id))
