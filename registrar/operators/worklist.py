@@ -142,11 +142,13 @@ def routed(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_faile
 
 
 def parsed_successes(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Parsed records of every HTTP 200 attempt with HTML, keyed by ingest_seq.
+    """Parsed records of every HTTP 200 attempt, keyed by ingest_seq.
 
-    Only successful attempts can be chosen, so the others are never tokenized.
+    Only successful attempts can be chosen, so the others are never tokenized. A 200
+    response succeeds whatever its body, so one stored without a body is parsed as an
+    empty page.
     """
-    ok = fetches.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+    ok = fetches.where(F.col("http_status") == 200).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
     return parse_records(tokenized_pages(ok, ["ingest_seq", "url"], cfg), cfg).dropDuplicates(["ingest_seq"])
 
 

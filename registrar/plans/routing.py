@@ -53,6 +53,35 @@ WHERE record_key NOT IN (SELECT record_key FROM done_keys WHERE outcome = 'succe
 GROUP BY record_key
 """
 
+_CLEAN = r"trim(regexp_replace(coalesce({}, ''), '[\s\p{{Z}}\x0b\x1c-\x1f\x85]+', ' ', 'g'), ' ')"
+
+# Latest-month fetch group per record key, from the first-success groups.
+LATEST_GROUP_SQL = f"""
+WITH g AS ({FIRST_SUCCESS_SQL})
+SELECT record_key, arg_max(outcome, run_month) AS outcome, arg_max(error, run_month) AS error,
+       max(run_month) AS run_month
+FROM g GROUP BY record_key
+"""
+
+DETAIL_FAILURES_SQL = f"""
+WITH p AS ({PENDING_RECORDS_SQL}), lg AS ({LATEST_GROUP_SQL})
+SELECT p.row_index, {_CLEAN.format("w.regNo")} AS license, {_CLEAN.format("w.practitioner_name")} AS name, lg.error
+FROM p JOIN lg USING (record_key) JOIN detail_worklist w ON w.row_index = p.row_index
+WHERE lg.outcome = 'failed'
+"""
+
+RUN_COUNTERS_SQL = f"""
+WITH p AS ({PENDING_RECORDS_SQL}), lg AS ({LATEST_GROUP_SQL}),
+now AS (SELECT p.row_index, lg.outcome FROM p JOIN lg USING (record_key))
+SELECT CAST((SELECT count(*) FROM now) AS BIGINT) AS processed_this_run,
+       CAST((SELECT count(*) FROM done_keys) + (SELECT count(*) FROM now) AS BIGINT) AS total_processed,
+       CAST((SELECT count(*) FROM done_keys WHERE outcome = 'success')
+            + (SELECT count(*) FROM now WHERE outcome = 'success') AS BIGINT) AS total_success,
+       CAST((SELECT count(*) FROM done_keys WHERE outcome = 'failed')
+            + (SELECT count(*) FROM now WHERE outcome = 'failed') AS BIGINT) AS total_failed,
+       CAST(coalesce((SELECT max(row_index) FROM now), -1) AS BIGINT) AS last_index
+"""
+
 RESOLVE_COLUMNS_SQL = """
 SELECT row_index, coalesce(regNo, '') AS license, coalesce(practitioner_name, '') AS name,
        coalesce(search_letter, '') AS query_letter, coalesce(board, '') AS hpe

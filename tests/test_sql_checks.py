@@ -30,6 +30,8 @@ CASES = [
     (routing.snapshot_upsert, routing.SNAPSHOT_UPSERT_SQL, False),
     (routing.snapshot_upsert_by_source, routing.SNAPSHOT_BY_SOURCE_SQL, False),
     (routing.snapshot_month_diff, routing.SNAPSHOT_MONTH_DIFF_SQL, False),
+    (routing.detail_failures, routing.DETAIL_FAILURES_SQL, False),
+    (routing.run_counters, routing.RUN_COUNTERS_SQL, False),
 ]
 
 
