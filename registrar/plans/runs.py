@@ -77,7 +77,7 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
     csv_append(sightings, f"{out}/raw_index_log.csv", RAW_LOG_COLUMNS)
     csv_append(attempts.page_log(graded), f"{out}/page_log.csv", PAGE_LOG_COLUMNS)
     store = SnapshotStore(spark, f"{out}/by_source_snapshot", BY_SOURCE_SNAPSHOT).open(reset=reset)
-    result = store.write(snapshot.snapshot_upsert_by_source(store.read(), sightings))
+    result = upsert_into_store(store, sightings, by_source=True)
     runs = pages.select("run_month", "query_letter").distinct()
     _save_cursor(spark, totals.join(runs, ["run_month", "query_letter"]), f"{out}/page_cursor")
     return sightings, result
@@ -107,10 +107,22 @@ def _first_good_attempt(fetches: DataFrame, items_of, cfg: SiteConfig) -> DataFr
     return first.select(*PAGE_KEY, F.col("p.ingest_seq").alias("chosen_seq"), "p.fetched_at", "p.items")
 
 
+def sighted_months(sightings: DataFrame) -> list[str]:
+    """The months a batch of sightings touches (one value per month: a short list)."""
+    return [r[0] for r in sightings.select("run_month").distinct().collect()]
+
+
+def upsert_into_store(store: SnapshotStore, sightings: DataFrame, by_source: bool = False) -> DataFrame:
+    """Upsert sightings into a store, rewriting only the months they touch."""
+    months = sighted_months(sightings)
+    upsert = snapshot.snapshot_upsert_by_source if by_source else snapshot.snapshot_upsert
+    return store.merge(upsert(store.read(months), sightings), months)
+
+
 def _upsert_into_copy(spark: SparkSession, out: str, stored: DataFrame, sightings: DataFrame) -> DataFrame:
     store = SnapshotStore(spark, f"{out}/snapshot", INDEX_SNAPSHOT).open()
     store.write(stored)
-    return store.write(snapshot.snapshot_upsert(store.read(), sightings))
+    return upsert_into_store(store, sightings)
 
 
 def index_az_run(spark: SparkSession, folder: str, out: str | None = None, cfg: SiteConfig = DEFAULT) -> DataFrame:
