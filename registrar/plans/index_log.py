@@ -80,9 +80,16 @@ FROM index_log
 """
 
 
-def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct practitioners of the A-Z log and where each was first listed."""
-    return ops.dedup_first(Tables(spark, folder).index_log).select(*DEDUP_COLUMNS)
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def dedup_first(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The distinct practitioners of the A-Z log and where each was first listed,
+    written as the unique-license table."""
+    out = out or new_run_folder(spark, "dedup_first")
+    return _stored(ops.dedup_first(Tables(spark, folder).index_log).select(*DEDUP_COLUMNS), f"{out}/unique_licenses")
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,10 +121,13 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per license over both logs; the single-letter log wins."""
+def merge_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per license over both logs; the single-letter log wins. Writes the combined
+    raw table and the clean deduplicated table."""
+    out = out or new_run_folder(spark, "merge_dedup")
     t = Tables(spark, folder)
-    return ops.merge_dedup(t.letter_index_log, t.index_log).select(*MERGED_COLUMNS)
+    _stored(ops.union_sources(t.letter_index_log, t.index_log), f"{out}/combined_raw")
+    return _stored(ops.merge_dedup(t.letter_index_log, t.index_log).select(*MERGED_COLUMNS), f"{out}/clean_unique")
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.operators import attempts, snapshot, worklist
-from registrar.sources.tables import Tables
+from registrar.sources.files import csv_append
+from registrar.sources.snapshot_store import SnapshotStore
+from registrar.sources.tables import BY_SOURCE_SNAPSHOT, INDEX_SNAPSHOT, Tables
+from registrar.sources.workspace import new_run_folder
 
 # The clock reading a detail run stamps its rows with, unless another is given.
 RUN_TS = datetime(2025, 12, 15, 8, 30, 15, 750000)
@@ -138,9 +142,13 @@ def page_quality(spark: SparkSession, folder: str) -> DataFrame:
     return attempts.page_quality(Tables(spark, folder).listing_fetches)
 
 
-def page_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The page log: expected total, items indexed, retries and status per page."""
-    return attempts.page_log(attempts.grade_pages(attempts.listing_attempts(Tables(spark, folder).listing_fetches)))
+def page_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The page log: expected total, items indexed, retries and status per page,
+    appended to the page log table."""
+    path = (out or new_run_folder(spark, "page_log")) + "/page_log"
+    log = attempts.page_log(attempts.grade_pages(attempts.listing_attempts(Tables(spark, folder).listing_fetches)))
+    log.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def first_success(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,45 +210,72 @@ def detail_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
 
 
-def detail_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Dead-letter rows of pending rows whose fetches all failed."""
+def detail_failures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Dead-letter rows of pending rows whose fetches all failed, appended to the failure log."""
+    path = (out or new_run_folder(spark, "detail_failures")) + "/failures.csv"
     t = Tables(spark, folder)
-    return worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
+    failures = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
+    failures.write.mode("overwrite").parquet(path + ".parquet")
+    stored = spark.read.parquet(path + ".parquet")
+    csv_append(stored, path, ["row_index", "license", "name", "error"])
+    return stored
 
 
-def run_counters(spark: SparkSession, folder: str) -> DataFrame:
-    """This run's processed, success and failed counts added to earlier totals."""
+def run_counters(spark: SparkSession, folder: str, out: str | None = None, run_ts: datetime = RUN_TS) -> DataFrame:
+    """This run's processed, success and failed counts added to earlier totals, saved with
+    the keys this run finished as the run state."""
+    out = out or new_run_folder(spark, "run_counters")
     t = Tables(spark, folder)
+    routed = worklist.routed(t.detail_worklist, t.detail_fetches, t.done_keys)
+    routed.select(
+        "record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at")
+    ).write.mode("overwrite").parquet(f"{out}/new_done_keys")
     ok = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
     bad = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
-    return worklist.run_counters(t.done_keys, ok, bad)
+    worklist.run_counters(t.done_keys, ok, bad).write.mode("overwrite").parquet(f"{out}/counters")
+    return spark.read.parquet(f"{out}/counters")
 
 
-def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored monthly snapshot with the A-Z log's sightings upserted."""
-    t = Tables(spark, folder)
+def _upserted(t: Tables) -> DataFrame:
     return snapshot.snapshot_upsert(t.index_snapshot, snapshot.sightings_from_log(t.index_log))
 
 
-def snapshot_upsert_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-source snapshot of the A-Z log's sightings."""
-    return snapshot.snapshot_upsert_by_source(None, snapshot.sightings_from_log(Tables(spark, folder).index_log))
+def snapshot_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored monthly snapshot with the A-Z log's sightings upserted, published as a
+    new snapshot version (the stored table is only read)."""
+    root = (out or new_run_folder(spark, "snapshot_upsert")) + "/snapshot"
+    return SnapshotStore(spark, root, INDEX_SNAPSHOT).open().write(_upserted(Tables(spark, folder)))
+
+
+def snapshot_upsert_by_source(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The per-source snapshot of the A-Z log's sightings, written as its own table."""
+    root = (out or new_run_folder(spark, "snapshot_by_source")) + "/by_source_snapshot"
+    rows = snapshot.snapshot_upsert_by_source(None, snapshot.sightings_from_log(Tables(spark, folder).index_log))
+    return SnapshotStore(spark, root, BY_SOURCE_SNAPSHOT).open().write(rows)
 
 
 def snapshot_month_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses added, dropped and kept per snapshot month."""
-    return snapshot.snapshot_month_diff(snapshot_upsert(spark, folder))
+    return snapshot.snapshot_month_diff(_upserted(Tables(spark, folder)))
 
 
-def profile_changes(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_TS) -> DataFrame:
-    """Stored profiles updated from this run's detail records."""
-    t = Tables(spark, folder)
+def _profile_changes(t: Tables, run_ts: datetime) -> DataFrame:
     records = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
     bound = worklist.bind_columns(t.detail_worklist.columns)
     batch = snapshot.profile_batch(records, bound["license"])
     return snapshot.profile_changes(t.practitioner_profiles, batch, run_ts)
 
 
-def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def profile_changes(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_TS,
+                    out: str | None = None) -> DataFrame:
+    """Stored profiles updated from this run's detail records, written as a new profile
+    table version (the stored profiles are only read)."""
+    path = (out or new_run_folder(spark, "profile_changes")) + "/profiles"
+    _profile_changes(Tables(spark, folder), run_ts).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_ledger(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_TS) -> DataFrame:
     """One ledger row per snapshot month."""
-    return snapshot.run_ledger(snapshot_upsert(spark, folder), profile_changes(spark, folder))
+    t = Tables(spark, folder)
+    return snapshot.run_ledger(_upserted(t), _profile_changes(t, run_ts))
