@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.config import DEFAULT, POST_FIELDS, SiteConfig
+from registrar.functions.text import blank
 from registrar.operators import attempts, detail, listing, snapshot, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.sources.files import csv_append, csv_write, jsonl_append, schema_union_append, schema_union_read
@@ -121,7 +122,8 @@ def upsert_into_store(store: SnapshotStore, sightings: DataFrame, by_source: boo
 
 def _upsert_into_copy(spark: SparkSession, out: str, stored: DataFrame, sightings: DataFrame) -> DataFrame:
     store = SnapshotStore(spark, f"{out}/snapshot", INDEX_SNAPSHOT).open()
-    store.write(stored)
+    # Imported rows follow the upsert's own rule for payload: null reads as ''.
+    store.write(stored.withColumns({c: blank(F.col(c)) for c in ("name", "detail_url")}))
     return upsert_into_store(store, sightings)
 
 
