@@ -21,10 +21,6 @@ from registrar.functions.text import (
     split_specialty,
 )
 
-PAGE_FIELDS = [
-    "final_detail_url", "page_title", "page_error_flag", "raw_text_snapshot", "detail_name", "detail_license",
-]
-
 EXPORT_SLOTS_SPECIALTY = 5
 EXPORT_SLOTS_AFFILIATION = 7
 

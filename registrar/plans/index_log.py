@@ -16,7 +16,6 @@ from registrar.sources.files import csv_write
 from registrar.sources.tables import Tables, table_path
 from registrar.sources.workspace import new_run_folder
 
-INDEX_COLUMNS = ["run_month", "license", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
 DEDUP_COLUMNS = ["license", "run_month", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
 REVIEW_COLUMNS = ["ingest_seq", "run_month", "license", "name", "detail_url", "query_letter", "seen_at"]
 MERGED_COLUMNS = [

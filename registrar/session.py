@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app: str = "registrar", shuffle_partitions: int = 8) -> SparkSession:
     """Session with adaptive execution (runtime join choice, skew splitting, partition
-    coalescing), UTC session time and no web UI. On a cluster leave ``master`` unset and
+    coalescing), UTC session time, no web UI and a RocksDB state store (streaming state
+    kept off the JVM heap, so per-license state can grow large). On a cluster leave ``master`` unset and
     size ``shuffle_partitions`` to the data (about 128-256 MB per partition)."""
     builder = SparkSession.builder.appName(app)
     if master:
@@ -21,5 +22,7 @@ def build_session(master: str | None = None, app: str = "registrar", shuffle_par
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )

@@ -121,14 +121,6 @@ def csv_append(df: DataFrame, path: str, columns: Sequence[str], bom: bool = Fal
     _with_bom(conform(df, columns), bom).write.mode("append").options(**_CSV_WRITE).csv(path)
 
 
-def form_field_name(column: str, fields: Sequence[tuple[str, str]]) -> str:
-    """The JSON key of a column: ``post_`` columns spell their form field with dots and hyphens."""
-    for form, col in fields:
-        if col == column:
-            return "post_" + form
-    return column
-
-
 def jsonl_append(df: DataFrame, path: str, key_names: dict[str, str] | None = None) -> None:
     """Append one UTF-8 JSON object per row; non-ASCII text is written as itself.
 

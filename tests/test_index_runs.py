@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -126,3 +128,58 @@ def test_index_repair_run(spark, sf01):
                    ["name"])
     cols = ["run_month", "license", "query_letter", "detail_url", "name", "first_seen", "last_seen", "last_seq"]
     assert _got(runs.index_repair_run(spark, sf01), cols) == want
+
+
+def _flat(name, license_, rec):
+    spec = brute.norm(rec["specialty_entry_date_register_of_specialists"])
+    m = re.match(r"^(.*?)\s*\((\d{2}/\d{2}/\d{4})\)$", spec)
+    specialty, date = (brute.norm(m.group(1)), m.group(2)) if m else (spec, "")
+    n = brute.norm
+    return (
+        n(name), n(license_), specialty, date,
+        n(rec["entry_date_into_register_of_family_physicians"]), n(rec["qualifications"]),
+        n(rec["practising_certificate_start_date"]), n(rec["practising_certificate_end_date"]),
+        n(rec["department_name_of_practice_place"]), n(rec["address_of_place_of_practice"]),
+        n(rec["primary_place_of_practice"]), n(rec["practice_postal_code"]), n(rec["tel"]), n(rec["email"]),
+        n(rec["fax"]), n(rec["type_of_first_registration_date"]), n(rec["type_of_current_registration_date"]),
+        n(rec["type_of_register_medical_professional"]), n(rec["raw_text_snapshot"]), n(rec["final_detail_url"]),
+        n(rec["page_error_flag"]),
+    )
+
+
+FLAT_FILLED = [
+    "Full_name", "Reg_number", "Specialty", "Specialty_Entry_Date", "Entry_date_family_physician_register",
+    "MedicalDegrees", "Practicing_cert_start_date", "Practicing_cert_end_date", "ParentHCO_Name", "ParentHCO_Address",
+    "Primary_place_of_practice", "Postal_Code", "Tel", "Email", "Fax", "Type_of_first_registration_date",
+    "Type_of_current_registration_date", "Type_of_register_medical_professional", "details", "final_detail_url",
+    "page_error_flag",
+]
+
+
+def test_registry_end_to_end(spark, sf01):
+    rows = _rows(sf01)
+    graded = grade(rows)
+    by_seq = {r["ingest_seq"]: r for r in rows}
+    chosen = {k: by_seq[v[0]] for k, v in graded.items() if v[0] is not None}
+    first = {}
+    for s in sorted(_sightings(chosen, brute.anchored), key=lambda s: s["seq"]):
+        first.setdefault(s["license"], s)
+    fetches = pq.read_table(f"{sf01}/detail_fetches.parquet").to_pylist()
+    groups = {}
+    for f in {f["ingest_seq"]: f for f in fetches}.values():
+        if 1 <= f["attempt"] <= 5:
+            groups.setdefault(f["record_key"], {}).setdefault(f["run_month"], []).append(f)
+    want = []
+    for lic, s in first.items():
+        months = groups.get("LIC::" + lic)
+        if not months:
+            continue
+        atts = sorted(months[max(months)], key=lambda a: (a["attempt"], a["ingest_seq"]))
+        ok = next((a for a in atts if a["http_status"] == 200), None)
+        if ok is not None:
+            want.append(_flat(s["name"], lic, brute.detail_record(ok["html"] or "", ok["url"])))
+    got = runs.registry_end_to_end(spark, sf01)
+    assert len(got.columns) == 37
+    blanks = [c for c in got.columns if c not in FLAT_FILLED]
+    assert all(r[c] == "" for r in got.select(*blanks).collect() for c in blanks)
+    assert sorted(tuple(r) for r in got.select(*FLAT_FILLED).collect()) == sorted(want)
