@@ -141,7 +141,7 @@ def routed(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_faile
     return pending.join(groups, "record_key", "inner")
 
 
-def parsed_successes(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+def parsed_successes(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed records of every HTTP 200 attempt, keyed by ingest_seq.
 
     Only successful attempts can be chosen, so the others are never tokenized. A 200
@@ -149,7 +149,7 @@ def parsed_successes(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame
     empty page.
     """
     ok = fetches.where(F.col("http_status") == 200).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
-    return parse_records(tokenized_pages(ok, ["ingest_seq", "url"], cfg), cfg).dropDuplicates(["ingest_seq"])
+    return parse_records(tokenized_pages(ok, ["ingest_seq", "url", *keep], cfg), cfg).dropDuplicates(["ingest_seq"])
 
 
 def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_failed: bool = False,

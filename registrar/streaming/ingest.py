@@ -30,6 +30,9 @@ from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DETAIL_FETCHES, INDEX_L
 from registrar.sources.workspace import hadoop_fs, path_exists
 
 INDEX_COLUMNS = ["license", "run_month", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
+# Hash buckets of record keys: detail state is partitioned by them, and a batch reads only
+# the buckets of the keys it brought.
+KEY_BUCKETS = 64
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -192,21 +195,31 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
     pending = worklist.pending_records(worklist_df, done_df, cfg=cfg).select("row_index", "record_key")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        meta = batch.drop("html")
-        meta.write.mode("overwrite").parquet(_batch_path(f"{out}/attempts", batch_id))
-        worklist.parsed_successes(batch, cfg).write.mode("overwrite").parquet(_batch_path(f"{out}/parsed", batch_id))
-        keys = spark.read.parquet(_batch_path(f"{out}/attempts", batch_id)).select("record_key").distinct()
-        seen = spark.read.parquet(f"{out}/attempts").where(F.col("batch") <= batch_id).drop("batch")
+        bucket = F.pmod(F.xxhash64("record_key"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
+        meta = batch.drop("html").withColumn("bucket", bucket)
+        meta.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/attempts", batch_id))
+        parsed_now = worklist.parsed_successes(batch, cfg, keep=("record_key",)).withColumn("bucket", bucket)
+        parsed_now.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/parsed", batch_id))
+        new = spark.read.parquet(_batch_path(f"{out}/attempts", batch_id))
+        # At most KEY_BUCKETS values: every later read is pruned to these partitions.
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        keys = new.select("record_key").distinct()
+        in_buckets = F.col("bucket").isin(buckets)
+        seen = _read_upto(spark, f"{out}/attempts", batch_id, in_buckets)
         groups = attempts.latest_group(attempts.first_success(seen.join(keys, "record_key", "left_semi"), cfg))
         decided = groups.where((F.col("outcome") == "success") | (F.col("attempts") >= cfg.detail_attempts))
-        earlier = _done_before(spark, out, batch_id)
+        earlier = _done_before(spark, out, batch_id, in_buckets)
         fresh = decided.join(earlier, "record_key", "left_anti") if earlier is not None else decided
         rows = pending.join(fresh, "record_key")
         ok = rows.where(F.col("outcome") == "success")
         bad = rows.where(F.col("outcome") == "failed")
         parsed = (
-            spark.read.parquet(f"{out}/parsed").where(F.col("batch") <= batch_id).drop("batch")
-            .dropDuplicates(["ingest_seq"]).withColumnRenamed("ingest_seq", "chosen_seq")
+            _read_upto(spark, f"{out}/parsed", batch_id, in_buckets)
+            .drop("record_key")
+            .dropDuplicates(["ingest_seq"])
+            .withColumnRenamed("ingest_seq", "chosen_seq")
         )
         records = _enriched(worklist_df, ok, parsed, bound, cfg)
         records.write.mode("overwrite").parquet(_batch_path(f"{out}/records", batch_id))
@@ -217,10 +230,12 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
             "error",
         )
         failures.write.mode("overwrite").parquet(_batch_path(f"{out}/failures", batch_id))
-        rows.select("record_key", "outcome", "run_month", F.current_timestamp().cast("timestamp_ntz").alias("done_at")) \
-            .write.mode("overwrite").parquet(_batch_path(f"{out}/done_keys", batch_id))
+        done_now = rows.select(
+            "record_key", "outcome", "run_month", F.current_timestamp().cast("timestamp_ntz").alias("done_at")
+        ).withColumn("bucket", bucket)
+        done_now.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/done_keys", batch_id))
         before = done_df.select("record_key", "outcome")
-        if earlier is not None:
+        if path_exists(spark, f"{out}/done_keys"):
             before = before.unionByName(
                 spark.read.parquet(f"{out}/done_keys").where(F.col("batch") < batch_id).select("record_key", "outcome")
             )
@@ -233,11 +248,17 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
     return _run(fetches, handle, out, available_now)
 
 
-def _done_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def _read_upto(spark: SparkSession, root: str, batch_id: int, in_buckets) -> DataFrame:
+    """Rows of batches up to ``batch_id`` in the given key buckets (partition-pruned)."""
+    df = spark.read.option("basePath", root).parquet(root)
+    return df.where((F.col("batch") <= batch_id) & in_buckets).drop("batch", "bucket")
+
+
+def _done_before(spark: SparkSession, out: str, batch_id: int, in_buckets) -> DataFrame | None:
     if not path_exists(spark, f"{out}/done_keys"):
         return None
     done = spark.read.parquet(f"{out}/done_keys")
-    return done.where(F.col("batch") < batch_id).select("record_key").distinct()
+    return done.where((F.col("batch") < batch_id) & in_buckets).select("record_key").distinct()
 
 
 def _enriched(worklist_df: DataFrame, ok: DataFrame, parsed: DataFrame, bound, cfg: SiteConfig) -> DataFrame:
