@@ -21,8 +21,8 @@ from registrar.operators import attempts, detail, listing, snapshot, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.sources.files import csv_append, csv_write, jsonl_append, schema_union_append, schema_union_read
 from registrar.sources.snapshot_store import SnapshotStore
-from registrar.sources.tables import BY_SOURCE_SNAPSHOT, INDEX_SNAPSHOT, Tables
-from registrar.sources.workspace import materialize, new_run_folder, write_text
+from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DONE_KEYS, INDEX_SNAPSHOT, PAGE_CURSOR, Tables
+from registrar.sources.workspace import list_dirs, materialize, new_run_folder, path_exists, write_text
 
 PAGE_KEY = attempts.PAGE_KEY
 RAW_LOG_COLUMNS = ["run_month", "license", "name", "detail_url", "query_letter"]
@@ -59,6 +59,15 @@ def _save_cursor(spark: SparkSession, totals: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def _cursor_rows(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """Saved cursor rows: the given table, plus those this job saved in ``out`` before
+    (a restart resumes from them, as they are the latest)."""
+    rows = t.page_cursor
+    if path_exists(spark, f"{out}/page_cursor"):
+        rows = rows.unionByName(spark.read.schema(PAGE_CURSOR).parquet(f"{out}/page_cursor"))
+    return rows
+
+
 def _restrict(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Fetches of the given pages, plus every page 1 (page totals come from it)."""
     wanted = pages.select(*PAGE_KEY).unionByName(fetches.where(F.col("page") == 1).select(*PAGE_KEY)).distinct()
@@ -71,7 +80,7 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
     totals = materialize(attempts.run_page_totals(fetches, cfg))
     pages = attempts.expand_pages(totals)
     if use_cursor:
-        pages = attempts.after_cursor(pages, attempts.current_cursor(t.page_cursor))
+        pages = attempts.after_cursor(pages, attempts.current_cursor(_cursor_rows(spark, t, out)))
     graded = attempts.grade_pages(attempts.listing_attempts(_restrict(fetches, pages), cfg), cfg)
     graded = materialize(graded.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     sightings = _sightings(graded)
@@ -134,7 +143,7 @@ def index_az_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     t = Tables(spark, folder)
     fetches = t.listing_fetches
     totals = materialize(attempts.run_page_totals(fetches, cfg))
-    pages = attempts.after_cursor(attempts.expand_pages(totals), attempts.current_cursor(t.page_cursor))
+    pages = attempts.after_cursor(attempts.expand_pages(totals), attempts.current_cursor(_cursor_rows(spark, t, out)))
     chosen = _first_good_attempt(fetches.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"),
                                  listing.positional_items, cfg)
     sightings = materialize(_sightings(chosen))
@@ -190,44 +199,52 @@ def monthly_update_run(spark: SparkSession, folder: str, letter: str = "A", out:
 JSON_KEYS = {col: "post_" + form for form, col in POST_FIELDS}
 
 
+def finished_keys(spark: SparkSession, done: DataFrame, state: str) -> DataFrame:
+    """Done keys of the given table plus those of every committed run under ``state``."""
+    for name in list_dirs(spark, state):
+        run = f"{state}/{name}"
+        if path_exists(spark, f"{run}/_COMMITTED"):
+            done = done.unionByName(spark.read.schema(DONE_KEYS).parquet(f"{run}/done_keys"))
+    return done
+
+
 def detail_scrape_run(spark: SparkSession, folder: str, out: str | None = None, retry_failed: bool = False,
                       run_ts: datetime | None = None, cfg: SiteConfig = DEFAULT) -> DataFrame:
     """The detail job: bind the work list, skip done keys, route fetched pages to records
     or failures and save the run state.
 
-    Outputs under ``out``: ``records`` (Parquet log under the sorted union of column
-    names) and its CSV copy, ``records.jsonl``, ``failures.csv``, ``done_keys`` (the keys
-    this run finished) and ``counters.csv``; ``_COMMITTED`` is written last, so a run
-    that stopped early is recognisable and its keys are not counted as done.
+    ``out`` is the job's state folder; each run writes into its own ``run-<time>``
+    folder there: ``records`` (Parquet log under the sorted union of column names) and
+    its CSV copy, ``records.jsonl``, ``failures.csv``, ``done_keys`` (the keys this run
+    finished) and ``counters.csv``. ``_COMMITTED`` is written last; keys of committed
+    runs count as done for later runs, so re-running or restarting repeats no key, and
+    a run stopped before its commit leaves its keys pending.
     """
-    out = out or new_run_folder(spark, "detail_scrape")
+    state = out or new_run_folder(spark, "detail_scrape")
     run_ts = run_ts or datetime.now().replace(microsecond=0)
+    run = f"{state}/run-{run_ts.strftime('%Y%m%dT%H%M%S')}-{len(list_dirs(spark, state)):05d}"
     t = Tables(spark, folder)
-    wl, fetches, done = t.detail_worklist, t.detail_fetches, t.done_keys
+    wl, fetches = t.detail_worklist, t.detail_fetches
     worklist.bind_columns(wl.columns, cfg)
+    done = materialize(finished_keys(spark, t.done_keys, state))
     records = worklist.detail_enrich(wl, fetches, done, retry_failed, cfg)
-    schema_union_append(records, f"{out}/records")
-    stored = schema_union_read(spark, f"{out}/records")
-    csv_write(stored, f"{out}/records.csv")
-    jsonl_append(spark.read.parquet(f"{out}/records"), f"{out}/records.jsonl", JSON_KEYS)
+    schema_union_append(records, f"{run}/records")
+    stored = schema_union_read(spark, f"{run}/records")
+    csv_write(stored, f"{run}/records.csv")
+    jsonl_append(spark.read.parquet(f"{run}/records"), f"{run}/records.jsonl", JSON_KEYS)
     failures = materialize(worklist.detail_failures(wl, fetches, done, retry_failed, cfg))
-    csv_append(failures, f"{out}/failures.csv", ["row_index", "license", "name", "error"])
-    recs = spark.read.parquet(f"{out}/records")
-    keyed = worklist.with_record_key(wl, cfg).select("row_index", "record_key")
+    csv_append(failures, f"{run}/failures.csv", ["row_index", "license", "name", "error"])
+    recs = spark.read.parquet(f"{run}/records")
+    handled = recs.select("row_index").unionByName(failures.select("row_index"))
     finished = (
-        recs.select("row_index", "run_month", F.lit("success").alias("outcome"))
-        .unionByName(
-            failures.join(keyed.select("row_index"), "row_index").select(
-                "row_index", F.lit(None).cast("string").alias("run_month"), F.lit("failed").alias("outcome")
-            )
-        )
-        .join(keyed, "row_index")
+        worklist.routed(wl, fetches, done, retry_failed, cfg)
+        .join(handled, "row_index", "left_semi")
         .select("record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at"))
     )
-    finished.write.mode("overwrite").parquet(f"{out}/done_keys")
-    csv_write(worklist.run_counters(done, recs, failures), f"{out}/counters.csv")
-    write_text(spark, f"{out}/_COMMITTED", run_ts.isoformat())
-    return spark.read.parquet(f"{out}/records").select(*records.columns)
+    finished.write.mode("overwrite").parquet(f"{run}/done_keys")
+    csv_write(worklist.run_counters(done, recs, failures), f"{run}/counters.csv")
+    write_text(spark, f"{run}/_COMMITTED", run_ts.isoformat())
+    return spark.read.parquet(f"{run}/records").select(*records.columns)
 
 
 def flat_export_run(spark: SparkSession, folder: str, out: str | None = None, cfg: SiteConfig = DEFAULT) -> DataFrame:

@@ -183,3 +183,29 @@ def test_registry_end_to_end(spark, sf01):
     blanks = [c for c in got.columns if c not in FLAT_FILLED]
     assert all(r[c] == "" for r in got.select(*blanks).collect() for c in blanks)
     assert sorted(tuple(r) for r in got.select(*FLAT_FILLED).collect()) == sorted(want)
+
+
+def test_detail_run_repeats_no_key(spark, sf01):
+    import tempfile
+
+    from registrar.operators import worklist
+    from registrar.sources.tables import Tables
+
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = runs.detail_scrape_run(spark, sf01, state)
+    again = runs.detail_scrape_run(spark, sf01, state)
+    t = Tables(spark, sf01)
+    assert first.count() == worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys).count() > 0
+    assert again.count() == 0
+    done = spark.read.parquet(f"{state}/*/done_keys")
+    assert done.where("run_month IS NULL").count() == 0
+    assert done.groupBy("record_key").count().where("count > 1").count() == 0
+
+
+def test_repair_run_restart_gives_same_rows(spark, sf01):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sorted(tuple(r) for r in runs.index_repair_run(spark, sf01, out).collect())
+    again = sorted(tuple(r) for r in runs.index_repair_run(spark, sf01, out).collect())
+    assert first == again and first
