@@ -248,3 +248,35 @@ def capture_gaps(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     captured = fetches.select(*PAGE_KEY).distinct()
     missing = expected.join(captured, PAGE_KEY, "left_anti")
     return missing.select(*PAGE_KEY, F.col("total_pages").cast("int").alias("expected_total_pages"))
+
+
+def run_quality(graded: DataFrame, totals: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Per listing run: expected pages, graded pages by status, pages never captured,
+    captured pages beyond the expected total and items indexed.
+
+    ``graded`` is ``grade_pages`` output, ``totals`` ``run_page_totals`` output and
+    ``gaps`` ``capture_gaps`` output; every input is already one row per page or run.
+    """
+    beyond = F.col("page") > F.col("total_pages")
+    counts = graded.groupBy(*RUN_KEY).agg(
+        F.count_if(~beyond & (F.col("status") == "ok")).cast("long").alias("pages_ok"),
+        F.count_if(~beyond & (F.col("status") == "weak")).cast("long").alias("pages_weak"),
+        F.count_if(~beyond & (F.col("status") == "failed")).cast("long").alias("pages_failed"),
+        F.count_if(beyond).cast("long").alias("pages_beyond_total"),
+        F.coalesce(F.sum(F.when(~beyond, F.col("item_count"))), F.lit(0)).cast("long").alias("items_indexed"),
+    )
+    missing = gaps.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).cast("long").alias("pages_missing"))
+    return (
+        counts.join(totals, RUN_KEY, "left")
+        .join(missing, RUN_KEY, "left")
+        .select(
+            *RUN_KEY,
+            F.col("total_pages").cast("int").alias("expected_total_pages"),
+            "pages_ok",
+            "pages_weak",
+            "pages_failed",
+            F.coalesce(F.col("pages_missing"), F.lit(0)).cast("long").alias("pages_missing"),
+            "pages_beyond_total",
+            "items_indexed",
+        )
+    )

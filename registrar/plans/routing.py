@@ -279,3 +279,12 @@ def run_ledger(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_
     """One ledger row per snapshot month."""
     t = Tables(spark, folder)
     return snapshot.run_ledger(_upserted(t), _profile_changes(t, run_ts))
+
+
+def run_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture quality per listing run: pages ok, weak, failed, missing and beyond the
+    expected total, and items indexed; it shows which runs are worth capturing again."""
+    fetches = Tables(spark, folder).listing_fetches
+    graded = attempts.grade_pages(attempts.listing_attempts(fetches))
+    totals = attempts.run_page_totals(fetches)
+    return attempts.run_quality(graded, totals, attempts.capture_gaps(fetches))

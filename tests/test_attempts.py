@@ -183,3 +183,28 @@ def test_worklist_cursor_example(spark):
     fetches = spark.createDataFrame(rows, LISTING_FETCHES)
     cursor = spark.createDataFrame([("B", 3, dt.datetime(2025, 1, 2))], "letter string, page int, saved_at timestamp_ntz")
     assert [tuple(r) for r in attempts.page_worklist(fetches, cursor).collect()] == [("2025-01", "C", 1)]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_run_quality_summary_matches_plain_rules(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = _rows(folder)
+    totals = _run_totals(rows)
+    graded = grade(rows)
+    captured = {(r["run_month"], r["query_letter"], r["page"]) for r in rows}
+    want = {}
+    for (m, q, p), (_, items, _, status) in graded.items():
+        n = totals.get((m, q), 1)
+        w = want.setdefault((m, q), {"ok": 0, "weak": 0, "failed": 0, "beyond": 0, "items": 0})
+        if p > n:
+            w["beyond"] += 1
+        else:
+            w[status] += 1
+            w["items"] += items
+    expect = {}
+    for (m, q), w in want.items():
+        n = totals.get((m, q))
+        missing = sum(1 for p in range(1, (n or 0) + 1) if (m, q, p) not in captured)
+        expect[(m, q)] = (n, w["ok"], w["weak"], w["failed"], missing, w["beyond"], w["items"])
+    got = {(r[0], r[1]): tuple(r)[2:] for r in routing.run_quality_summary(spark, folder).collect()}
+    assert got == expect
