@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -70,3 +72,71 @@ def test_page_audit_counts_agree(spark, sf01):
         items = brute.anchored(html, with_misses=True) if html is not None else []
         assert r["detail_links"] == len(items)
         assert r["links_with_license"] == r["items_extracted"] == len([x for x in items if x])
+
+
+def _links(html):
+    p = brute.tokenize_page(html)
+    out = []
+    for a in p["links"]:
+        text = brute.norm("".join(brute.nodes_of(p, a["node_start"], a["node_len"])))
+        if brute.PHRASE in text:
+            out.append(((a["href"] or "").strip(), (a["onclick"] or "").strip()))
+    return out
+
+
+def test_page_links_and_urls_match_plain_rules(spark, sf01):
+    links = {}
+    for r in pages.page_links(spark, sf01).orderBy("ingest_seq", "pos").collect():
+        links.setdefault(r["ingest_seq"], []).append((r["href"], r["onclick"]))
+    urls = {(r["ingest_seq"], r["pos"]): (r["license"], r["detail_url"]) for r in pages.resolve_url(spark, sf01).collect()}
+    for seq, row in _fetches(sf01, "listing_fetches").items():
+        want = _links(row["html"]) if row["html"] is not None else []
+        assert links.get(seq, []) == want, seq
+        for pos, (href, onclick) in enumerate(want):
+            m = re.search(r"M\d+[A-Z]", href) or re.search(r"M\d+[A-Z]", onclick)
+            lic = m.group(0) if m else ""
+            if href.startswith("/"):
+                url = brute.BASE + href
+            elif href in ("", "#") or href.startswith("javascript"):
+                url = brute.BASE + "/register/profile/detail.action?regNo=" + lic if lic else ""
+            else:
+                url = href
+            assert urls[(seq, pos)] == (lic, url)
+
+
+def test_lines_names_and_readiness_match_plain_rules(spark, sf01):
+    names = {(r["ingest_seq"], r["pos"]): tuple(r)[2:] for r in pages.name_extract(spark, sf01).collect()}
+    ready = {r["ingest_seq"]: (r["ready"], r["ready_lenient"]) for r in pages.results_ready(spark, sf01).collect()}
+    want_names = {}
+    for seq, row in _fetches(sf01, "listing_fetches").items():
+        lines = brute.lines(brute.tokenize_page(row["html"])["nodes"]) if row["html"] is not None else []
+        text = "\n".join(lines)
+        strict = "Displaying" in text and "records" in text
+        assert ready[seq] == (strict, strict or brute.PHRASE in text)
+        for pos, line in enumerate(lines):
+            m = re.search(r"\((M\d{4,6}[A-Z])\)", line)
+            if not m:
+                continue
+            lic = m.group(1)
+            up = re.search(r"([A-Z][A-Z\s.'-]+)\s*\(" + lic + r"\)", line)
+            prefix = brute.norm(line.split("(" + lic + ")")[0]).strip(" ,")
+            want_names[(seq, pos)] = (lic, up.group(1).strip() if up else "", prefix)
+    assert names == want_names
+    detail_lines = {}
+    for r in pages.page_text_lines(spark, sf01).collect():
+        detail_lines.setdefault(r["ingest_seq"], {})[r["pos"]] = r["line"]
+    for seq, row in _fetches(sf01, "detail_fetches").items():
+        if row["html"] is not None:
+            want = brute.lines(brute.tokenize_page(row["html"])["nodes"])
+            got = detail_lines.get(seq, {})
+            assert [got[i] for i in sorted(got)] == want and sorted(got) == list(range(len(want)))
+
+
+def test_extractor_disagreements_match_plain_rules(spark, sf01):
+    got = {r["ingest_seq"]: tuple(r)[1:] for r in pages.extractor_disagreements(spark, sf01).collect()}
+    for seq, row in _fetches(sf01, "listing_fetches").items():
+        if row["html"] is None:
+            assert seq not in got
+            continue
+        p, a, b = brute.positional(row["html"]), brute.anchored(row["html"]), brute.block(row["html"])
+        assert got[seq] == (len(p), len(a), len(b), sorted(p) == sorted(a) == sorted(b)), seq
