@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = None, app: str = "registrar", shuffle_partitions: int = 8) -> SparkSession:
     """Session with adaptive execution (runtime join choice, skew splitting, partition
     coalescing), UTC session time, no web UI and a RocksDB state store (streaming state
-    kept off the JVM heap, so per-license state can grow large). Arrow batches to the page
-    tokenizer hold at most 2,000 pages, which bounds Python memory for long pages. On a cluster leave ``master`` unset and
-    size ``shuffle_partitions`` to the data (about 128-256 MB per partition)."""
+    kept off the JVM heap, so per-license state can grow large). Arrow batches to the
+    page tokenizer hold at most 2,000 pages, which bounds Python memory for long pages.
+    On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the data
+    (about 128-256 MB per partition)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
