@@ -170,6 +170,14 @@ def current_pages(spark: SparkSession, out: str, upto: int | None = None) -> Dat
     return _latest_per(pages, RUN_KEY).drop("batch")
 
 
+def read_stream_log(spark: SparkSession, out: str, name: str) -> DataFrame | None:
+    """A per-run log of the listing stream (``page_log`` or ``raw_index_log``): each run's
+    rows from the batch that last regraded it, so every final row appears once."""
+    if not path_exists(spark, f"{out}/{name}"):
+        return None
+    return _latest_per(spark.read.parquet(f"{out}/{name}"), RUN_KEY).drop("batch")
+
+
 def read_by_source_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The by-source snapshot: per run month, the rows published by its latest batch."""
     if not path_exists(spark, f"{out}/snapshot"):

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import rows_of_spark
-from registrar.operators import worklist
+from registrar.operators import attempts, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.plans import runs
 from registrar.sources.tables import Tables
@@ -58,6 +58,8 @@ def test_index_ingest_stream_equals_repair_job(spark, sf01):
     ingest.index_ingest_stream(spark, source, out, files_per_batch=1)
     batch = runs.index_repair_run(spark, sf01, f"{tmp}/batch", use_cursor=False)
     _same(ingest.read_by_source_snapshot(spark, out), batch)
+    graded = attempts.grade_pages(attempts.listing_attempts(fetches))
+    _same(ingest.read_stream_log(spark, out, "page_log").select(*runs.PAGE_LOG_COLUMNS), attempts.page_log(graded))
 
 
 def test_detail_ingest_stream_emits_each_key_once(spark, sf01):
