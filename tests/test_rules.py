@@ -197,3 +197,20 @@ def test_upsert_replay_and_split_batches(spark, sf01):
     first = snapshot.snapshot_upsert(t.index_snapshot, sightings.where(F.col("seq") <= cut))
     split = snapshot.snapshot_upsert(first, sightings.where(F.col("seq") > cut))
     assert sorted(split.collect()) == sorted(once.collect())
+
+
+def test_normalize_space_agrees_with_python_on_random_text(spark):
+    import random
+
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    alphabet = spaces + list("abcXYZ,.'-()") + ["\u200b", "\ufeff", "\u00e9", "\u65e5"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    once = df.select("i", normalize_space(F.col("t")).alias("n"))
+    twice = once.select("i", "n", normalize_space(F.col("n")).alias("n2"))
+    for r in twice.collect():
+        want = " ".join(texts[r["i"]].split())
+        assert r["n"] == want, repr(texts[r["i"]])
+        assert r["n2"] == r["n"]
+        assert not r["n"].startswith(" ") and not r["n"].endswith(" ") and "  " not in r["n"]
