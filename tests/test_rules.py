@@ -21,8 +21,8 @@ def _one(spark, col, value, kind="string"):
 
 
 def test_normalize_space(spark):
-    assert _one(spark, normalize_space, "\ta  b\n") == "a b"
-    assert _one(spark, normalize_space, "x \u001cy　") == "x y"
+    assert _one(spark, normalize_space, "\ta\u00a0 b\n") == "a b"
+    assert _one(spark, normalize_space, "x\u2003\u001cy\u3000") == "x y"
     assert _one(spark, normalize_space, None) == ""
 
 
