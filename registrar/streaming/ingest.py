@@ -27,7 +27,7 @@ from registrar.functions.text import blank, normalize_space
 from registrar.operators import attempts, snapshot, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DETAIL_FETCHES, INDEX_LOG, LISTING_FETCHES
-from registrar.sources.workspace import hadoop_fs, path_exists
+from registrar.sources.workspace import hadoop_fs, materialize, path_exists
 
 INDEX_COLUMNS = ["license", "run_month", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
 # Hash buckets of record keys: detail state is partitioned by them, and a batch reads only
@@ -129,18 +129,17 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
         runs = [(r["run_month"], r["query_letter"]) for r in new.select(*RUN_KEY).distinct().collect()]
         if not runs:
             return
-        months = spark.createDataFrame(sorted({m for m, _ in runs}), "string").toDF("run_month")
         in_runs = F.lit(False)
         for month, letter in runs:
             in_runs = in_runs | ((F.col("run_month") == month) & (F.col("query_letter") == letter))
         every = spark.read.option("basePath", f"{out}/attempts").parquet(f"{out}/attempts")
         touched = every.where((F.col("batch") <= batch_id) & in_runs).drop("batch")
         graded = attempts.grade_pages(touched, cfg)
-        graded.write.mode("overwrite").parquet(_batch_path(f"{out}/pages", batch_id))
+        graded.write.mode("overwrite").partitionBy("run_month").parquet(_batch_path(f"{out}/pages", batch_id))
         pages = spark.read.parquet(_batch_path(f"{out}/pages", batch_id))
         attempts.page_log(pages).write.mode("overwrite").parquet(_batch_path(f"{out}/page_log", batch_id))
         _sightings_of(pages).write.mode("overwrite").parquet(_batch_path(f"{out}/raw_index_log", batch_id))
-        current = current_pages(spark, out, upto=batch_id).join(months, "run_month", "left_semi")
+        current = current_pages(spark, out, upto=batch_id, months=sorted({m for m, _ in runs}))
         snap = snapshot.snapshot_upsert_by_source(None, _sightings_of(current))
         snap.write.mode("overwrite").parquet(_batch_path(f"{out}/snapshot", batch_id))
 
@@ -162,11 +161,15 @@ def _latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(newest, keys + ["batch"], "left_semi")
 
 
-def current_pages(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
-    """The latest grading of every page: a run regraded in a batch replaces all its pages."""
-    pages = spark.read.parquet(f"{out}/pages")
+def current_pages(spark: SparkSession, out: str, upto: int | None = None, months: list[str] | None = None) -> DataFrame:
+    """The latest grading of every page: a run regraded in a batch replaces all its pages.
+
+    ``months`` limits the read to those month partitions of every batch."""
+    pages = spark.read.option("basePath", f"{out}/pages").parquet(f"{out}/pages")
     if upto is not None:
         pages = pages.where(F.col("batch") <= upto)
+    if months is not None:
+        pages = pages.where(F.col("run_month").isin(months))
     return _latest_per(pages, RUN_KEY).drop("batch")
 
 
@@ -200,7 +203,8 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
     """
     fetches = stream_source(spark, source, DETAIL_FETCHES, files_per_batch)
     bound = worklist.bind_columns(worklist_df.columns, cfg)
-    pending = worklist.pending_records(worklist_df, done_df, cfg=cfg).select("row_index", "record_key")
+    # The work list and the initial done keys are static: derive the pending rows once.
+    pending = materialize(worklist.pending_records(worklist_df, done_df, cfg=cfg).select("row_index", "record_key"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("record_key"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
