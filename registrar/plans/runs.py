@@ -81,7 +81,8 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
     pages = attempts.expand_pages(totals)
     if use_cursor:
         pages = attempts.after_cursor(pages, attempts.current_cursor(_cursor_rows(spark, t, out)))
-    graded = attempts.grade_pages(attempts.listing_attempts(_restrict(fetches, pages), cfg), cfg)
+    source = _restrict(fetches, pages) if use_cursor else fetches
+    graded = attempts.grade_pages(attempts.listing_attempts(source, cfg), cfg)
     graded = materialize(graded.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     sightings = _sightings(graded)
     csv_append(sightings, f"{out}/raw_index_log.csv", RAW_LOG_COLUMNS)

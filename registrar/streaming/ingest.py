@@ -134,7 +134,13 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
             in_runs = in_runs | ((F.col("run_month") == month) & (F.col("query_letter") == letter))
         every = spark.read.option("basePath", f"{out}/attempts").parquet(f"{out}/attempts")
         touched = every.where((F.col("batch") <= batch_id) & in_runs).drop("batch")
-        graded = attempts.grade_pages(touched, cfg)
+        # Like the batch job, process pages 1..N of runs that have a page 1.
+        with_first = touched.where(F.col("page") == 1).select(*RUN_KEY).distinct()
+        graded = (
+            attempts.grade_pages(touched, cfg)
+            .join(with_first, RUN_KEY, "left_semi")
+            .where(F.col("page") <= F.col("total_pages"))
+        )
         graded.write.mode("overwrite").partitionBy("run_month").parquet(_batch_path(f"{out}/pages", batch_id))
         pages = spark.read.parquet(_batch_path(f"{out}/pages", batch_id))
         attempts.page_log(pages).write.mode("overwrite").parquet(_batch_path(f"{out}/page_log", batch_id))
