@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
         result = spark.read.parquet(args.out)
     print(f"{args.job}: {result.count()} rows")
     if args.show:

@@ -80,7 +80,7 @@ FROM index_log
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -157,7 +157,7 @@ def unique_licenses_run(spark: SparkSession, folder: str, out: str | None = None
     out = out or new_run_folder(spark, "unique_licenses")
     log = spark.read.parquet(table_path(folder, "index_log"))
     unique = ops.dedup_first(log).select(*DEDUP_COLUMNS)
-    unique.write.mode("overwrite").parquet(f"{out}/unique_licenses.parquet")
+    unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses.parquet")
     written = spark.read.parquet(f"{out}/unique_licenses.parquet")
     csv_write(written, f"{out}/unique_licenses.csv", bom=True)
     return written
@@ -176,7 +176,7 @@ def merge_dedupe_run(spark: SparkSession, folder: str, out: str | None = None) -
     csv_write(raw, f"{out}/raw_combined.csv", bom=True)
     clean = ops.merge_dedup(letter, az).select(*MERGED_COLUMNS)
     clean_path = f"{out}/clean_unique.parquet"
-    clean.write.mode("overwrite").parquet(clean_path)
+    clean.write.mode("errorifexists").parquet(clean_path)
     written = spark.read.parquet(clean_path)
     csv_write(written, f"{out}/clean_unique.csv", bom=True)
     csv_write(ops.merge_counts(letter, az), f"{out}/counts.csv")
@@ -197,7 +197,7 @@ def duplicate_audit_run(spark: SparkSession, folder: str, out: str | None = None
     csv_write(ops.duplicate_summary(log), f"{out}/summary.csv")
     review = ops.duplicate_review(log).select(*REVIEW_COLUMNS)
     path = f"{out}/review.parquet"
-    review.write.mode("overwrite").parquet(path)
+    review.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path).orderBy("license", "ingest_seq")
     csv_write(written, f"{out}/review.csv", bom=True, skip_empty=True)
     return written

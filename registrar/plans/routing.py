@@ -215,7 +215,7 @@ def detail_failures(spark: SparkSession, folder: str, out: str | None = None) ->
     path = (out or new_run_folder(spark, "detail_failures")) + "/failures.csv"
     t = Tables(spark, folder)
     failures = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
-    failures.write.mode("overwrite").parquet(path + ".parquet")
+    failures.write.mode("errorifexists").parquet(path + ".parquet")
     stored = spark.read.parquet(path + ".parquet")
     csv_append(stored, path, ["row_index", "license", "name", "error"])
     return stored
@@ -229,10 +229,10 @@ def run_counters(spark: SparkSession, folder: str, out: str | None = None, run_t
     routed = worklist.routed(t.detail_worklist, t.detail_fetches, t.done_keys)
     routed.select(
         "record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at")
-    ).write.mode("overwrite").parquet(f"{out}/new_done_keys")
+    ).write.mode("errorifexists").parquet(f"{out}/new_done_keys")
     ok = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
     bad = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
-    worklist.run_counters(t.done_keys, ok, bad).write.mode("overwrite").parquet(f"{out}/counters")
+    worklist.run_counters(t.done_keys, ok, bad).write.mode("errorifexists").parquet(f"{out}/counters")
     return spark.read.parquet(f"{out}/counters")
 
 
@@ -271,7 +271,7 @@ def profile_changes(spark: SparkSession, folder: str, run_ts: datetime = PROFILE
     """Stored profiles updated from this run's detail records, written as a new profile
     table version (the stored profiles are only read)."""
     path = (out or new_run_folder(spark, "profile_changes")) + "/profiles"
-    _profile_changes(Tables(spark, folder), run_ts).write.mode("overwrite").parquet(path)
+    _profile_changes(Tables(spark, folder), run_ts).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -242,7 +242,7 @@ def detail_scrape_run(spark: SparkSession, folder: str, out: str | None = None,
         .join(handled, "row_index", "left_semi")
         .select("record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at"))
     )
-    finished.write.mode("overwrite").parquet(f"{run}/done_keys")
+    finished.write.mode("errorifexists").parquet(f"{run}/done_keys")
     csv_write(worklist.run_counters(done, recs, failures), f"{run}/counters.csv")
     write_text(spark, f"{run}/_COMMITTED", run_ts.isoformat())
     return spark.read.parquet(f"{run}/records").select(*records.columns)
@@ -254,7 +254,7 @@ def flat_export_run(spark: SparkSession, folder: str, out: str | None = None, cf
     records = detail_scrape_run(spark, folder, f"{out}/detail", cfg=cfg)
     bound = worklist.bind_columns(Tables(spark, folder).detail_worklist.columns, cfg)
     flat = detail.flat_export(records, worklist.role(records, bound, "name"), worklist.role(records, bound, "license"))
-    flat.write.mode("overwrite").parquet(f"{out}/flat_export.parquet")
+    flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")
     written = spark.read.parquet(f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
     csv_write(written, f"{out}/flat_export.csv", bom=True)
     return written
@@ -268,18 +268,18 @@ def registry_end_to_end(spark: SparkSession, folder: str, out: str | None = None
     sightings, _ = _repair_index(spark, t, f"{out}/index", reset=False, use_cursor=False, cfg=cfg)
     first = F.struct("seq", "pos", "name")
     unique = sightings.groupBy("license").agg(F.min(first).alias("f")).select("license", F.col("f.name").alias("name"))
-    unique.write.mode("overwrite").parquet(f"{out}/unique_licenses")
+    unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses")
     unique = spark.read.parquet(f"{out}/unique_licenses").withColumn("record_key", F.concat(F.lit("LIC::"), "license"))
     groups = attempts.latest_group(attempts.first_success(t.detail_fetches, cfg))
     routed = unique.join(groups, "record_key")
-    routed.where(F.col("outcome") == "failed").select("license", "name", "error").write.mode("overwrite").parquet(
+    routed.where(F.col("outcome") == "failed").select("license", "name", "error").write.mode("errorifexists").parquet(
         f"{out}/failures"
     )
     parsed = worklist.parsed_successes(t.detail_fetches, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
     records = routed.where(F.col("outcome") == "success").join(parsed, "chosen_seq")
-    records.write.mode("overwrite").parquet(f"{out}/records")
+    records.write.mode("errorifexists").parquet(f"{out}/records")
     flat = detail.flat_export(spark.read.parquet(f"{out}/records"), F.col("name"), F.col("license"))
-    flat.write.mode("overwrite").parquet(f"{out}/flat_export.parquet")
+    flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")
     written = spark.read.parquet(f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
     csv_write(written, f"{out}/flat_export.csv", bom=True)
     return written

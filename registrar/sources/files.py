@@ -92,13 +92,16 @@ def _with_bom(df: DataFrame, bom: bool) -> DataFrame:
 
 
 def csv_write(df: DataFrame, path: str, bom: bool = False, skip_empty: bool = False) -> bool:
-    """Overwrite ``path`` with ``df`` as headed CSV; returns False when skipped as empty.
+    """Write ``df`` as headed CSV to the new output folder ``path``; returns False when
+    skipped as empty (then nothing is written).
 
-    With ``bom`` every part starts with the UTF-8 byte-order mark, then the header.
+    With ``bom`` every part starts with the UTF-8 byte-order mark, then the header. The
+    folder must not exist yet: outputs are replaced by writing a new one (each run writes
+    into its own folder), never by deleting what a path holds.
     """
     if skip_empty and df.isEmpty():
         return False
-    _with_bom(df, bom).write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    _with_bom(df, bom).write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
     return True
 
 

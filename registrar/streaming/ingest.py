@@ -17,6 +17,7 @@ runs it brought attempts for, the record keys it brought fetches for.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from registrar.functions.text import blank, normalize_space
 from registrar.operators import attempts, snapshot, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DETAIL_FETCHES, INDEX_LOG, LISTING_FETCHES
-from registrar.sources.workspace import hadoop_fs, materialize, path_exists
+from registrar.sources.workspace import hadoop_fs, list_dirs, materialize, path_exists
 
 INDEX_COLUMNS = ["license", "run_month", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
 # Hash buckets of record keys: detail state is partitioned by them, and a batch reads only
@@ -56,8 +57,49 @@ def _run(stream: DataFrame, handler, out: str, available_now: bool = True):
     return query
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:09d}"
+class BatchOutputs:
+    """One per-batch output of a stream: ``<root>/batch=<id>/try=<n>``.
+
+    Every attempt of a batch writes a new ``try`` folder, so a batch replayed after a
+    failure deletes nothing; readers take, per batch, the latest try that completed
+    (Spark's ``_SUCCESS`` marker), so a replayed batch still counts once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        path = f"{self.root}/batch={batch_id:09d}/try={time.time_ns()}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _paths(self, upto: int | None, before: int | None) -> list[str]:
+        paths = []
+        for name in list_dirs(self.spark, self.root):
+            if not name.startswith("batch="):
+                continue
+            batch = int(name.split("=", 1)[1])
+            if (upto is not None and batch > upto) or (before is not None and batch >= before):
+                continue
+            tries = sorted(
+                (int(t.split("=", 1)[1]), t)
+                for t in list_dirs(self.spark, f"{self.root}/{name}")
+                if t.startswith("try=") and path_exists(self.spark, f"{self.root}/{name}/{t}/_SUCCESS")
+            )
+            if tries:
+                paths.append(f"{self.root}/{name}/{tries[-1][1]}")
+        return paths
+
+    def read(self, upto: int | None = None, before: int | None = None) -> DataFrame | None:
+        """Rows of the completed batches (up to / before a batch id) with a ``batch`` column."""
+        paths = self._paths(upto, before)
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("try")
 
 
 # ---- unique licenses --------------------------------------------------------------------
@@ -79,8 +121,10 @@ def unique_licenses_stream(spark: SparkSession, source: str, out: str, files_per
         "license", *[F.col("w")[c].alias(c) for c in INDEX_COLUMNS if c != "license"]
     )
 
+    changes = BatchOutputs(spark, f"{out}/changes")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/changes", batch_id))
+        changes.write(batch, batch_id)
 
     writer = (
         winners.writeStream.outputMode("update")
@@ -96,9 +140,9 @@ def unique_licenses_stream(spark: SparkSession, source: str, out: str, files_per
 
 def read_unique_licenses(spark: SparkSession, out: str) -> DataFrame:
     """The current unique-license table: the earliest winner written per license."""
-    if not path_exists(spark, f"{out}/changes"):
+    changes = BatchOutputs(spark, f"{out}/changes").read()
+    if changes is None:
         return spark.createDataFrame([], INDEX_LOG).select(*INDEX_COLUMNS)
-    changes = spark.read.parquet(f"{out}/changes").drop("batch")
     return dedup_first(changes.select(*INDEX_COLUMNS)).select(*INDEX_COLUMNS)
 
 
@@ -118,12 +162,12 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
     """
     fetches = stream_source(spark, source, LISTING_FETCHES, files_per_batch)
 
+    store = {name: BatchOutputs(spark, f"{out}/{name}") for name in ("attempts", "pages", "page_log", "raw_index_log",
+                                                                     "snapshot")}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         feats = attempts.listing_attempts(batch, cfg)
-        feats.write.mode("overwrite").partitionBy("run_month", "query_letter").parquet(
-            _batch_path(f"{out}/attempts", batch_id)
-        )
-        new = spark.read.parquet(_batch_path(f"{out}/attempts", batch_id))
+        new = store["attempts"].write(feats, batch_id, ("run_month", "query_letter"))
         # The runs a batch touches are bounded by letters x months, so they become a
         # literal filter on the partition columns and only those runs' files are read.
         runs = [(r["run_month"], r["query_letter"]) for r in new.select(*RUN_KEY).distinct().collect()]
@@ -132,8 +176,7 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
         in_runs = F.lit(False)
         for month, letter in runs:
             in_runs = in_runs | ((F.col("run_month") == month) & (F.col("query_letter") == letter))
-        every = spark.read.option("basePath", f"{out}/attempts").parquet(f"{out}/attempts")
-        touched = every.where((F.col("batch") <= batch_id) & in_runs).drop("batch")
+        touched = store["attempts"].read(upto=batch_id).where(in_runs).drop("batch")
         # Like the batch job, process pages 1..N of runs that have a page 1.
         with_first = touched.where(F.col("page") == 1).select(*RUN_KEY).distinct()
         graded = (
@@ -141,13 +184,11 @@ def index_ingest_stream(spark: SparkSession, source: str, out: str, files_per_ba
             .join(with_first, RUN_KEY, "left_semi")
             .where(F.col("page") <= F.col("total_pages"))
         )
-        graded.write.mode("overwrite").partitionBy("run_month").parquet(_batch_path(f"{out}/pages", batch_id))
-        pages = spark.read.parquet(_batch_path(f"{out}/pages", batch_id))
-        attempts.page_log(pages).write.mode("overwrite").parquet(_batch_path(f"{out}/page_log", batch_id))
-        _sightings_of(pages).write.mode("overwrite").parquet(_batch_path(f"{out}/raw_index_log", batch_id))
+        pages = store["pages"].write(graded, batch_id, ("run_month",))
+        store["page_log"].write(attempts.page_log(pages), batch_id)
+        store["raw_index_log"].write(_sightings_of(pages), batch_id)
         current = current_pages(spark, out, upto=batch_id, months=sorted({m for m, _ in runs}))
-        snap = snapshot.snapshot_upsert_by_source(None, _sightings_of(current))
-        snap.write.mode("overwrite").parquet(_batch_path(f"{out}/snapshot", batch_id))
+        store["snapshot"].write(snapshot.snapshot_upsert_by_source(None, _sightings_of(current)), batch_id)
 
     return _run(fetches, handle, out, available_now)
 
@@ -171,9 +212,7 @@ def current_pages(spark: SparkSession, out: str, upto: int | None = None, months
     """The latest grading of every page: a run regraded in a batch replaces all its pages.
 
     ``months`` limits the read to those month partitions of every batch."""
-    pages = spark.read.option("basePath", f"{out}/pages").parquet(f"{out}/pages")
-    if upto is not None:
-        pages = pages.where(F.col("batch") <= upto)
+    pages = BatchOutputs(spark, f"{out}/pages").read(upto=upto)
     if months is not None:
         pages = pages.where(F.col("run_month").isin(months))
     return _latest_per(pages, RUN_KEY).drop("batch")
@@ -182,16 +221,15 @@ def current_pages(spark: SparkSession, out: str, upto: int | None = None, months
 def read_stream_log(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     """A per-run log of the listing stream (``page_log`` or ``raw_index_log``): each run's
     rows from the batch that last regraded it, so every final row appears once."""
-    if not path_exists(spark, f"{out}/{name}"):
-        return None
-    return _latest_per(spark.read.parquet(f"{out}/{name}"), RUN_KEY).drop("batch")
+    log = BatchOutputs(spark, f"{out}/{name}").read()
+    return None if log is None else _latest_per(log, RUN_KEY).drop("batch")
 
 
 def read_by_source_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The by-source snapshot: per run month, the rows published by its latest batch."""
-    if not path_exists(spark, f"{out}/snapshot"):
+    snap = BatchOutputs(spark, f"{out}/snapshot").read()
+    if snap is None:
         return spark.createDataFrame([], BY_SOURCE_SNAPSHOT)
-    snap = spark.read.parquet(f"{out}/snapshot")
     return _latest_per(snap, ["run_month"]).select(*BY_SOURCE_SNAPSHOT.fieldNames())
 
 
@@ -212,73 +250,54 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
     # The work list and the initial done keys are static: derive the pending rows once.
     pending = materialize(worklist.pending_records(worklist_df, done_df, cfg=cfg).select("row_index", "record_key"))
 
+    store = {name: BatchOutputs(spark, f"{out}/{name}") for name in ("attempts", "parsed", "records", "failures",
+                                                                     "done_keys", "counters")}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("record_key"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
-        meta = batch.drop("html").withColumn("bucket", bucket)
-        meta.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/attempts", batch_id))
+        new = store["attempts"].write(batch.drop("html").withColumn("bucket", bucket), batch_id, ("bucket",))
         parsed_now = worklist.parsed_successes(batch, cfg, keep=("record_key",)).withColumn("bucket", bucket)
-        parsed_now.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/parsed", batch_id))
-        new = spark.read.parquet(_batch_path(f"{out}/attempts", batch_id))
+        store["parsed"].write(parsed_now, batch_id, ("bucket",))
         # At most KEY_BUCKETS values: every later read is pruned to these partitions.
         buckets = [r[0] for r in new.select("bucket").distinct().collect()]
         if not buckets:
             return
         keys = new.select("record_key").distinct()
         in_buckets = F.col("bucket").isin(buckets)
-        seen = _read_upto(spark, f"{out}/attempts", batch_id, in_buckets)
+        seen = store["attempts"].read(upto=batch_id).where(in_buckets).drop("batch", "bucket")
         groups = attempts.latest_group(attempts.first_success(seen.join(keys, "record_key", "left_semi"), cfg))
         decided = groups.where((F.col("outcome") == "success") | (F.col("attempts") >= cfg.detail_attempts))
-        earlier = _done_before(spark, out, batch_id, in_buckets)
-        fresh = decided.join(earlier, "record_key", "left_anti") if earlier is not None else decided
-        rows = pending.join(fresh, "record_key")
+        earlier = store["done_keys"].read(before=batch_id)
+        if earlier is not None:
+            decided = decided.join(earlier.where(in_buckets).select("record_key"), "record_key", "left_anti")
+        rows = pending.join(decided, "record_key")
         ok = rows.where(F.col("outcome") == "success")
         bad = rows.where(F.col("outcome") == "failed")
         parsed = (
-            _read_upto(spark, f"{out}/parsed", batch_id, in_buckets)
-            .drop("record_key")
+            store["parsed"].read(upto=batch_id).where(in_buckets).drop("batch", "bucket", "record_key")
             .dropDuplicates(["ingest_seq"])
             .withColumnRenamed("ingest_seq", "chosen_seq")
         )
-        records = _enriched(worklist_df, ok, parsed, bound, cfg)
-        records.write.mode("overwrite").parquet(_batch_path(f"{out}/records", batch_id))
+        recs = store["records"].write(_enriched(worklist_df, ok, parsed, bound, cfg), batch_id)
         failures = worklist_df.join(bad.select("row_index", "error"), "row_index").select(
             "row_index",
             normalize_space(worklist.role(worklist_df, bound, "license")).alias("license"),
             normalize_space(worklist.role(worklist_df, bound, "name")).alias("name"),
             "error",
         )
-        failures.write.mode("overwrite").parquet(_batch_path(f"{out}/failures", batch_id))
+        fails = store["failures"].write(failures, batch_id)
         done_now = rows.select(
             "record_key", "outcome", "run_month", F.current_timestamp().cast("timestamp_ntz").alias("done_at")
         ).withColumn("bucket", bucket)
-        done_now.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(f"{out}/done_keys", batch_id))
+        store["done_keys"].write(done_now, batch_id, ("bucket",))
         before = done_df.select("record_key", "outcome")
-        if path_exists(spark, f"{out}/done_keys"):
-            before = before.unionByName(
-                spark.read.parquet(f"{out}/done_keys").where(F.col("batch") < batch_id).select("record_key", "outcome")
-            )
-        recs = spark.read.parquet(_batch_path(f"{out}/records", batch_id))
-        fails = spark.read.parquet(_batch_path(f"{out}/failures", batch_id))
-        worklist.run_counters(before, recs, fails).write.mode("overwrite").parquet(
-            _batch_path(f"{out}/counters", batch_id)
-        )
+        if earlier is not None:
+            before = before.unionByName(earlier.select("record_key", "outcome"))
+        store["counters"].write(worklist.run_counters(before, recs, fails), batch_id)
 
     return _run(fetches, handle, out, available_now)
 
 
-def _read_upto(spark: SparkSession, root: str, batch_id: int, in_buckets) -> DataFrame:
-    """Rows of batches up to ``batch_id`` in the given key buckets (partition-pruned)."""
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.where((F.col("batch") <= batch_id) & in_buckets).drop("batch", "bucket")
-
-
-def _done_before(spark: SparkSession, out: str, batch_id: int, in_buckets) -> DataFrame | None:
-    if not path_exists(spark, f"{out}/done_keys"):
-        return None
-    done = spark.read.parquet(f"{out}/done_keys")
-    return done.where((F.col("batch") < batch_id) & in_buckets).select("record_key").distinct()
-
-
 def _enriched(worklist_df: DataFrame, ok: DataFrame, parsed: DataFrame, bound, cfg: SiteConfig) -> DataFrame:
     rows = worklist_df.join(ok.select("row_index", F.col("run_month").alias("__month"), "chosen_seq"), "row_index")
     joined = rows.join(parsed, "chosen_seq")
@@ -299,8 +318,7 @@ def _enriched(worklist_df: DataFrame, ok: DataFrame, parsed: DataFrame, bound, c
     )
 
 
-def read_stream_records(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+def read_stream_records(spark: SparkSession, out: str, columns: list[str]) -> DataFrame | None:
     """Every record the detail stream emitted (each record key at most once)."""
-    if not path_exists(spark, f"{out}/records"):
-        return None
-    return spark.read.parquet(f"{out}/records").select(*columns)
+    records = BatchOutputs(spark, f"{out}/records").read()
+    return None if records is None else records.select(*columns)
