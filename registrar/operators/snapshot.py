@@ -105,6 +105,7 @@ def snapshot_month_diff(snapshot: DataFrame) -> DataFrame:
     aggregation by (month, license) then tells which side each license was on.
     """
     months = snapshot.select("run_month").distinct()
+    # One row per month present: ordering the months in a single window is cheap.
     chain = months.select(
         "run_month", F.lead("run_month").over(Window.orderBy("run_month")).alias("next_month")
     )

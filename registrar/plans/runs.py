@@ -50,6 +50,7 @@ def _save_cursor(spark: SparkSession, totals: DataFrame, path: str) -> None:
     """Record each processed letter as finished (page total + 1), in letter order."""
     now = datetime.now().replace(microsecond=0)
     per_letter = totals.groupBy(F.col("query_letter").alias("letter")).agg(F.max("total_pages").alias("n"))
+    # One row per search letter: ordering them in a single window is cheap.
     rows = per_letter.select(
         "letter",
         (F.col("n") + 1).cast("int").alias("page"),
