@@ -184,6 +184,13 @@ def _single_string(el: _Element) -> str | None:
         el = child
 
 
+def _attribute(el: _Element, name: str) -> str | None:
+    """An attribute's value; '' for a bare attribute, None when absent."""
+    if name not in el.attrs:
+        return None
+    return el.attrs[name] or ""
+
+
 def tokenize_page(html: str | None) -> dict:
     """Tokenize one page into the fields of ``PARSED_FIELDS`` (as Python values)."""
     if html is None:
@@ -205,16 +212,10 @@ def tokenize_page(html: str | None) -> dict:
         while p is not None:
             ancestors.append({"tag": p.tag, "node_start": p.start, "node_len": p.end - p.start})
             p = p.parent
-        href = a.attrs.get("href", None) if "href" in a.attrs else None
-        if "href" in a.attrs and href is None:
-            href = ""
-        onclick = a.attrs.get("onclick", None) if "onclick" in a.attrs else None
-        if "onclick" in a.attrs and onclick is None:
-            onclick = ""
         links.append(
             {
-                "href": href,
-                "onclick": onclick,
+                "href": _attribute(a, "href"),
+                "onclick": _attribute(a, "onclick"),
                 "node_start": a.start,
                 "node_len": a.end - a.start,
                 "string": _single_string(a),
