@@ -78,12 +78,16 @@ def _restrict(fetches: DataFrame, pages: DataFrame) -> DataFrame:
 def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cursor: bool,
                   cfg: SiteConfig) -> tuple[DataFrame, DataFrame]:
     fetches = t.listing_fetches
-    totals = materialize(attempts.run_page_totals(fetches, cfg))
-    pages = attempts.expand_pages(totals)
     if use_cursor:
-        pages = attempts.after_cursor(pages, attempts.current_cursor(_cursor_rows(spark, t, out)))
-    source = _restrict(fetches, pages) if use_cursor else fetches
-    graded = attempts.grade_pages(attempts.listing_attempts(source, cfg), cfg)
+        # Totals first (page-1 captures only), so pages before the cursor are never parsed.
+        totals = materialize(attempts.run_page_totals(fetches, cfg))
+        pages = attempts.after_cursor(attempts.expand_pages(totals), attempts.current_cursor(_cursor_rows(spark, t, out)))
+        graded = attempts.grade_pages(attempts.listing_attempts(_restrict(fetches, pages), cfg), cfg)
+    else:
+        # Every page is processed: one pass grades them all and yields the run totals.
+        graded = materialize(attempts.grade_pages(attempts.listing_attempts(fetches, cfg), cfg))
+        totals = graded.where(F.col("page") == 1).select("run_month", "query_letter", "total_pages")
+        pages = attempts.expand_pages(totals)
     graded = materialize(graded.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     sightings = _sightings(graded)
     csv_append(sightings, f"{out}/raw_index_log.csv", RAW_LOG_COLUMNS)
