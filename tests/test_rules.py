@@ -214,3 +214,20 @@ def test_normalize_space_agrees_with_python_on_random_text(spark):
         assert r["n"] == want, repr(texts[r["i"]])
         assert r["n2"] == r["n"]
         assert not r["n"].startswith(" ") and not r["n"].endswith(" ") and "  " not in r["n"]
+
+
+def test_first_success_reports_last_error(spark):
+    from registrar.operators.attempts import first_success
+
+    ts = dt.datetime(2025, 1, 1)
+    rows = [("2025-01", "LIC::M1A", i, s, f"HTTP {s}", "u", "x", ts, i) for i, s in enumerate([500, 500, 500, 500, 503], 1)]
+    rows += [("2025-01", "LIC::M2B", 1, None, "ReadTimeout: made-up timeout", "u", None, ts, 10),
+             ("2025-01", "LIC::M2B", 2, 200, None, "u", "ok", ts, 11), ("2025-01", "LIC::M2B", 2, 200, None, "u", "ok", ts, 11)]
+    rows += [("2025-01", "LIC::M3C", 1, None, "ConnectionError: made-up", "u", None, ts, 20)]
+    got = {r["record_key"]: (r["outcome"], r["chosen_seq"], r["attempts"], r["error"])
+           for r in first_success(spark.createDataFrame(rows, DETAIL_FETCHES)).collect()}
+    assert got == {
+        "LIC::M1A": ("failed", None, 5, "HTTP 503"),
+        "LIC::M2B": ("success", 11, 2, ""),
+        "LIC::M3C": ("failed", None, 1, "ConnectionError: made-up"),
+    }
