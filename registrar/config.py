@@ -8,10 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Unicode white space as the page text uses it: Java's White_Space property under (?U)
-# plus the information separators U+001C..U+001F, which Python also treats as space.
-WS = r"[\s\x{1c}-\x{1f}]"
-
 # Labels of a detail page, as whole lines, and the field each one fills. Two spellings
 # of the register-type label share one field.
 DETAIL_LABELS: tuple[tuple[str, str], ...] = (
@@ -34,9 +30,6 @@ DETAIL_LABELS: tuple[tuple[str, str], ...] = (
     ("Email", "email"),
 )
 
-# The fourteen labelled fields, in label order.
-DETAIL_FIELDS: tuple[str, ...] = tuple(dict.fromkeys(f for _, f in DETAIL_LABELS))
-
 # Column aliases of the detail work list per role, in priority order.
 COLUMN_ALIASES: dict[str, tuple[str, ...]] = {
     "license": ("license", "regNo", "registration_no", "license_no"),
@@ -88,6 +81,9 @@ class SiteConfig:
     listing_attempts: int = 4
     detail_attempts: int = 5
     labels: tuple[tuple[str, str], ...] = DETAIL_LABELS
+    # Whole lines that end a label's value without starting a field (such as a page
+    # footer). None by default: the last label then runs to the end of the page.
+    stop_lines: tuple[str, ...] = ()
     error_phrases: tuple[str, ...] = ERROR_PHRASES
     aliases: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(COLUMN_ALIASES))
 

@@ -63,8 +63,12 @@ def header(lines: Column, cfg: SiteConfig = DEFAULT) -> Column:
 
 
 def label_marks(lines: Column, cfg: SiteConfig = DEFAULT) -> Column:
-    """Positions of label lines: array of ``struct(i, f)`` (0-based line, field name)."""
-    label_map = F.create_map(*[F.lit(x) for pair in cfg.labels for x in pair])
+    """Positions of label lines: array of ``struct(i, f)`` (0-based line, field name).
+
+    Stop lines are marks with an empty field name: they end the value before them and
+    fill no field."""
+    pairs = list(cfg.labels) + [(line, "") for line in cfg.stop_lines if line not in dict(cfg.labels)]
+    label_map = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
     marked = F.transform(lines, lambda x, i: F.struct(i.alias("i"), F.try_element_at(label_map, x).alias("f")))
     return F.filter(marked, lambda m: m["f"].isNotNull())
 

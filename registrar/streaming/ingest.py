@@ -237,18 +237,22 @@ def read_by_source_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFrame, done_df: DataFrame, out: str,
-                         files_per_batch: int | None = None, available_now: bool = True, cfg: SiteConfig = DEFAULT):
+                         files_per_batch: int | None = None, available_now: bool = True, retry_failed: bool = False,
+                         cfg: SiteConfig = DEFAULT):
     """Ingest detail captures, handling each record key at most once across restarts.
 
     Per batch: keep attempt metadata and the parsed successful pages, regroup the keys
     the batch touched, and emit the pending work-list rows whose latest-month group is
     decided (a success, or all attempts failed), unless an earlier batch already did.
+    With ``retry_failed`` keys done as failed before the stream started are pending again.
     Records, failures, new done keys and counters are written per batch id.
     """
     fetches = stream_source(spark, source, DETAIL_FETCHES, files_per_batch)
     bound = worklist.bind_columns(worklist_df.columns, cfg)
     # The work list and the initial done keys are static: derive the pending rows once.
-    pending = materialize(worklist.pending_records(worklist_df, done_df, cfg=cfg).select("row_index", "record_key"))
+    pending = materialize(
+        worklist.pending_records(worklist_df, done_df, retry_failed, cfg).select("row_index", "record_key")
+    )
 
     store = {name: BatchOutputs(spark, f"{out}/{name}") for name in ("attempts", "parsed", "records", "failures",
                                                                      "done_keys", "counters")}

@@ -231,3 +231,13 @@ def test_first_success_reports_last_error(spark):
         "LIC::M2B": ("success", 11, 2, ""),
         "LIC::M3C": ("failed", None, 1, "ConnectionError: made-up"),
     }
+
+
+def test_stop_lines_end_the_last_value(spark):
+    from registrar.config import SiteConfig
+
+    df = _detail_pages(spark, ["Tel", "111", "Footer text", "More footer"])
+    (plain,) = detail.detail_fields(df).collect()
+    (stopped,) = detail.detail_fields(df, SiteConfig(stop_lines=("Footer text",))).collect()
+    assert plain["tel"] == "111 | Footer text | More footer"
+    assert stopped["tel"] == "111"
