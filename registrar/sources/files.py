@@ -173,3 +173,32 @@ def schema_union_read(spark: SparkSession, path: str, fill: str = "") -> DataFra
             c = F.coalesce(c, F.lit(fill))
         cols.append(c.alias(name))
     return df.select(*cols)
+
+
+def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """Number rows 0, 1, 2, ... in file order (files by path, rows by position).
+
+    No window over the whole table: each row gets ``monotonically_increasing_id``
+    (consecutive within a Spark partition), one small aggregation finds, per file and
+    partition, the row count and the first id, and the driver turns those (one row per
+    file, a short list) into offsets. The input must be a plain file scan whose files are
+    read whole (CSV with ``multiLine``), so a file's rows are consecutive in one partition.
+    """
+    tagged = df.withColumn("__file", F.input_file_name()).withColumn("__id", F.monotonically_increasing_id())
+    per_file = tagged.groupBy("__file").agg(F.count(F.lit(1)).alias("n"), F.min("__id").alias("first")).collect()
+    shift, offset = {}, 0
+    for row in sorted(per_file, key=lambda r: r["__file"]):
+        shift[row["__file"]] = offset - row["first"]
+        offset += row["n"]
+    if not shift:
+        return df.withColumn(name, F.lit(None).cast("long"))
+    mapping = F.create_map(*[F.lit(x) for item in shift.items() for x in item])
+    return tagged.withColumn(name, F.col("__id") + F.element_at(mapping, F.col("__file"))).drop("__file", "__id")
+
+
+def read_worklist_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept detail work list from headed CSV: text columns (empty fields as '') and
+    a ``row_index`` giving each row's position in the list."""
+    df = csv_read_strings(spark, path, multiline=True)
+    indexed = with_row_index(df)
+    return indexed.select("row_index", *[c for c in df.columns if c != "row_index"])

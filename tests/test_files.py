@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
 import tempfile
 
 from registrar.sources.files import (
@@ -17,6 +18,7 @@ from registrar.sources.files import (
     csv_write,
     jsonl_append,
     jsonl_read,
+    read_worklist_csv,
     schema_union_append,
     schema_union_read,
 )
@@ -112,3 +114,20 @@ def test_snapshot_store_create_keep_reset(spark):
     assert again.read().count() == 1
     reset = SnapshotStore(spark, root, INDEX_SNAPSHOT).open(reset=True)
     assert reset.read().count() == 0 and reset.read().schema == INDEX_SNAPSHOT
+
+
+def test_worklist_csv_gets_file_order_index(spark):
+    folder = _tmp() + "/worklist"
+    # Made-up work-list rows split over two files.
+    first = 'regNo,practitioner_name,board\nM1A,ONE,x\n"M2B","TWO, JR","y"\nM3C,"line\nbreak",z\n'
+    second = "regNo,practitioner_name,board\nM4D,FOUR,\nM5E,FIVE,w\n"
+    os.makedirs(folder)
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write(first)
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as fh:
+        fh.write(second)
+    rows = [tuple(r) for r in read_worklist_csv(spark, folder).orderBy("row_index").collect()]
+    assert rows == [
+        (0, "M1A", "ONE", "x"), (1, "M2B", "TWO, JR", "y"), (2, "M3C", "line\nbreak", "z"),
+        (3, "M4D", "FOUR", ""), (4, "M5E", "FIVE", "w"),
+    ]
