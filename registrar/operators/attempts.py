@@ -7,9 +7,10 @@ Stored copies of an attempt (same ``ingest_seq``) are identical, so every choice
 is made with copy-insensitive aggregates (``min_by``, ``max_by``, distinct counts,
 ``dense_rank``) and no separate de-duplication pass is needed.
 
-Scale: all groupings are by page or by record key and aggregate partially before the
-shuffle. The only window ranks attempts within a page with ``dense_rank() <= 4``,
-which Spark trims per partition before shuffling (window group limit).
+Scale: all groupings are by page, run or record key and aggregate partially before
+the shuffle. Two windows remain: ``dense_rank() <= 4`` over a page's attempts, which
+Spark trims per partition before shuffling (window group limit), and ``lag`` over the
+pages of one run for the stale test, bounded by the run's page total.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ RUN_KEY = ["run_month", "query_letter"]
 
 
 def attempt_order() -> Column:
-    """Attempts order by attempt number, then load order."""
+    """The order of attempts: attempt number, then load order."""
     return F.struct(F.col("attempt"), F.col("ingest_seq"))
 
 
