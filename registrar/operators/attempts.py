@@ -209,8 +209,8 @@ def stale_pages(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
 
 def current_cursor(cursor: DataFrame) -> tuple[str, int] | None:
     """The saved cursor with the latest ``saved_at`` (a single state row), or None."""
-    row = cursor.orderBy(F.col("saved_at").desc()).select("letter", "page").first()
-    return (row["letter"], row["page"]) if row is not None else None
+    latest = cursor.agg(F.max_by(F.struct("letter", "page"), "saved_at").alias("c")).first()["c"]
+    return (latest["letter"], latest["page"]) if latest is not None else None
 
 
 def expand_pages(totals: DataFrame) -> DataFrame:
