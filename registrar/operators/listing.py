@@ -43,8 +43,6 @@ from registrar.functions.text import (
     strip_space,
 )
 
-ITEM_COLUMNS = ["ingest_seq", "pos", "name", "license", "detail_url"]
-
 
 def tokenized_listings(fetches: DataFrame, keep: list[str] | None = None, with_null_html: bool = False) -> DataFrame:
     """Listing fetches tokenized; ``keep`` columns plus ``nodes``, ``title_*`` and ``links``.
@@ -249,13 +247,14 @@ def page_link_audit(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     )
 
 
-def extractor_disagreements(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+def extractor_disagreements(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per page with HTML: item counts of the three extractors and whether their sorted
-    (name, license, detail_url) lists agree."""
-    pages = distinct_fetches(tokenized_listings(fetches))
+    (name, license, detail_url) lists agree. ``keep`` carries fetch columns along."""
+    pages = distinct_fetches(tokenized_listings(fetches, ["ingest_seq", *keep]))
     n, l = F.col("nodes"), F.col("links")
     per = pages.select(
         "ingest_seq",
+        *keep,
         positional_items(n, l, cfg).alias("p"),
         anchored_items(n, l, cfg).alias("a"),
         block_items(n, l, cfg).alias("b"),
@@ -266,8 +265,22 @@ def extractor_disagreements(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> Da
 
     return per.select(
         "ingest_seq",
+        *keep,
         F.size("p").cast("int").alias("positional_items"),
         F.size("a").cast("int").alias("anchored_items"),
         F.size("b").cast("int").alias("block_items"),
         ((canon(F.col("p")) == canon(F.col("a"))) & (canon(F.col("a")) == canon(F.col("b")))).alias("agree"),
     )
+
+
+def extractor_agreement_by_run(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Per listing run: fetches compared, fetches where all three extractors agree, and
+    each extractor's item total, to choose the extractor a run's markup suits."""
+    per = extractor_disagreements(fetches, cfg, keep=("run_month", "query_letter"))
+    return per.groupBy("run_month", "query_letter").agg(
+        F.count(F.lit(1)).cast("long").alias("fetches"),
+        F.count_if("agree").cast("long").alias("agreeing_fetches"),
+        F.sum("positional_items").cast("long").alias("positional_items"),
+        F.sum("anchored_items").cast("long").alias("anchored_items"),
+        F.sum("block_items").cast("long").alias("block_items"),
+    )

@@ -128,3 +128,8 @@ def page_link_audit(spark: SparkSession, folder: str) -> DataFrame:
 def extractor_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Pages where the three listing extractors disagree."""
     return listing.extractor_disagreements(Tables(spark, folder).listing_fetches)
+
+
+def extractor_agreement_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listing run: how often the three extractors agree and how many items each finds."""
+    return listing.extractor_agreement_by_run(Tables(spark, folder).listing_fetches)

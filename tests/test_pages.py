@@ -140,3 +140,20 @@ def test_extractor_disagreements_match_plain_rules(spark, sf01):
             continue
         p, a, b = brute.positional(row["html"]), brute.anchored(row["html"]), brute.block(row["html"])
         assert got[seq] == (len(p), len(a), len(b), sorted(p) == sorted(a) == sorted(b)), seq
+
+
+def test_extractor_agreement_by_run_sums_pages(spark, sf01):
+    rows = {r["ingest_seq"]: r for r in pq.read_table(f"{sf01}/listing_fetches.parquet").to_pylist()}
+    want = {}
+    for seq, row in rows.items():
+        if row["html"] is None:
+            continue
+        p, a, b = brute.positional(row["html"]), brute.anchored(row["html"]), brute.block(row["html"])
+        w = want.setdefault((row["run_month"], row["query_letter"]), [0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1] += sorted(p) == sorted(a) == sorted(b)
+        w[2] += len(p)
+        w[3] += len(a)
+        w[4] += len(b)
+    got = {(r[0], r[1]): list(r)[2:] for r in pages.extractor_agreement_by_run(spark, sf01).collect()}
+    assert got == want
