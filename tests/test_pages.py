@@ -157,3 +157,38 @@ def test_extractor_agreement_by_run_sums_pages(spark, sf01):
         w[4] += len(b)
     got = {(r[0], r[1]): list(r)[2:] for r in pages.extractor_agreement_by_run(spark, sf01).collect()}
     assert got == want
+
+
+def test_specialty_and_affiliation_slots_match_plain_rules(spark, sf01):
+    spec = {r["ingest_seq"]: tuple(r)[1:] for r in pages.specialty_slots(spark, sf01).collect()}
+    aff = {r["ingest_seq"]: tuple(r)[1:] for r in pages.affiliation_slots(spark, sf01).collect()}
+    for seq, row in _fetches(sf01, "detail_fetches").items():
+        if row["html"] is None:
+            continue
+        value = brute.detail_record(row["html"], row["url"])["specialty_entry_date_register_of_specialists"]
+        parts = [brute.norm(p) for p in value.split(" | ") if brute.norm(p)][:5]
+        want = []
+        for part in parts + [None] * (5 - len(parts)):
+            if part is None:
+                want += ["", ""]
+                continue
+            m = re.match(r"^(.*?)\s*\((\d{2}/\d{2}/\d{4})\)$", part)
+            want += [brute.norm(m.group(1)), m.group(2)] if m else [part, ""]
+        assert spec[seq] == tuple(want), seq
+        ls = brute.lines(brute.tokenize_page(row["html"])["nodes"])
+        names, addrs, current, buf = [], [], None, []
+        for line in ls + [None]:
+            if line is None or line in brute.LABELS:
+                if current == "department_name_of_practice_place":
+                    names.append(" | ".join(buf))
+                elif current == "address_of_place_of_practice":
+                    addrs.append(" | ".join(buf))
+                if line is None:
+                    break
+                current, buf = brute.LABELS[line], []
+            elif current:
+                buf.append(line)
+        slots = []
+        for i in range(7):
+            slots += [names[i] if i < len(names) else "", addrs[i] if i < len(addrs) else ""]
+        assert aff[seq] == tuple(slots), seq
