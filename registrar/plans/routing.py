@@ -230,8 +230,10 @@ def run_counters(spark: SparkSession, folder: str, out: str | None = None, run_t
     routed.select(
         "record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at")
     ).write.mode("errorifexists").parquet(f"{out}/new_done_keys")
-    ok = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
-    bad = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
+    # Records are the routed successes (each one's chosen page always parses), so the
+    # counts need no page parsing.
+    ok = routed.where(F.col("outcome") == "success").select("row_index")
+    bad = routed.where(F.col("outcome") == "failed").select("row_index")
     worklist.run_counters(t.done_keys, ok, bad).write.mode("errorifexists").parquet(f"{out}/counters")
     return spark.read.parquet(f"{out}/counters")
 

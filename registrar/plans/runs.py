@@ -297,7 +297,10 @@ def stage_funnel(spark: SparkSession, folder: str, cfg: SiteConfig = DEFAULT) ->
     dedup = dedup_first(t.index_log).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("After Dedup").alias("stage"), "rows"
     )
-    final = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys, cfg=cfg).agg(
-        F.count(F.lit(1)).alias("rows")
-    ).select(F.lit("Final Output").alias("stage"), "rows")
+    # Every successful group's chosen attempt yields a record, so the final rows are the
+    # routed successes: counting them needs no page parsing.
+    routed = worklist.routed(t.detail_worklist, t.detail_fetches, t.done_keys, cfg=cfg)
+    final = routed.where(F.col("outcome") == "success").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("Final Output").alias("stage"), "rows"
+    )
     return raw.unionByName(dedup).unionByName(final).select("stage", F.col("rows").cast("long").alias("rows"))

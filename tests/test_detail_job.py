@@ -109,3 +109,17 @@ def test_profile_changes_match_plain_merge(spark, sf01):
             assert g["change"] == ("changed" if differs else "unchanged")
             assert g["first_seen"] == s["first_seen"] and g["last_seen"] == run_ts
             assert g["last_changed"] == (run_ts if differs else s["last_changed"])
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stage_funnel_counts(spark, request, which):
+    from registrar.plans import runs
+
+    folder = request.getfixturevalue(which)
+    log = pq.read_table(f"{folder}/index_log.parquet").to_pylist()
+    got = {r["stage"]: r["rows"] for r in runs.stage_funnel(spark, folder).collect()}
+    assert got == {
+        "Raw Index": len(log),
+        "After Dedup": len({r["license"] or "" for r in log}),
+        "Final Output": len(expected_records(folder)),
+    }
