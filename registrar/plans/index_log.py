@@ -72,6 +72,15 @@ SELECT (SELECT count(*) FROM letter_index_log) AS letter_rows,
        (SELECT count(DISTINCT coalesce(license, '')) FROM ({UNION_SOURCES_SQL})) AS unique_licenses
 """
 
+# First M + 4-6 digits + capital letter in license, else detail_url, else name.
+LICENSE_FOUND_SQL = r"""
+SELECT ingest_seq,
+       coalesce(nullif(regexp_extract(license, 'M[0-9]{4,6}[A-Z]'), ''),
+                nullif(regexp_extract(detail_url, 'M[0-9]{4,6}[A-Z]'), ''),
+                nullif(regexp_extract(name, 'M[0-9]{4,6}[A-Z]'), ''), '') AS license_found
+FROM index_log
+"""
+
 NAME_CLEAN_SQL = r"""
 SELECT ingest_seq,
        trim(regexp_replace(coalesce(name, ''), '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g'), ' ') AS name_clean

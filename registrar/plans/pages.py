@@ -29,6 +29,23 @@ SELECT license, coalesce(address, '') AS address_full,
 FROM practitioner_profiles
 """
 
+# A final (dd/mm/yyyy) split off the cleaned specialty entry.
+SPLIT_SPECIALTY_SQL = r"""
+WITH c AS (
+  SELECT license,
+         trim(regexp_replace(coalesce(specialist_entry, ''), '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g'), ' ') AS t
+  FROM practitioner_profiles)
+SELECT license,
+       CASE WHEN regexp_matches(t, '^(.*?)\s*\(([0-9]{2}/[0-9]{2}/[0-9]{4})\)$')
+            THEN trim(regexp_replace(regexp_extract(t, '^(.*?)\s*\(([0-9]{2}/[0-9]{2}/[0-9]{4})\)$', 1),
+                                     '[\s\p{Z}\x0b\x1c-\x1f\x85]+', ' ', 'g'), ' ')
+            ELSE t END AS specialty,
+       CASE WHEN regexp_matches(t, '^(.*?)\s*\(([0-9]{2}/[0-9]{2}/[0-9]{4})\)$')
+            THEN regexp_extract(t, '^(.*?)\s*\(([0-9]{2}/[0-9]{2}/[0-9]{4})\)$', 2) ELSE '' END
+         AS specialty_entry_date
+FROM c
+"""
+
 
 def page_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered, cleaned, non-empty text lines of each detail page."""

@@ -86,6 +86,25 @@ SELECT CAST((SELECT count(*) FROM now) AS BIGINT) AS processed_this_run,
        CAST(coalesce((SELECT max(row_index) FROM now), -1) AS BIGINT) AS last_index
 """
 
+DETAIL_REQUESTS_SQL = f"""
+WITH c AS (
+  SELECT row_index, {_CLEAN.format("regNo")} AS lic, {_CLEAN.format("practitioner_name")} AS nm,
+         {_CLEAN.format("search_letter")} AS letter, {_CLEAN.format("board")} AS board
+  FROM detail_worklist)
+SELECT row_index,
+       CASE WHEN board <> '' THEN board ELSE 'MRB' END AS post_hpe,
+       lic AS post_regNo,
+       'eng' AS post_psearchParamVO_language,
+       'N' AS post_psearchParamVO_searchBy,
+       lower(CASE WHEN letter <> '' THEN letter ELSE substr(nm, 1, 1) END) AS post_psearchParamVO_name,
+       '' AS post_psearchParamVO_pracPlaceName,
+       'all' AS post_psearchParamVO_rbtnRegister,
+       '' AS post_g_recaptcha_response,
+       '' AS post_psearchParamVO_regNo,
+       'all' AS post_selectType
+FROM c
+"""
+
 RESOLVE_COLUMNS_SQL = """
 SELECT row_index, coalesce(regNo, '') AS license, coalesce(practitioner_name, '') AS name,
        coalesce(search_letter, '') AS query_letter, coalesce(board, '') AS hpe

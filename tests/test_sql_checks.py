@@ -32,6 +32,9 @@ CASES = [
     (routing.snapshot_month_diff, routing.SNAPSHOT_MONTH_DIFF_SQL, False),
     (routing.detail_failures, routing.DETAIL_FAILURES_SQL, False),
     (routing.run_counters, routing.RUN_COUNTERS_SQL, False),
+    (index_log.license_found, index_log.LICENSE_FOUND_SQL, False),
+    (pages.split_specialties, pages.SPLIT_SPECIALTY_SQL, False),
+    (routing.detail_requests, routing.DETAIL_REQUESTS_SQL, False),
 ]
 
 
