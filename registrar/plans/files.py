@@ -18,6 +18,31 @@ from registrar.sources.workspace import new_run_folder
 
 LOG_COLUMNS = ["run_month", "license", "name", "detail_url", "query_letter"]
 
+# Both logs appended to one five-column text log: nulls and missing columns as ''.
+APPENDED_LOG_SQL = """
+SELECT coalesce(run_month, '') AS run_month, coalesce(license, '') AS license, coalesce(name, '') AS name,
+       coalesce(detail_url, '') AS detail_url, '' AS query_letter
+FROM letter_index_log
+UNION ALL
+SELECT coalesce(run_month, ''), coalesce(license, ''), coalesce(name, ''), coalesce(detail_url, ''),
+       coalesce(query_letter, '')
+FROM index_log
+"""
+
+# The unique-license rows as the written CSV reads back: text, nulls as '', whole seconds.
+UNIQUE_LICENSES_TEXT_SQL = """
+SELECT coalesce(license, '') AS license, coalesce(run_month, '') AS run_month, coalesce(name, '') AS name,
+       coalesce(detail_url, '') AS detail_url, coalesce(query_letter, '') AS query_letter,
+       coalesce(strftime(seen_at, '%Y-%m-%d %H:%M:%S'), '') AS seen_at, CAST(ingest_seq AS VARCHAR) AS ingest_seq
+FROM index_log
+QUALIFY row_number() OVER (PARTITION BY coalesce(license, '') ORDER BY ingest_seq) = 1
+"""
+
+# A store holding the monthly snapshot returns it unchanged.
+STORED_SNAPSHOT_SQL = """
+SELECT run_month, license, name, detail_url, first_seen, last_seen, last_seq FROM index_snapshot
+"""
+
 
 def unique_licenses_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Overwrite a CSV target with the unique-license rows (byte-order mark, skip when

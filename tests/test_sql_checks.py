@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from registrar.plans import index_log, pages, routing
+from registrar.plans import files, index_log, pages, routing
 
 CASES = [
     (index_log.dedup_first, index_log.FIRST_ROW_PER_LICENSE_SQL, False),
@@ -35,6 +35,9 @@ CASES = [
     (index_log.license_found, index_log.LICENSE_FOUND_SQL, False),
     (pages.split_specialties, pages.SPLIT_SPECIALTY_SQL, False),
     (routing.detail_requests, routing.DETAIL_REQUESTS_SQL, False),
+    (files.appended_index_log, files.APPENDED_LOG_SQL, False),
+    (files.unique_licenses_csv, files.UNIQUE_LICENSES_TEXT_SQL, False),
+    (files.stored_snapshot, files.STORED_SNAPSHOT_SQL, False),
 ]
 
 
