@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from registrar.plans import files, index_log, pages, routing
+from registrar.plans import files, index_log, pages, routing, streams
 
 CASES = [
     (index_log.dedup_first, index_log.FIRST_ROW_PER_LICENSE_SQL, False),
@@ -38,6 +38,7 @@ CASES = [
     (files.appended_index_log, files.APPENDED_LOG_SQL, False),
     (files.unique_licenses_csv, files.UNIQUE_LICENSES_TEXT_SQL, False),
     (files.stored_snapshot, files.STORED_SNAPSHOT_SQL, False),
+    (streams.stream_unique_licenses, index_log.FIRST_ROW_PER_LICENSE_SQL, False),
 ]
 
 
