@@ -71,6 +71,10 @@ def _items(df):
         (f"<div>JANE DOE (M12345A)<div>{LINK}</div></div>", ["JANE DOE"], ["JANE DOE"], []),
         ('<div>JANE DOE (M12345A) <a href="/1"><i></i>View more details</a></div>', ["JANE DOE"], [], ["JANE DOE"]),
         ('<div>JANE DOE (M123A) <a href="#">View more details</a></div>', [], ["JANE DOE"], []),
+        # Table cells: the block rule takes the link's own cell, which holds no license.
+        (f"<table><tr><td>JANE DOE (M12345A)</td><td>{LINK}</td></tr></table>", ["JANE DOE"], ["JANE DOE"], []),
+        (f"<div><table><tr><td>JANE DOE (M12345A)</td><td>{LINK}</td></tr></table></div>",
+         ["JANE DOE"], ["JANE DOE"], ["JANE DOE"]),
     ],
 )
 def test_extractors_differ_as_designed(spark, html, positional, anchored, block):
