@@ -160,7 +160,11 @@ def test_registry_end_to_end(spark, sf01):
     rows = _rows(sf01)
     graded = grade(rows)
     by_seq = {r["ingest_seq"]: r for r in rows}
-    chosen = {k: by_seq[v[0]] for k, v in graded.items() if v[0] is not None}
+    totals = _run_totals(rows)
+    chosen = {
+        k: by_seq[v[0]] for k, v in graded.items()
+        if v[0] is not None and k[:2] in totals and k[2] <= totals[k[:2]]
+    }
     first = {}
     for s in sorted(_sightings(chosen, brute.anchored), key=lambda s: s["seq"]):
         first.setdefault(s["license"], s)
