@@ -3,13 +3,15 @@
     python -m registrar <job> --tables <folder> [--out <folder>] [--show N]
     spark-submit --py-files registrar.zip -m registrar ...   (or a one-line script)
 
-The job's result is written as Parquet to ``--out`` when given (run jobs also write their
-own outputs under the session's checkpoint folder) and its row count is printed.
+``--out`` is where a run job keeps its outputs and state: with the same folder, the next
+call goes on where the last one ended. Other jobs write their result there as Parquet. The
+number of result rows is printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from registrar.plans import files, index_log, pages, routing, runs, streams
 from registrar.session import build_session
@@ -45,12 +47,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="registrar", description="Run one register job over a tables folder.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
-    parser.add_argument("--out", help="write the job's result here as Parquet")
+    parser.add_argument("--out", help="state folder of a run job, or where to write another job's result")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     spark = build_session()
-    result = JOBS[args.job](spark, args.tables)
-    if args.out:
+    job = JOBS[args.job]
+    keeps_state = "out" in inspect.signature(job).parameters
+    result = job(spark, args.tables, out=args.out) if keeps_state else job(spark, args.tables)
+    if args.out and not keeps_state:
         result.write.mode("errorifexists").parquet(args.out)
         result = spark.read.parquet(args.out)
     print(f"{args.job}: {result.count()} rows")

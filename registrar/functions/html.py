@@ -21,6 +21,7 @@ expression over these arrays, see ``registrar.functions.page``.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -191,20 +192,25 @@ def _attribute(el: _Element, name: str) -> str | None:
     return el.attrs[name] or ""
 
 
+def _read(html: str) -> _PageTokenizer:
+    """Read a whole page. Unknown ``<![...>`` declarations, which the parser refuses, count as comments;
+    a page that is still unreadable raises instead of passing as a shorter one."""
+    for text in (html, re.sub(r"<!\[[^>]*>?", "", html)):
+        tok = _PageTokenizer()
+        try:
+            tok.feed(text)
+            tok.finish()
+            return tok
+        except AssertionError as e:
+            error = e
+    raise ValueError(f"unreadable page: {html[:100]!r}") from error
+
+
 def tokenize_page(html: str | None) -> dict:
     """Tokenize one page into the fields of ``PARSED_FIELDS`` (as Python values)."""
     if html is None:
         return {"nodes": [], "title_start": None, "title_len": None, "links": []}
-    tok = _PageTokenizer()
-    try:
-        tok.feed(html)
-        tok.finish()
-    except Exception:
-        # html.parser is lenient; on a page it still cannot read, keep what was read.
-        tok._flush()
-        end = len(tok.nodes)
-        for el in tok.stack:
-            el.end = end
+    tok = _read(html)
     links = []
     for a in tok.anchors:
         ancestors = []
@@ -247,19 +253,6 @@ def _tokenize_batches(html_col: str, keep: list[str]):
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the tokenizer at least one partition per core.
-
-    A scan of a few large files can yield fewer partitions than cores (one Parquet row
-    group is one split); the per-page Python work would then run on a few cores only.
-    Only then are rows spread round-robin; a well-partitioned input is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def tokenize_html(df: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """Replace ``html_col`` by the parsed columns, keeping ``keep`` (default: all others).
 
@@ -268,6 +261,6 @@ def tokenize_html(df: DataFrame, html_col: str = "html", keep: list[str] | None
     """
     if keep is None:
         keep = [c for c in df.columns if c != html_col]
-    src = spread(df.select(*keep, html_col))
+    src = df.select(*keep, html_col)
     schema = T.StructType([src.schema[c] for c in keep] + PARSED_FIELDS)
     return src.mapInArrow(_tokenize_batches(html_col, keep), schema)

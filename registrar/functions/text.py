@@ -105,7 +105,7 @@ def name_upper(text: Column, license_col: Column) -> Column:
     """
     hit = rx_extract(text, _item_pattern_for(license_col), 1)
     return F.when(
-        text.contains(F.concat(F.lit("("), license_col, F.lit(")"))), F.trim(hit)
+        text.contains(F.concat(F.lit("("), license_col, F.lit(")"))), strip_space(hit)
     ).otherwise(F.lit(""))
 
 

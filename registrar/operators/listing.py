@@ -60,7 +60,8 @@ def distinct_fetches(df: DataFrame) -> DataFrame:
 
 
 def _explode_items(df: DataFrame, items: Column, keep: list[str]) -> DataFrame:
-    return df.select(*keep, F.posexplode(items).alias("pos", "item")).select(
+    per_page = distinct_fetches(df.select(*keep, items.alias("items")))
+    return per_page.select(*keep, F.posexplode("items").alias("pos", "item")).select(
         *keep, F.col("pos").cast("int").alias("pos"), "item.name", "item.license", "item.detail_url"
     )
 
@@ -69,6 +70,11 @@ def _root_relative(href: Column, cfg: SiteConfig) -> Column:
     return F.when(href.startswith("/"), F.concat(F.lit(cfg.base_url), href)).otherwise(href)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 # ---- per-page item arrays -------------------------------------------------------------
 
 
@@ -83,24 +89,17 @@ def positional_items(nodes: Column, links: Column, cfg: SiteConfig = DEFAULT) ->
     item = java_pattern(cfg.item_pattern)
     names = F.regexp_extract_all(text, F.lit(item), 1)
     lics = F.regexp_extract_all(text, F.lit(item), 2)
-    matches = F.arrays_zip(names.alias("n"), lics.alias("l"))
-    first_of_license = F.filter(
-        matches, lambda m, i: ~F.exists(F.slice(matches, 1, i), lambda p: p["l"] == m["l"])
-    )
+    first_of_license = _bound(F.arrays_zip(names.alias("n"), lics.alias("l")), lambda matches: F.filter(
+        matches, lambda m, i: ~F.exists(F.slice(matches, 1, i), lambda p: p["l"] == m["l"])))
     with_href = F.filter(
         links,
         lambda l: l["href"].isNotNull() & link_text_stripped(nodes, l).contains(cfg.detail_link_phrase),
     )
     urls = F.transform(with_href, lambda l: _root_relative(l["href"], cfg))
-    n = F.least(F.size(first_of_license), F.size(urls))
-    return F.transform(
-        F.slice(first_of_license, 1, n),
-        lambda m, i: F.struct(
-            strip_space(m["n"]).alias("name"),
-            m["l"].alias("license"),
-            F.element_at(urls, i + 1).alias("detail_url"),
-        ),
-    )
+    pairs = F.arrays_zip(first_of_license.alias("m"), urls.alias("u"))
+    both = F.filter(pairs, lambda p: p["m"].isNotNull() & p["u"].isNotNull())
+    return F.transform(both, lambda p: F.struct(
+        strip_space(p["m"]["n"]).alias("name"), p["m"]["l"].alias("license"), p["u"].alias("detail_url")))
 
 
 def anchored_link_items(nodes: Column, links: Column, cfg: SiteConfig = DEFAULT) -> Column:
@@ -138,12 +137,8 @@ def block_items(nodes: Column, links: Column, cfg: SiteConfig = DEFAULT) -> Colu
         )
 
     raw = F.filter(F.transform(chosen, one), lambda x: x["license"] != "")
-    return F.filter(
-        raw,
-        lambda x, i: ~F.exists(
-            F.slice(raw, 1, i), lambda p: (p["license"] == x["license"]) & (p["detail_url"] == x["detail_url"])
-        ),
-    )
+    return _bound(raw, lambda items: F.filter(items, lambda x, i: ~F.exists(
+        F.slice(items, 1, i), lambda p: (p["license"] == x["license"]) & (p["detail_url"] == x["detail_url"]))))
 
 
 # ---- jobs ------------------------------------------------------------------------------
@@ -151,14 +146,11 @@ def block_items(nodes: Column, links: Column, cfg: SiteConfig = DEFAULT) -> Colu
 
 def page_links(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     """Detail links of each page in document order: ingest_seq, pos, href, onclick."""
-    pages = distinct_fetches(tokenized_listings(fetches))
-    found = pages.select("ingest_seq", detail_links(F.col("nodes"), F.col("links"), cfg).alias("l"))
+    links = F.transform(detail_links(F.col("nodes"), F.col("links"), cfg), lambda l: F.struct(
+        attr(l, "href").alias("href"), attr(l, "onclick").alias("onclick")))
+    found = distinct_fetches(tokenized_listings(fetches).select("ingest_seq", links.alias("l")))
     return found.select("ingest_seq", F.posexplode("l").alias("pos", "link")).select(
-        "ingest_seq",
-        F.col("pos").cast("int").alias("pos"),
-        attr(F.col("link"), "href").alias("href"),
-        attr(F.col("link"), "onclick").alias("onclick"),
-    )
+        "ingest_seq", F.col("pos").cast("int").alias("pos"), "link.href", "link.onclick")
 
 
 def resolve_urls(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
@@ -184,25 +176,27 @@ def page_count(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
 
 
 def listing_items_positional(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    pages = distinct_fetches(tokenized_listings(fetches))
+    pages = tokenized_listings(fetches)
     return _explode_items(pages, positional_items(F.col("nodes"), F.col("links"), cfg), ["ingest_seq"])
 
 
 def listing_items_anchored(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    pages = distinct_fetches(tokenized_listings(fetches))
+    pages = tokenized_listings(fetches)
     return _explode_items(pages, anchored_items(F.col("nodes"), F.col("links"), cfg), ["ingest_seq"])
 
 
 def listing_items_block(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    pages = distinct_fetches(tokenized_listings(fetches))
+    pages = tokenized_listings(fetches)
     return _explode_items(pages, block_items(F.col("nodes"), F.col("links"), cfg), ["ingest_seq"])
 
 
 def name_extract(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     """Per line holding a bracketed license: the license, the upper-case name and the prefix."""
-    pages = distinct_fetches(tokenized_listings(fetches)).select("ingest_seq", lines_of(F.col("nodes")).alias("lines"))
-    lines = pages.select("ingest_seq", F.posexplode("lines").alias("pos", "line"))
     bracketed = java_pattern(r"\((" + cfg.strict_license + r")\)")
+    numbered = F.transform(lines_of(F.col("nodes")), lambda line, i: F.struct(i.alias("pos"), line.alias("line")))
+    named = F.filter(numbered, lambda x: F.regexp_like(x["line"], F.lit(bracketed)))
+    pages = distinct_fetches(tokenized_listings(fetches).select("ingest_seq", named.alias("lines")))
+    lines = pages.select("ingest_seq", F.inline("lines"))
     lic = F.regexp_extract(F.col("line"), bracketed, 1)
     return (
         lines.withColumn("license", lic)
@@ -250,15 +244,15 @@ def page_link_audit(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
 def extractor_disagreements(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per page with HTML: item counts of the three extractors and whether their sorted
     (name, license, detail_url) lists agree. ``keep`` carries fetch columns along."""
-    pages = distinct_fetches(tokenized_listings(fetches, ["ingest_seq", *keep]))
+    pages = tokenized_listings(fetches, ["ingest_seq", *keep])
     n, l = F.col("nodes"), F.col("links")
-    per = pages.select(
+    per = distinct_fetches(pages.select(
         "ingest_seq",
         *keep,
         positional_items(n, l, cfg).alias("p"),
         anchored_items(n, l, cfg).alias("a"),
         block_items(n, l, cfg).alias("b"),
-    )
+    ))
 
     def canon(c: Column) -> Column:
         return F.array_sort(F.transform(c, lambda x: F.struct(x["name"], x["license"], x["detail_url"])))

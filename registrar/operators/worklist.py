@@ -141,15 +141,16 @@ def routed(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_faile
     return pending.join(groups, "record_key", "inner")
 
 
-def parsed_successes(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed records of every HTTP 200 attempt, keyed by ingest_seq.
+def parsed_successes(fetches: DataFrame, chosen: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Parsed records of the ``chosen`` (column chosen_seq) HTTP 200 attempts, keyed by chosen_seq.
 
-    Only successful attempts can be chosen, so the others are never tokenized. A 200
+    Pages are chosen before they are parsed, so a run's cost follows its own records. A 200
     response succeeds whatever its body, so one stored without a body is parsed as an
     empty page.
     """
     ok = fetches.where(F.col("http_status") == 200).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
-    return parse_records(tokenized_pages(ok, ["ingest_seq", "url", *keep], cfg), cfg).dropDuplicates(["ingest_seq"])
+    ok = ok.withColumnRenamed("ingest_seq", "chosen_seq").join(chosen.select("chosen_seq"), "chosen_seq", "left_semi")
+    return parse_records(tokenized_pages(ok, ["chosen_seq", "url"], cfg), cfg).dropDuplicates(["chosen_seq"])
 
 
 def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_failed: bool = False,
@@ -160,7 +161,7 @@ def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retr
     outcomes = routed(worklist, fetches, done, retry_failed, cfg).where(F.col("outcome") == "success")
     rows = worklist.join(outcomes.select("row_index", "run_month", "chosen_seq").withColumnRenamed("run_month", "__month"),
                          "row_index", "inner")
-    records = parsed_successes(fetches, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
+    records = parsed_successes(fetches, outcomes, cfg)
     joined = rows.join(records, "chosen_seq", "inner")
     later = set(["scrape_status", "detail_post_url"] + POST_COLUMNS + PARSED_COLUMNS)
     own = []

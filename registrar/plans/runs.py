@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.config import DEFAULT, POST_FIELDS, SiteConfig
@@ -21,7 +21,7 @@ from registrar.operators import attempts, detail, listing, snapshot, worklist
 from registrar.operators.dedup import dedup_first
 from registrar.sources.files import csv_append, csv_write, jsonl_append, schema_union_append, schema_union_read
 from registrar.sources.snapshot_store import SnapshotStore
-from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DONE_KEYS, INDEX_SNAPSHOT, PAGE_CURSOR, Tables
+from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DONE_KEYS, INDEX_SNAPSHOT, Tables
 from registrar.sources.workspace import list_dirs, materialize, new_run_folder, path_exists, write_text
 
 PAGE_KEY = attempts.PAGE_KEY
@@ -46,27 +46,24 @@ def _sightings(pages: DataFrame) -> DataFrame:
     )
 
 
-def _save_cursor(spark: SparkSession, totals: DataFrame, path: str) -> None:
-    """Record each processed letter as finished (page total + 1), in letter order."""
-    now = datetime.now().replace(microsecond=0)
-    per_letter = totals.groupBy(F.col("query_letter").alias("letter")).agg(F.max("total_pages").alias("n"))
-    # One row per search letter: ordering them in a single window is cheap.
-    rows = per_letter.select(
-        "letter",
-        (F.col("n") + 1).cast("int").alias("page"),
-        F.timestamp_add("MICROSECOND", F.dense_rank().over(Window.orderBy("letter")), F.lit(now).cast("timestamp_ntz"))
-        .alias("saved_at"),
-    )
-    rows.write.mode("append").parquet(path)
+def _save_cursor(totals: DataFrame, path: str) -> None:
+    """Record every run (month and letter) known so far as finished: its page total + 1."""
+    totals.select("run_month", "query_letter", (F.col("total_pages") + 1).cast("int").alias("next_page")).write.mode("append").parquet(path)
 
 
-def _cursor_rows(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """Saved cursor rows: the given table, plus those this job saved in ``out`` before
-    (a restart resumes from them, as they are the latest)."""
-    rows = t.page_cursor
-    if path_exists(spark, f"{out}/page_cursor"):
-        rows = rows.unionByName(spark.read.schema(PAGE_CURSOR).parquet(f"{out}/page_cursor"))
-    return rows
+def _open_pages(spark: SparkSession, t: Tables, out: str, totals: DataFrame) -> DataFrame:
+    """Pages still to process. A first run starts at the given cursor. Later runs into the
+    same ``out`` take up every run where they left it, and months they have not seen from page 1."""
+    pages = attempts.expand_pages(totals)
+    after = attempts.after_cursor(pages, attempts.current_cursor(t.page_cursor))
+    if not path_exists(spark, f"{out}/page_cursor"):
+        return after
+    saved = materialize(spark.read.schema("run_month string, query_letter string, next_page int").parquet(f"{out}/page_cursor")
+                        .groupBy("run_month", "query_letter").agg(F.max("next_page").alias("next_page")))
+    seen = saved.select("run_month").distinct()
+    pages = after.join(seen, "run_month", "left_semi").unionByName(pages.join(seen, "run_month", "left_anti"))
+    return pages.join(saved, ["run_month", "query_letter"], "left").where(
+        F.col("page") >= F.coalesce("next_page", F.lit(1))).drop("next_page")
 
 
 def _restrict(fetches: DataFrame, pages: DataFrame) -> DataFrame:
@@ -81,7 +78,7 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
     if use_cursor:
         # Totals first (page-1 captures only), so pages before the cursor are never parsed.
         totals = materialize(attempts.run_page_totals(fetches, cfg))
-        pages = attempts.after_cursor(attempts.expand_pages(totals), attempts.current_cursor(_cursor_rows(spark, t, out)))
+        pages = _open_pages(spark, t, out, totals)
         graded = attempts.grade_pages(attempts.listing_attempts(_restrict(fetches, pages), cfg), cfg)
     else:
         # Every page is processed: one pass grades them all and yields the run totals.
@@ -94,8 +91,7 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
     csv_append(attempts.page_log(graded), f"{out}/page_log.csv", PAGE_LOG_COLUMNS)
     store = SnapshotStore(spark, f"{out}/by_source_snapshot", BY_SOURCE_SNAPSHOT).open(reset=reset)
     result = upsert_into_store(store, sightings, by_source=True)
-    runs = pages.select("run_month", "query_letter").distinct()
-    _save_cursor(spark, totals.join(runs, ["run_month", "query_letter"]), f"{out}/page_cursor")
+    _save_cursor(totals, f"{out}/page_cursor")
     return sightings, result
 
 
@@ -136,9 +132,11 @@ def upsert_into_store(store: SnapshotStore, sightings: DataFrame, by_source: boo
 
 
 def _upsert_into_copy(spark: SparkSession, out: str, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    store = SnapshotStore(spark, f"{out}/snapshot", INDEX_SNAPSHOT).open()
-    # Imported rows follow the upsert's own rule for payload: null reads as ''.
-    store.write(stored.withColumns({c: blank(F.col(c)) for c in ("name", "detail_url")}))
+    store = SnapshotStore(spark, f"{out}/snapshot", INDEX_SNAPSHOT)
+    if store.current_version() is None:
+        # Only a new store imports the given snapshot; later runs build on what it holds.
+        # Imported rows follow the upsert's own rule for payload: null reads as ''.
+        store.write(stored.withColumns({c: blank(F.col(c)) for c in ("name", "detail_url")}))
     return upsert_into_store(store, sightings)
 
 
@@ -149,14 +147,13 @@ def index_az_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     t = Tables(spark, folder)
     fetches = t.listing_fetches
     totals = materialize(attempts.run_page_totals(fetches, cfg))
-    pages = attempts.after_cursor(attempts.expand_pages(totals), attempts.current_cursor(_cursor_rows(spark, t, out)))
+    pages = _open_pages(spark, t, out, totals)
     chosen = _first_good_attempt(fetches.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"),
                                  listing.positional_items, cfg)
     sightings = materialize(_sightings(chosen))
     csv_append(sightings, f"{out}/index_log.csv", RAW_LOG_COLUMNS)
     result = _upsert_into_copy(spark, out, t.index_snapshot, sightings)
-    _save_cursor(spark, totals.join(pages.select("run_month", "query_letter").distinct(), ["run_month", "query_letter"]),
-                 f"{out}/page_cursor")
+    _save_cursor(totals, f"{out}/page_cursor")
     return result
 
 
@@ -280,8 +277,8 @@ def registry_end_to_end(spark: SparkSession, folder: str, out: str | None = None
     routed.where(F.col("outcome") == "failed").select("license", "name", "error").write.mode("errorifexists").parquet(
         f"{out}/failures"
     )
-    parsed = worklist.parsed_successes(t.detail_fetches, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
-    records = routed.where(F.col("outcome") == "success").join(parsed, "chosen_seq")
+    succeeded = routed.where(F.col("outcome") == "success")
+    records = succeeded.join(worklist.parsed_successes(t.detail_fetches, succeeded, cfg), "chosen_seq")
     records.write.mode("errorifexists").parquet(f"{out}/records")
     flat = detail.flat_export(spark.read.parquet(f"{out}/records"), F.col("name"), F.col("license"))
     flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")

@@ -89,6 +89,9 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "detail_worklist":
+            # A hand-kept list comes with headers of its own, which the jobs bind by alias.
+            return self.spark.read.parquet(table_path(self.folder, name))
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+import extracted
 from registrar.functions.html import tokenize_page
 from registrar.operators import attempts
 from registrar.plans import routing
@@ -47,7 +48,7 @@ def grade(rows):
 
         def items(a):
             raised = a["html"] is None or (a["http_status"] is not None and a["http_status"] >= 400)
-            return None if raised else len(brute.anchored(a["html"]))
+            return None if raised else len(extracted.anchored(a["html"]))
 
         if key[2] == 1:
             n = items(atts[0]) or 0

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+import extracted
 from test_attempts import _body, _order, _rows, _run_totals, grade
 from registrar.plans import runs
 
@@ -113,7 +114,7 @@ def test_monthly_update_run(spark, request, which):
 
     chosen = {k: v for k, v in _first(mine, pages, not_stale).items()}
     stored = pq.read_table(f"{folder}/index_snapshot.parquet").to_pylist()
-    want = _upsert(stored, _sightings(chosen, lambda h: brute.block(h or "")), ["run_month", "license"],
+    want = _upsert(stored, _sightings(chosen, lambda h: extracted.block(h or "")), ["run_month", "license"],
                    ["name", "detail_url"])
     assert _got(runs.monthly_update_run(spark, folder), SNAP) == want
 
@@ -124,7 +125,7 @@ def test_index_repair_run(spark, sf01):
     graded = grade(rows)
     by_seq = {r["ingest_seq"]: r for r in rows}
     chosen = {k: by_seq[v[0]] for k, v in graded.items() if k in pages and v[0] is not None}
-    want = _upsert([], _sightings(chosen, brute.anchored), ["run_month", "license", "query_letter", "detail_url"],
+    want = _upsert([], _sightings(chosen, extracted.anchored), ["run_month", "license", "query_letter", "detail_url"],
                    ["name"])
     cols = ["run_month", "license", "query_letter", "detail_url", "name", "first_seen", "last_seen", "last_seq"]
     assert _got(runs.index_repair_run(spark, sf01), cols) == want
@@ -166,7 +167,7 @@ def test_registry_end_to_end(spark, sf01):
         if v[0] is not None and k[:2] in totals and k[2] <= totals[k[:2]]
     }
     first = {}
-    for s in sorted(_sightings(chosen, brute.anchored), key=lambda s: s["seq"]):
+    for s in sorted(_sightings(chosen, extracted.anchored), key=lambda s: s["seq"]):
         first.setdefault(s["license"], s)
     fetches = pq.read_table(f"{sf01}/detail_fetches.parquet").to_pylist()
     groups = {}
@@ -213,3 +214,26 @@ def test_repair_run_restart_gives_same_rows(spark, sf01):
     first = sorted(tuple(r) for r in runs.index_repair_run(spark, sf01, out).collect())
     again = sorted(tuple(r) for r in runs.index_repair_run(spark, sf01, out).collect())
     assert first == again and first
+
+
+@pytest.mark.parametrize("job", ["index_az_run", "index_repair_run", "index_single_letter_run", "monthly_update_run"])
+def test_later_runs_keep_and_add_to_what_earlier_ones_stored(spark, sf001, tmp_path, job):
+    run = getattr(runs, job)
+    rows = spark.read.parquet(f"{sf001}/listing_fetches.parquet")
+    months = sorted(r[0] for r in rows.select("run_month").distinct().collect())
+    first = str(tmp_path / "first")
+    for name in ("index_snapshot", "page_cursor"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0 if name == "page_cursor" else 10**6).write.parquet(f"{first}/{name}.parquet")
+    rows.where(rows.run_month < months[-1]).write.parquet(f"{first}/listing_fetches.parquet")
+    later = str(tmp_path / "later")
+    for name in ("index_snapshot", "page_cursor"):
+        spark.read.parquet(f"{first}/{name}.parquet").write.parquet(f"{later}/{name}.parquet")
+    rows.write.parquet(f"{later}/listing_fetches.parquet")
+
+    def keys(df):
+        return sorted(tuple(r) for r in df.select("run_month", "license", "name", "first_seen").collect())
+
+    out = str(tmp_path / "out")
+    once = keys(run(spark, first, out=out))
+    assert keys(run(spark, first, out=out)) == once
+    assert keys(run(spark, later, out=out)) == keys(run(spark, later, out=str(tmp_path / "fresh")))

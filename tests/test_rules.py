@@ -65,6 +65,7 @@ def _items(df):
     "html,positional,anchored,block",
     [
         (f"<div>JANE DOE (M12345A) {LINK}</div>", ["JANE DOE"], ["JANE DOE"], ["JANE DOE"]),
+        (f"<div><b>JANE DOE</b><i>(M12345A)</i> {LINK}</div>", ["JANE DOE"], ["JANE DOE"], ["JANE DOE"]),
         (f"<div>JANE DOE (M12345A) {LINK}</div>" * 2, ["JANE DOE"], ["JANE DOE", "JANE DOE"], ["JANE DOE"]),
         (f"<div>DOE, JANE (M12345A) {LINK}</div>", ["JANE"], ["DOE, JANE"], ["JANE"]),
         (f"<h1>RESULTS</h1><div>JANE DOE (M12345A) {LINK}</div>", ["RESULTS\nJANE DOE"], ["JANE DOE"], ["JANE DOE"]),
