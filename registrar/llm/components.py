@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         parent = large.groupBy("node").agg(F.min("up").alias("least"))
         small = large.join(parent, "node").where("up > least").select(F.col("up").alias("node"), F.col("least").alias("up"))
         stars = materialize(small.union(parent.select("node", F.col("least").alias("up"))).distinct())
+
+
+def local_components(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Smallest id reachable from each of a few nodes; ``i`` and ``j`` hold every link both ways."""
+    group = ids.copy()
+    while True:
+        lower = group.copy()
+        np.minimum.at(lower, i, group[j])
+        if (lower == group).all():
+            return group
+        group = lower

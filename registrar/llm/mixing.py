@@ -102,15 +102,15 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes
 
 
-def _fill_gap(spare: DataFrame, gaps: DataFrame) -> DataFrame:
+def _fill_gap(spare: DataFrame) -> DataFrame:
     """Documents (rank, doc_id) that fill what is left of each source's target.
 
-    Of each size class (an eighth of a doubling) one spare document stands by; the largest
+    Of each size class (an eighth of a doubling) up to 16 spare documents stand by; the largest
     that still fits is taken first, so a few documents close the gap nearly whole.
     """
     candidates = (
-        spare.join(gaps, "rank").where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-        .groupBy("rank", "gap", F.floor(F.log2("size") * 8).alias("class"))
+        spare.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        .groupBy("rank", "gap", F.floor(F.log2("size") * 8).alias("class"), F.pmod("order", F.lit(16)).alias("place"))
         .agg(F.min(F.struct("order", "doc_id", "size")).alias("doc"))
         .groupBy("rank", "gap").agg(F.sort_array(F.collect_list(F.struct("doc.size", "doc.doc_id")), asc=False).alias("docs"))
     )
@@ -153,18 +153,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
         (F.col("rest") - F.col("end") + F.col("words")).alias("room"))
     blocks = materialize(blocks)
     same_block = F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.block") == F.col("b.block"))
-    open_rows = rows.alias("r").join(blocks.where(~F.col("whole") & (F.col("rest") > 0)).alias("b"), same_block).select(
-        "rank", "doc_id", "size", "order", "crossing", "room")
-    running = F.sum("size").over(Window.partitionBy("rank", "crossing").orderBy("order", "doc_id"))
-    crossing = open_rows.where("crossing").withColumn("fits", running <= F.col("room"))
-    crossing = materialize(crossing)
+    running = F.sum("size").over(Window.partitionBy("rank").orderBy("order", "doc_id"))
+    crossing = materialize(rows.alias("r").join(blocks.where("crossing").alias("b"), same_block).select(
+        "rank", "doc_id", "size", (running <= F.col("room")).alias("fits")))
     gaps = (blocks.where("crossing").select("rank", "room")
             .join(crossing.where("fits").groupBy("rank").agg(F.sum("size").alias("used")), "rank", "left")
             .select("rank", (F.col("room") - F.coalesce("used", F.lit(0))).alias("gap")))
     fitting = crossing.where("fits").select("rank", F.col("doc_id").cast("long").alias("doc_id"))
-    spare = open_rows.select("rank", F.col("doc_id").cast("long").alias("doc_id"), "size", "order").join(
-        fitting, ["rank", "doc_id"], "left_anti")
-    tail = materialize(fitting.union(_fill_gap(spare, gaps)).distinct())
+    # The gap reaches the documents by their blocks, so no task gets a whole source.
+    spare = rows.alias("r").join(blocks.where(~F.col("whole")).join(gaps, "rank").alias("b"), same_block).select(
+        "rank", F.col("doc_id").cast("long").alias("doc_id"), "size", "order", "gap").join(fitting, ["rank", "doc_id"], "left_anti")
+    tail = materialize(fitting.union(_fill_gap(spare)).distinct())
 
     # Quotas: every block counts once per whole pass and once in the partial pass; the
     # single documents of a source count as one more block.

@@ -4,8 +4,8 @@ Under each permutation of the shingles both the smallest and the largest value a
 so half the permutations give a signature of the usual length. Runs of signature values
 form bands; documents that agree in a band are candidates. Documents with equal shingle
 sets are one text from the start. Within a band every text is first compared with the
-band's smallest one, on the full sets; only texts that this leaves in different groups
-are compared with each other, so a large group of near copies costs one comparison each.
+smallest one, on the full sets, so a large group of near copies costs one comparison each.
+Only where this leaves candidates in different groups are all of them compared.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm.components import connected_components
+from registrar.llm.components import connected_components, local_components
 from registrar.llm.hashing import U, blocks, mix, signed
+from registrar.llm.sorted_frames import whole_groups
 from registrar.llm.words import ngram_hashes, word_hashes
 from registrar.sources.tables import table_path
 from registrar.sources.workspace import materialize
@@ -26,6 +27,8 @@ from registrar.sources.workspace import materialize
 WORDS = 5
 PERMUTATIONS = 40
 BAND = 4
+#: Texts of a family that one task compares with as many others.
+BLOCK = 256
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * U(2) + U(1)
 
 
@@ -91,13 +94,8 @@ def _full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingles": np.split(signed(hashes), np.cumsum(counts)[:-1])})
 
 
-def _similar_sizes(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = materialize(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInPandas(_full_sets, "doc_id long, shingles array<long>"))
@@ -108,6 +106,52 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
+def shared_shingles(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column, owner = column[seen[column] > 1], owner[seen[column] > 1]
+    _, column = np.unique(column, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column.max(initial=-1)) + 1, columns):
+        part = slice(*np.searchsorted(column, [at, at + columns]))
+        has = np.zeros((len(sets), columns), np.float32)
+        has[owner[part], column[part] - at] = 1
+        out += has @ has.T
+    return out.astype(np.int64)
+
+
+def _links_in_families(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each family (text_id, family, group, n).
+
+    A family is cut into blocks; every two blocks are compared in a task of their own,
+    which returns one link per text and not the pairs.
+    """
+    blocks_of = F.ceil(F.col("n") / BLOCK).cast("int")
+    cells = members.withColumn("block", F.pmod(F.xxhash64("text_id"), blocks_of).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks_of - 1))).select(
+        "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_id", "group")
+    sets = docs.join(members.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(
+        _full_sets, "doc_id long, shingles array<long>")
+    keys = ["family", "low", "high"]
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, keys):
+            for _, cell in frame.groupby(keys, sort=False):
+                cell = cell.drop_duplicates("text_id")
+                if cell["group"].nunique() < 2:
+                    continue
+                ids, size = cell["text_id"].to_numpy(), cell["shingles"].map(len).to_numpy()
+                both = shared_shingles(cell["shingles"].tolist())
+                i, j = np.nonzero(100 * both >= percent * (size[:, None] + size[None, :] - both))
+                yield pd.DataFrame({"a": local_components(ids, i, j), "b": ids}).query("a != b")
+
+    return cells.join(sets, cells.text_id == sets.doc_id).drop("doc_id").repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+        compare, "a long, b long")
+
+
 def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document of ``docs`` (doc_id, text).
 
@@ -123,25 +167,23 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     texts = materialize(signatures.groupBy(*same_set).agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")))
     in_band = materialize(texts.select("text_id", "n_shingles", F.explode("bands").alias("band")))
-    bands = in_band.groupBy("band").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(in_band.join(bands.select("band", "first"), "band"))
-    firsts = shared.where("first = text_id").select("band", F.col("n_shingles").alias("n_first"))
-    links = materialize(_confirmed(
-        shared.where("first < text_id").join(firsts, "band").where(_similar_sizes("n_shingles", "n_first", percent))
-        .select(F.col("first").alias("a"), F.col("text_id").alias("b")), docs, percent))
-
-    # Texts that a band holds in more than one group may still be linked with each other.
+    sizes = materialize(in_band.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    shared = in_band.join(sizes, "band")
+    bands = shared.groupBy("band").agg(F.min("text_id").alias("first"))
+    stars = materialize(shared.join(bands, "band").where("first < text_id").select(
+        F.col("first").alias("a"), F.col("text_id").alias("b")).distinct())
+    links = materialize(_confirmed(stars, docs, percent))
+
+    # Texts that share bands form a family. Where the links so far leave a family in more
+    # than one group, its texts are all compared, block by block.
+    families = connected_components(stars)
+    members = families.select(F.col("node").alias("text_id"), F.col("component").alias("family"))
+    members = members.union(members.select("family", "family").distinct())
     groups = connected_components(links)
-    grouped = shared.join(groups, shared.text_id == groups.node, "left").select(
-        "band", "first", "text_id", "n_shingles", F.coalesce("component", "text_id").alias("group"))
-    of_first = grouped.where("first = text_id").select("band", F.col("group").alias("first_group"))
-    grouped = materialize(grouped.join(of_first, "band"))
-    apart = grouped.where("group <> first_group").select(
-        "band", F.col("text_id").alias("x"), F.col("n_shingles").alias("n_x"), F.col("group").alias("group_x"))
-    rest = grouped.join(apart, "band").where(
-        (F.col("group") != F.col("group_x")) & (F.col("first") != F.col("text_id")) & _similar_sizes("n_shingles", "n_x", percent)
-    ).select(F.least("text_id", "x").alias("a"), F.greatest("text_id", "x").alias("b"))
-    links = links.union(_confirmed(rest, docs, percent))
+    members = materialize(members.join(groups, members.text_id == groups.node, "left").select(
+        "text_id", "family", F.coalesce("component", "text_id").alias("group")))
+    split = members.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    links = links.union(_links_in_families(members.join(split.where("low < high").select("family", "n"), "family"), docs, percent))
 
     components = connected_components(links)
     named = texts.join(components, texts.text_id == components.node, "left").select(

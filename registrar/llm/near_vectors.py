@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm.components import connected_components
+from registrar.llm.components import connected_components, local_components
+from registrar.llm.sorted_frames import whole_groups
 from registrar.sources.tables import table_path
 from registrar.sources.workspace import materialize
 
@@ -48,25 +49,6 @@ def _coded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "codes": list(bucket_codes(vectors).astype(np.int32))})
 
 
-def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``keys``, regrouped so that no group is torn between two frames."""
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        if not len(frame):
-            continue
-        last = (frame[keys] == frame[keys].iloc[-1]).all(axis=1).to_numpy()
-        start = int(last.argmax())
-        if held and start == 0 and (held[-1][keys].iloc[-1] == frame[keys].iloc[0]).all():
-            held.append(frame)
-            continue
-        done = pd.concat([*held, frame.iloc[:start]])
-        held = [frame.iloc[start:]]
-        if len(done):
-            yield done
-    if held:
-        yield pd.concat(held)
-
-
 def compare(ids: np.ndarray, weight: np.ndarray, units: np.ndarray, codes: np.ndarray, table: int, block: np.ndarray,
             cell: tuple[int, int], least: float) -> tuple[np.ndarray, np.ndarray]:
     """Weight of the newly found links of each vector, and the smallest id of its local group."""
@@ -87,13 +69,7 @@ def compare(ids: np.ndarray, weight: np.ndarray, units: np.ndarray, codes: np.nd
             linked[rows] += np.bincount(i[new], weight[j[new]], len(near)).astype(np.int64)
             parts.append((at + i, j))
     if parts:
-        i, j = (np.concatenate(x) for x in zip(*parts))
-        while True:
-            lower = group.copy()
-            np.minimum.at(lower, i, group[j])
-            if (lower == group).all():
-                break
-            group = lower
+        group = local_components(ids, *(np.concatenate(x) for x in zip(*parts)))
     return linked, group
 
 

@@ -9,8 +9,8 @@ spare document places and spare attention cost, among those with room in all thr
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,49 +25,22 @@ from registrar.sources.workspace import materialize
 LENGTH = 1024
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 4096
-#: Words whose ids a worker keeps; beyond it the store starts anew.
-KEPT_WORDS = 400_000
-#: Characters that any of the tokenizer's and Python's rules take for white space.
-_SPACE = re.compile(r"[\s\x1c-\x1f\x85]")
+#: How the vocabulary's tokenizer splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes, with a store of words seen before.
+def load_encoding(path: str):
+    """The byte-level BPE encoder of a rank file (a base64 token and its id per line).
 
-    The tokenizer never joins characters across a single space between two words, so a
-    text's ids are those of its words, each with the space before it. A text with other
-    white space at such a seam is encoded whole.
+    Its ids equal those that the `tokenizers` library gives with the same vocabulary.
     """
+    import tiktoken
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) > KEPT_WORDS:
-            self.ids.clear()
-        split = [text.split(" ") for text in texts]
-        new = list({word for words in split for word in words[1:]}.difference(self.ids))
-        safe = [w for w in new if w and not _SPACE.match(w[0]) and not _SPACE.match(w[-1])]
-        self.ids.update(dict.fromkeys(new))
-        self.ids.update(zip(safe, self._encode([" " + w for w in safe])))
-        heads = [words[0] for words in split]
-        out: list[bytes | None] = []
-        for head, words in zip(self._encode(heads), split):
-            parts = [self.ids[word] for word in words[1:]]
-            whole = None in parts or bool(words[0] and _SPACE.match(words[0][-1])) or (not words[0] and len(words) > 1)
-            out.append(None if whole else head + b"".join(parts))
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(rest, self._encode([texts[i] for i in rest])):
-            out[i] = ids
-        return out
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def cut_points(n: int, length: int) -> list[int]:
@@ -80,20 +53,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataF
     """Pieces of all documents (doc_id, text; null: empty) with the checksum of their ids."""
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoding = load_encoding(tokenizer)
         for frame in frames:
-            for at in range(0, len(frame), 256):
-                part = frame.iloc[at:at + 256]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], encoder.encode([t or "" for t in part["text"]])):
-                    ids += end
-                    n = len(ids) // 4
-                    starts = cut_points(n, length)
-                    for k, (a, b) in enumerate(zip(starts, [*starts[1:], n])):
-                        rows.append((doc_id, k, a, b - a, zlib.crc32(memoryview(ids)[4 * a:4 * b])))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                starts = cut_points(len(ids), length)
+                for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b])))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES)
 
@@ -139,9 +107,9 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, most_docs: int = LENGTH
     so as few sequences as possible result; lower them to bound either.
     """
     full = pieces.where(F.col("length") == length).select(
-        "*", (-F.xxhash64("doc_id", "piece").bitwiseAND(F.lit(2**62 - 1)) - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        "*", (-F.monotonically_increasing_id() - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     short = pieces.where(F.col("length") < length)
-    groups = max(1, math_ceil(short.count(), GROUP_PIECES))
+    groups = max(1, -(-short.count() // GROUP_PIECES))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["doc_id", "piece"], ignore_index=True)
@@ -154,10 +122,6 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, most_docs: int = LENGTH
     return packed.unionByName(full)
 
 
-def math_ceil(n: int, size: int) -> int:
-    return -(-n // size)
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """One row per piece of every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -170,4 +134,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Dat
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder in sequences of 1024 tokens; TOKENIZER_DIR names the tokenizers' folder."""
     return pack_documents(spark.read.parquet(table_path(folder, "documents")),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -32,8 +32,8 @@ from registrar.sources.tables import table_path
 from registrar.sources.workspace import materialize, new_run_folder
 
 LENGTH = 400
-ANCHOR = 100
-TRIGGER = 256
+ANCHOR = 250
+TRIGGER = 128
 
 
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -104,7 +104,7 @@ def _phrases(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The strings that start in each phrase of the dictionary: hash, place and times seen (2: or more)."""
+    """The strings that start in each phrase of the dictionary: hash and place, -1 if the phrase was seen again."""
     for frame in frames:
         for at in range(0, len(frame), 512):
             part = frame.iloc[at:at + 512]
@@ -113,8 +113,7 @@ def _suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             yield pd.DataFrame({
                 "string": signed(np.concatenate(hashes)), "row": np.repeat(part["row"].to_numpy(), n),
-                "place": (np.repeat(part["start"].to_numpy(), n) + inside).astype(np.int32),
-                "seen": np.repeat(np.minimum(part["seen"].to_numpy(), 2), n).astype(np.int32)})
+                "place": np.where(np.repeat(part["seen"].to_numpy() > 1, n), -1, np.repeat(part["start"].to_numpy(), n) + inside).astype(np.int32)})
 
 
 def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,8 +164,8 @@ def remove_repeated_passages(docs: DataFrame, with_bytes: bool = False) -> DataF
     dictionary = phrases.groupBy("phrase").agg(
         F.count(F.lit(1)).alias("seen"), F.min("row").alias("row"), F.min("start").alias("start"), F.first("body").alias("body"))
     unique = dictionary.select("row", "start", "seen", "body").mapInPandas(
-        _suffixes, "string long, row long, place int, seen int").groupBy("string").agg(
-        F.sum("seen").alias("seen"), F.min("row").alias("row"), F.min("place").alias("place")).where("seen = 1").groupBy(
+        _suffixes, "string long, row long, place int").groupBy("string").agg(
+        F.count(F.lit(1)).alias("seen"), F.min("row").alias("row"), F.min("place").alias("place")).where("seen = 1 and place >= 0").groupBy(
         "row").agg(F.collect_list("place").alias("unique"))
     ranges = phrases.groupBy("row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"), F.sum("n").alias("n"))
