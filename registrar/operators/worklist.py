@@ -141,16 +141,23 @@ def routed(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_faile
     return pending.join(groups, "record_key", "inner")
 
 
-def parsed_successes(fetches: DataFrame, chosen: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Parsed records of the ``chosen`` (column chosen_seq) HTTP 200 attempts, keyed by chosen_seq.
+def parsed_pages(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed records of every HTTP 200 attempt, keyed by ingest_seq.
 
-    Pages are chosen before they are parsed, so a run's cost follows its own records. A 200
-    response succeeds whatever its body, so one stored without a body is parsed as an
-    empty page.
+    A 200 response succeeds whatever its body, so one stored without a body is parsed as
+    an empty page.
     """
     ok = fetches.where(F.col("http_status") == 200).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
-    ok = ok.withColumnRenamed("ingest_seq", "chosen_seq").join(chosen.select("chosen_seq"), "chosen_seq", "left_semi")
-    return parse_records(tokenized_pages(ok, ["chosen_seq", "url"], cfg), cfg).dropDuplicates(["chosen_seq"])
+    return parse_records(tokenized_pages(ok, ["ingest_seq", "url", *keep], cfg), cfg).dropDuplicates(["ingest_seq"])
+
+
+def parsed_successes(fetches: DataFrame, chosen: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """Parsed records of the ``chosen`` attempts, keyed by chosen_seq.
+
+    Pages are chosen before they are parsed, so a run's cost follows its own records.
+    """
+    wanted = fetches.join(chosen.select(F.col("chosen_seq").alias("ingest_seq")), "ingest_seq", "left_semi")
+    return parsed_pages(wanted, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
 
 
 def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_failed: bool = False,

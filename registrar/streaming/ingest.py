@@ -260,7 +260,7 @@ def detail_ingest_stream(spark: SparkSession, source: str, worklist_df: DataFram
     def handle(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("record_key"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket")
         new = store["attempts"].write(batch.drop("html").withColumn("bucket", bucket), batch_id, ("bucket",))
-        parsed_now = worklist.parsed_successes(batch, cfg, keep=("record_key",)).withColumn("bucket", bucket)
+        parsed_now = worklist.parsed_pages(batch, cfg, keep=("record_key",)).withColumn("bucket", bucket)
         store["parsed"].write(parsed_now, batch_id, ("bucket",))
         # At most KEY_BUCKETS values: every later read is pruned to these partitions.
         buckets = [r[0] for r in new.select("bucket").distinct().collect()]
