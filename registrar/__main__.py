@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from registrar.plans import files, index_log, pages, routing, runs, streams
+from registrar.plans import files, index_log, pages, reports, routing, runs, streams
 from registrar.session import build_session
 
 JOBS = {
@@ -26,12 +26,19 @@ JOBS = {
     "page_quality": routing.page_quality,
     "capture_gaps": routing.capture_gaps,
     "run_quality": routing.run_quality_summary,
+    "recapture_worklist": reports.recapture_worklist,
+    "register_tenure": reports.register_tenure,
+    "certificate_status": reports.certificate_status,
+    "specialist_coverage": reports.specialist_coverage,
+    "practice_places": reports.practice_place_directory,
+    "reconciliation": reports.register_reconciliation,
     "snapshot_upsert": routing.snapshot_upsert,
     "snapshot_month_diff": routing.snapshot_month_diff,
     "profile_changes": routing.profile_changes,
     "run_ledger": routing.run_ledger,
     "index_repair": runs.index_repair_run,
     "index_az": runs.index_az_run,
+    "license_file_detail": runs.license_file_detail_run,
     "detail_scrape": runs.detail_scrape_run,
     "flat_export": runs.flat_export_run,
     "end_to_end": runs.registry_end_to_end,

@@ -245,7 +245,12 @@ def page_worklist(fetches: DataFrame, cursor: DataFrame, cfg: SiteConfig = DEFAU
 
 def capture_gaps(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     """Pages 1..N of each run that have no captured attempt at all."""
-    expected = expand_pages(run_page_totals(fetches, cfg))
+    return gaps_in(fetches, run_page_totals(fetches, cfg))
+
+
+def gaps_in(fetches: DataFrame, totals: DataFrame) -> DataFrame:
+    """``capture_gaps`` with the run totals already at hand."""
+    expected = expand_pages(totals)
     captured = fetches.select(*PAGE_KEY).distinct()
     missing = expected.join(captured, PAGE_KEY, "left_anti")
     return missing.select(*PAGE_KEY, F.col("total_pages").cast("int").alias("expected_total_pages"))
@@ -253,7 +258,8 @@ def capture_gaps(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
 
 def run_quality(graded: DataFrame, totals: DataFrame, gaps: DataFrame) -> DataFrame:
     """Per listing run: expected pages, graded pages by status, pages never captured,
-    captured pages beyond the expected total and items indexed.
+    captured pages beyond the expected total and items indexed. A run that lost its page 1
+    has no expected total; that page counts as missing, so such a run shows up.
 
     ``graded`` is ``grade_pages`` output, ``totals`` ``run_page_totals`` output and
     ``gaps`` ``capture_gaps`` output; every input is already one row per page or run.
@@ -264,6 +270,7 @@ def run_quality(graded: DataFrame, totals: DataFrame, gaps: DataFrame) -> DataFr
         F.count_if(~beyond & (F.col("status") == "weak")).cast("long").alias("pages_weak"),
         F.count_if(~beyond & (F.col("status") == "failed")).cast("long").alias("pages_failed"),
         F.count_if(beyond).cast("long").alias("pages_beyond_total"),
+        F.max(F.col("page") == 1).alias("has_first"),
         F.coalesce(F.sum(F.when(~beyond, F.col("item_count"))), F.lit(0)).cast("long").alias("items_indexed"),
     )
     missing = gaps.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).cast("long").alias("pages_missing"))
@@ -276,7 +283,7 @@ def run_quality(graded: DataFrame, totals: DataFrame, gaps: DataFrame) -> DataFr
             "pages_ok",
             "pages_weak",
             "pages_failed",
-            F.coalesce(F.col("pages_missing"), F.lit(0)).cast("long").alias("pages_missing"),
+            F.coalesce(F.col("pages_missing"), F.when(F.col("has_first"), F.lit(0)).otherwise(F.lit(1))).cast("long").alias("pages_missing"),
             "pages_beyond_total",
             "items_indexed",
         )

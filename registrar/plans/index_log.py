@@ -159,7 +159,8 @@ def license_found(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_licenses_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Read the A-Z log with inferred types, keep the first row per license, write the file.
+    """Read the A-Z log with inferred types, keep the first row per license, write the file
+    and, beside it, the numbers of raw and unique rows (``counts.csv``).
 
     Returns the written unique-license rows, read back with their types.
     """
@@ -169,6 +170,9 @@ def unique_licenses_run(spark: SparkSession, folder: str, out: str | None = None
     unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses.parquet")
     written = spark.read.parquet(f"{out}/unique_licenses.parquet")
     csv_write(written, f"{out}/unique_licenses.csv", bom=True)
+    one, none = F.lit(1), F.lit(0)
+    counted = log.select(one.alias("raw_rows"), none.alias("unique_rows")).union(written.select(none, one))
+    csv_write(counted.agg(F.sum("raw_rows").alias("raw_rows"), F.sum("unique_rows").alias("unique_rows")), f"{out}/counts.csv")
     return written
 
 

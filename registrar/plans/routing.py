@@ -14,7 +14,7 @@ from registrar.operators import attempts, snapshot, worklist
 from registrar.sources.files import csv_append
 from registrar.sources.snapshot_store import SnapshotStore
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, INDEX_SNAPSHOT, Tables
-from registrar.sources.workspace import new_run_folder
+from registrar.sources.workspace import materialize, new_run_folder
 
 # The clock reading a detail run stamps its rows with, unless another is given.
 RUN_TS = datetime(2025, 12, 15, 8, 30, 15, 750000)
@@ -257,7 +257,8 @@ def run_counters(spark: SparkSession, folder: str, out: str | None = None, run_t
     return spark.read.parquet(f"{out}/counters")
 
 
-def _upserted(t: Tables) -> DataFrame:
+def updated_snapshot(t: Tables) -> DataFrame:
+    """The stored snapshot with the A-Z log's sightings upserted."""
     return snapshot.snapshot_upsert(t.index_snapshot, snapshot.sightings_from_log(t.index_log))
 
 
@@ -265,7 +266,7 @@ def snapshot_upsert(spark: SparkSession, folder: str, out: str | None = None) ->
     """The stored monthly snapshot with the A-Z log's sightings upserted, published as a
     new snapshot version (the stored table is only read)."""
     root = (out or new_run_folder(spark, "snapshot_upsert")) + "/snapshot"
-    return SnapshotStore(spark, root, INDEX_SNAPSHOT).open().write(_upserted(Tables(spark, folder)))
+    return SnapshotStore(spark, root, INDEX_SNAPSHOT).open().write(updated_snapshot(Tables(spark, folder)))
 
 
 def snapshot_upsert_by_source(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -277,10 +278,11 @@ def snapshot_upsert_by_source(spark: SparkSession, folder: str, out: str | None
 
 def snapshot_month_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses added, dropped and kept per snapshot month."""
-    return snapshot.snapshot_month_diff(_upserted(Tables(spark, folder)))
+    return snapshot.snapshot_month_diff(updated_snapshot(Tables(spark, folder)))
 
 
-def _profile_changes(t: Tables, run_ts: datetime) -> DataFrame:
+def updated_profiles(t: Tables, run_ts: datetime = PROFILE_RUN_TS) -> DataFrame:
+    """The stored profiles with this run's detail records merged in."""
     records = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
     bound = worklist.bind_columns(t.detail_worklist.columns)
     batch = snapshot.profile_batch(records, bound["license"])
@@ -292,14 +294,14 @@ def profile_changes(spark: SparkSession, folder: str, run_ts: datetime = PROFILE
     """Stored profiles updated from this run's detail records, written as a new profile
     table version (the stored profiles are only read)."""
     path = (out or new_run_folder(spark, "profile_changes")) + "/profiles"
-    _profile_changes(Tables(spark, folder), run_ts).write.mode("errorifexists").parquet(path)
+    updated_profiles(Tables(spark, folder), run_ts).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def run_ledger(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_TS) -> DataFrame:
     """One ledger row per snapshot month."""
     t = Tables(spark, folder)
-    return snapshot.run_ledger(_upserted(t), _profile_changes(t, run_ts))
+    return snapshot.run_ledger(updated_snapshot(t), updated_profiles(t, run_ts))
 
 
 def run_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,5 +309,5 @@ def run_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     expected total, and items indexed; it shows which runs are worth capturing again."""
     fetches = Tables(spark, folder).listing_fetches
     graded = attempts.grade_pages(attempts.listing_attempts(fetches))
-    totals = attempts.run_page_totals(fetches)
-    return attempts.run_quality(graded, totals, attempts.capture_gaps(fetches))
+    totals = materialize(attempts.run_page_totals(fetches))
+    return attempts.run_quality(graded, totals, attempts.gaps_in(fetches, totals))

@@ -19,10 +19,12 @@ from registrar.config import DEFAULT, POST_FIELDS, SiteConfig
 from registrar.functions.text import blank
 from registrar.operators import attempts, detail, listing, snapshot, worklist
 from registrar.operators.dedup import dedup_first
-from registrar.sources.files import csv_append, csv_write, jsonl_append, schema_union_append, schema_union_read
+from registrar.plans.index_log import unique_licenses_run
+from registrar.sources.files import (csv_append, csv_read_strings, csv_write, jsonl_append, numbered_by, schema_union_append,
+                                     schema_union_read)
 from registrar.sources.snapshot_store import SnapshotStore
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DONE_KEYS, INDEX_SNAPSHOT, Tables
-from registrar.sources.workspace import list_dirs, materialize, new_run_folder, path_exists, write_text
+from registrar.sources.workspace import commit_run, committed_runs, materialize, new_run, new_run_folder
 
 PAGE_KEY = attempts.PAGE_KEY
 RAW_LOG_COLUMNS = ["run_month", "license", "name", "detail_url", "query_letter"]
@@ -48,7 +50,12 @@ def _sightings(pages: DataFrame) -> DataFrame:
 
 def _save_cursor(totals: DataFrame, path: str) -> None:
     """Record every run (month and letter) known so far as finished: its page total + 1."""
-    totals.select("run_month", "query_letter", (F.col("total_pages") + 1).cast("int").alias("next_page")).write.mode("append").parquet(path)
+    totals.select("run_month", "query_letter", (F.col("total_pages") + 1).cast("int").alias("next_page")).write.parquet(path)
+
+
+def read_run_log(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A log (such as ``index_log.csv``) of all committed runs under ``out``, as text."""
+    return csv_read_strings(spark, [f"{run}/{name}" for run in committed_runs(spark, out)])
 
 
 def _open_pages(spark: SparkSession, t: Tables, out: str, totals: DataFrame) -> DataFrame:
@@ -56,9 +63,11 @@ def _open_pages(spark: SparkSession, t: Tables, out: str, totals: DataFrame) ->
     same ``out`` take up every run where they left it, and months they have not seen from page 1."""
     pages = attempts.expand_pages(totals)
     after = attempts.after_cursor(pages, attempts.current_cursor(t.page_cursor))
-    if not path_exists(spark, f"{out}/page_cursor"):
+    earlier = committed_runs(spark, out)
+    if not earlier:
         return after
-    saved = materialize(spark.read.schema("run_month string, query_letter string, next_page int").parquet(f"{out}/page_cursor")
+    saved = materialize(spark.read.schema("run_month string, query_letter string, next_page int")
+                        .parquet(*[f"{run}/page_cursor" for run in earlier])
                         .groupBy("run_month", "query_letter").agg(F.max("next_page").alias("next_page")))
     seen = saved.select("run_month").distinct()
     pages = after.join(seen, "run_month", "left_semi").unionByName(pages.join(seen, "run_month", "left_anti"))
@@ -87,11 +96,13 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
         pages = attempts.expand_pages(totals)
     graded = materialize(graded.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
     sightings = _sightings(graded)
-    csv_append(sightings, f"{out}/raw_index_log.csv", RAW_LOG_COLUMNS)
-    csv_append(attempts.page_log(graded), f"{out}/page_log.csv", PAGE_LOG_COLUMNS)
+    run = new_run(out)
+    csv_append(sightings, f"{run}/raw_index_log.csv", RAW_LOG_COLUMNS)
+    csv_append(attempts.page_log(graded), f"{run}/page_log.csv", PAGE_LOG_COLUMNS)
     store = SnapshotStore(spark, f"{out}/by_source_snapshot", BY_SOURCE_SNAPSHOT).open(reset=reset)
     result = upsert_into_store(store, sightings, by_source=True)
-    _save_cursor(totals, f"{out}/page_cursor")
+    _save_cursor(totals, f"{run}/page_cursor")
+    commit_run(spark, run)
     return sightings, result
 
 
@@ -100,6 +111,8 @@ def index_repair_run(spark: SparkSession, folder: str, out: str | None = None, r
     """The A-Z listing job with repair: grade pages, upsert the by-source snapshot,
     append the raw index log and the page log, save the cursor.
 
+    Logs and cursor of a run count once it is committed (``read_run_log``); a run that
+    stopped earlier is done again in full, and upserting its rows twice changes nothing.
     Only pages at or after the saved cursor are processed (all pages without
     ``use_cursor``). Returns the by-source snapshot as published.
     """
@@ -151,9 +164,19 @@ def index_az_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     chosen = _first_good_attempt(fetches.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"),
                                  listing.positional_items, cfg)
     sightings = materialize(_sightings(chosen))
-    csv_append(sightings, f"{out}/index_log.csv", RAW_LOG_COLUMNS)
+    run = new_run(out)
+    csv_append(sightings, f"{run}/index_log.csv", RAW_LOG_COLUMNS)
     result = _upsert_into_copy(spark, out, t.index_snapshot, sightings)
-    _save_cursor(totals, f"{out}/page_cursor")
+    _save_cursor(totals, f"{run}/page_cursor")
+    commit_run(spark, run)
+    return result
+
+
+def _log_and_upsert(spark: SparkSession, out: str, stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    run = new_run(out)
+    csv_append(sightings, f"{run}/index_log.csv", LETTER_LOG_COLUMNS)
+    result = _upsert_into_copy(spark, out, stored, sightings)
+    commit_run(spark, run)
     return result
 
 
@@ -170,8 +193,7 @@ def index_single_letter_run(spark: SparkSession, folder: str, letter: str = "A",
     t = Tables(spark, folder)
     mine, _ = _letter_pages(t.listing_fetches, letter, cfg)
     sightings = materialize(_sightings(_first_good_attempt(mine, listing.positional_items, cfg)))
-    csv_append(sightings, f"{out}/index_log.csv", LETTER_LOG_COLUMNS)
-    return _upsert_into_copy(spark, out, t.index_snapshot, sightings)
+    return _log_and_upsert(spark, out, t.index_snapshot, sightings)
 
 
 def monthly_update_run(spark: SparkSession, folder: str, letter: str = "A", out: str | None = None,
@@ -193,8 +215,7 @@ def monthly_update_run(spark: SparkSession, folder: str, letter: str = "A", out:
         *PAGE_KEY, F.col("p.ingest_seq").alias("chosen_seq"), "p.fetched_at", "p.items"
     )
     sightings = materialize(_sightings(chosen))
-    csv_append(sightings, f"{out}/index_log.csv", LETTER_LOG_COLUMNS)
-    return _upsert_into_copy(spark, out, t.index_snapshot, sightings)
+    return _log_and_upsert(spark, out, t.index_snapshot, sightings)
 
 
 # ---- detail job -----------------------------------------------------------------------
@@ -204,11 +225,13 @@ JSON_KEYS = {col: "post_" + form for form, col in POST_FIELDS}
 
 def finished_keys(spark: SparkSession, done: DataFrame, state: str) -> DataFrame:
     """Done keys of the given table plus those of every committed run under ``state``."""
-    for name in list_dirs(spark, state):
-        run = f"{state}/{name}"
-        if path_exists(spark, f"{run}/_COMMITTED"):
-            done = done.unionByName(spark.read.schema(DONE_KEYS).parquet(f"{run}/done_keys"))
-    return done
+    earlier = [f"{run}/done_keys" for run in committed_runs(spark, state)]
+    return done.unionByName(spark.read.schema(DONE_KEYS).parquet(*earlier)) if earlier else done
+
+
+def read_detail_log(spark: SparkSession, state: str) -> DataFrame:
+    """The records of all committed detail runs under ``state``, under the sorted union of their columns."""
+    return schema_union_read(spark, *[f"{run}/records" for run in committed_runs(spark, state)])
 
 
 def detail_scrape_run(spark: SparkSession, folder: str, out: str | None = None, retry_failed: bool = False,
@@ -216,19 +239,31 @@ def detail_scrape_run(spark: SparkSession, folder: str, out: str | None = None,
     """The detail job: bind the work list, skip done keys, route fetched pages to records
     or failures and save the run state.
 
-    ``out`` is the job's state folder; each run writes into its own ``run-<time>``
-    folder there: ``records`` (Parquet log under the sorted union of column names) and
+    ``out`` is the job's state folder; each run writes into its own folder there: ``records`` (Parquet log under the sorted union of column names) and
     its CSV copy, ``records.jsonl``, ``failures.csv``, ``done_keys`` (the keys this run
     finished) and ``counters.csv``. ``_COMMITTED`` is written last; keys of committed
     runs count as done for later runs, so re-running or restarting repeats no key, and
     a run stopped before its commit leaves its keys pending.
     """
-    state = out or new_run_folder(spark, "detail_scrape")
-    run_ts = run_ts or datetime.now().replace(microsecond=0)
-    run = f"{state}/run-{run_ts.strftime('%Y%m%dT%H%M%S')}-{len(list_dirs(spark, state)):05d}"
     t = Tables(spark, folder)
-    wl, fetches = t.detail_worklist, t.detail_fetches
+    return _run_details(t, t.detail_worklist, out or new_run_folder(spark, "detail_scrape"), retry_failed, run_ts, cfg)
+
+
+def license_file_detail_run(spark: SparkSession, folder: str, out: str | None = None, retry_failed: bool = False,
+                            run_ts: datetime | None = None, cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """The detail job on the unique-license file of the A-Z index log, under the file's own headers."""
+    listed = new_run_folder(spark, "license_file")
+    unique_licenses_run(spark, folder, listed)
+    rows = csv_read_strings(spark, f"{listed}/unique_licenses.csv")
+    return _run_details(Tables(spark, folder), numbered_by(rows, F.col("ingest_seq").cast("long")),
+                        out or new_run_folder(spark, "license_file_detail"), retry_failed, run_ts, cfg)
+
+
+def _run_details(t: Tables, wl: DataFrame, state: str, retry_failed: bool, run_ts: datetime | None, cfg: SiteConfig) -> DataFrame:
+    spark, fetches = t.spark, t.detail_fetches
+    run_ts = run_ts or datetime.now().replace(microsecond=0)
     worklist.bind_columns(wl.columns, cfg)
+    run = new_run(state)
     done = materialize(finished_keys(spark, t.done_keys, state))
     records = worklist.detail_enrich(wl, fetches, done, retry_failed, cfg)
     schema_union_append(records, f"{run}/records")
@@ -246,7 +281,7 @@ def detail_scrape_run(spark: SparkSession, folder: str, out: str | None = None,
     )
     finished.write.mode("errorifexists").parquet(f"{run}/done_keys")
     csv_write(worklist.run_counters(done, recs, failures), f"{run}/counters.csv")
-    write_text(spark, f"{run}/_COMMITTED", run_ts.isoformat())
+    commit_run(spark, run)
     return spark.read.parquet(f"{run}/records").select(*records.columns)
 
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from registrar.sources.workspace import materialize
+
 BOM = "\ufeff"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -50,8 +52,8 @@ def _trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[_clean_header(c) for c in df.columns])
 
 
-def csv_read_strings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a headed CSV as text columns; empty fields become '' and nothing is trimmed.
+def csv_read_strings(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
+    """Read a headed CSV (or several with the same columns) as text columns; empty fields become '' and nothing is trimmed.
 
     Header names are trimmed (and a byte-order mark removed). ``NA`` or ``null`` stay
     text. ``multiline`` lets quoted fields hold line breaks.
@@ -162,9 +164,9 @@ def schema_union_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def schema_union_read(spark: SparkSession, path: str, fill: str = "") -> DataFrame:
+def schema_union_read(spark: SparkSession, *paths: str, fill: str = "") -> DataFrame:
     """Read the log under the sorted union of column names; text missing from a batch is ``fill``."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(*paths)
     cols = []
     for name in sorted(df.columns):
         f = df.schema[name]
@@ -196,6 +198,20 @@ def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     return tagged.withColumn(name, F.col("__id") + F.element_at(mapping, F.col("__file"))).drop("__file", "__id")
 
 
+def numbered_by(df: DataFrame, order: Column, name: str = "row_index") -> DataFrame:
+    """Number rows 0, 1, 2, ... by ``order``, as first column ``name``.
+
+    Rows are sorted across all tasks; only one count per task is brought together.
+    """
+    # The id's upper bits are the partition, the lower 33 the row's place in it.
+    placed = materialize(df.orderBy(order).withColumn("__id", F.monotonically_increasing_id()))
+    part = F.shiftright("__id", 33)
+    before = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n")).select(
+        "__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__before"))
+    row = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("__part", part).join(F.broadcast(before), "__part").select(row.alias(name), *df.columns)
+
+
 def read_worklist_csv(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept detail work list from headed CSV: text columns (empty fields as '') and
     a ``row_index`` giving each row's position in the list."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def new_run(state: str) -> str:
+    """A folder for the next run of a job that keeps its state under ``state``."""
+    return f"{state}/runs/{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_run(spark: SparkSession, run: str) -> None:
+    """Mark a run as finished, after everything else; what it wrote counts from now on."""
+    write_text(spark, f"{run}/_COMMITTED", "")
+
+
+def committed_runs(spark: SparkSession, state: str) -> list[str]:
+    """The folders of the finished runs under ``state``, in the order in which they began."""
+    runs = [f"{state}/runs/{name}" for name in list_dirs(spark, f"{state}/runs")]
+    return [run for run in runs if path_exists(spark, f"{run}/_COMMITTED")]
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 

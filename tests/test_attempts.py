@@ -205,7 +205,7 @@ def test_run_quality_summary_matches_plain_rules(spark, request, which):
     expect = {}
     for (m, q), w in want.items():
         n = totals.get((m, q))
-        missing = sum(1 for p in range(1, (n or 0) + 1) if (m, q, p) not in captured)
+        missing = sum(1 for p in range(1, (n or 0) + 1) if (m, q, p) not in captured) if (m, q, 1) in captured else 1
         expect[(m, q)] = (n, w["ok"], w["weak"], w["failed"], missing, w["beyond"], w["items"])
     got = {(r[0], r[1]): tuple(r)[2:] for r in routing.run_quality_summary(spark, folder).collect()}
     assert got == expect

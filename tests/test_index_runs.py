@@ -202,7 +202,7 @@ def test_detail_run_repeats_no_key(spark, sf01):
     t = Tables(spark, sf01)
     assert first.count() == worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys).count() > 0
     assert again.count() == 0
-    done = spark.read.parquet(f"{state}/*/done_keys")
+    done = spark.read.parquet(f"{state}/runs/*/done_keys")
     assert done.where("run_month IS NULL").count() == 0
     assert done.groupBy("record_key").count().where("count > 1").count() == 0
 
@@ -237,3 +237,22 @@ def test_later_runs_keep_and_add_to_what_earlier_ones_stored(spark, sf001, tmp_p
     once = keys(run(spark, first, out=out))
     assert keys(run(spark, first, out=out)) == once
     assert keys(run(spark, later, out=out)) == keys(run(spark, later, out=str(tmp_path / "fresh")))
+
+
+@pytest.mark.parametrize("job,log", [("index_az_run", "index_log.csv"), ("index_repair_run", "page_log.csv")])
+def test_a_stopped_run_is_done_again_without_repeating_log_rows(spark, sf001, tmp_path, monkeypatch, job, log):
+    run, out, fresh = getattr(runs, job), str(tmp_path / "out"), str(tmp_path / "fresh")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(runs, "commit_run", stop)
+        with pytest.raises(RuntimeError):
+            run(spark, sf001, out=out)
+    again = sorted(tuple(r) for r in run(spark, sf001, out=out).collect())
+    assert again == sorted(tuple(r) for r in run(spark, sf001, out=fresh).collect())
+    rows = sorted(tuple(r) for r in runs.read_run_log(spark, out, log).collect())
+    assert rows and rows == sorted(tuple(r) for r in runs.read_run_log(spark, fresh, log).collect())
+    run(spark, sf001, out=out)
+    assert runs.read_run_log(spark, out, log).count() == len(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from registrar.plans import files, index_log, pages, routing, streams
+from registrar.plans import files, index_log, pages, reports, routing, streams
 
 CASES = [
     (index_log.dedup_first, index_log.FIRST_ROW_PER_LICENSE_SQL, False),
@@ -30,6 +30,7 @@ CASES = [
     (routing.snapshot_upsert, routing.SNAPSHOT_UPSERT_SQL, False),
     (routing.snapshot_upsert_by_source, routing.SNAPSHOT_BY_SOURCE_SQL, False),
     (routing.snapshot_month_diff, routing.SNAPSHOT_MONTH_DIFF_SQL, False),
+    (reports.register_tenure, reports.REGISTER_TENURE_SQL, False),
     (routing.detail_failures, routing.DETAIL_FAILURES_SQL, False),
     (routing.run_counters, routing.RUN_COUNTERS_SQL, False),
     (index_log.license_found, index_log.LICENSE_FOUND_SQL, False),
