@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,12 +93,14 @@ def committed_runs(spark: SparkSession, state: str) -> list[str]:
     return [run for run in runs if path_exists(spark, f"{run}/_COMMITTED")]
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table below the shared folder and read it from there.
 
     Used where one expensive stage (page tokenizing) feeds two branches of a plan, so
     it is not recomputed per branch; it also cuts the lineage, which keeps recovery
-    after a lost executor short.
+    after a lost executor short. The table is compressed, branches read only the columns
+    they use, and its known size lets small tables be broadcast.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_run_folder(df.sparkSession, "tables")
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
