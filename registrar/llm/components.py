@@ -14,17 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids. Each round hangs larger neighbours, then parents,
     onto the smallest id seen, which shortens paths by half or better; rounds go on until
-    nothing changes. All work is joins and minima, so a node with very many links is no
+    every node hangs on one id that hangs on nothing. All work is joins and minima, so a node with very many links is no
     burden for one task, and only one number per round comes to the driver.
     """
     a, b = links.columns
     stars = materialize(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("up")).where("node > up").distinct())
-    before = None
     while True:
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "up").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
+        ends = stars.select(F.col("node").alias("id"), F.lit(1).alias("ups")).union(stars.select("up", F.lit(0)))
+        hanging = ends.groupBy("id").agg(F.sum("ups").alias("ups"), F.min("ups").alias("least"))
+        # Open: nodes with several ids above them, or with ids both above and below.
+        if not hanging.where("ups > 1 or (ups = 1 and least = 0)").count():
             return stars.select("node", F.col("up").alias("component"))
-        before = state
         both = stars.union(stars.select("up", "node"))
         least = both.groupBy("node").agg(F.min("up").alias("least")).select("node", F.least("node", "least").alias("least"))
         large = both.where("up > node").join(least, "node").select(F.col("up").alias("node"), F.col("least").alias("up")).union(
