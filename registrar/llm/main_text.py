@@ -4,16 +4,18 @@ Every element gets a density: its characters per tag, lowered where links hold m
 its text. An element's density sum adds up the densities of its children; the element
 with the largest sum holds the body of the article. The lowest density on the path from
 it up to ``<body>`` is the page's threshold: other parts that reach it belong to the
-article as well. Elements that by their kind or name can't be part of an article (menus,
-footers, forms, adverts, comments, ...) are left out from the start.
+article as well. Elements that by their kind can't be part of an article (menus, footers,
+forms, ...) are left out from the start, and so are those whose name says so (adverts,
+comments, ...), unless they are a wrapper that holds the densest part of the page.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 from math import e, log
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +51,16 @@ AROUND = re.compile(
     r"promo|promotion|recommended|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|"
     r"toolbar|topbar|widget|complementary|responses|discussion|disclaimer|skip|login)(?:$|[\s_-]|\d)"
     r"|(?:^|\s)(?:site|page|main|global|top)?[_-]?header(?:$|\s)", re.I)
+#: Names of readers' comments, which can be longer than the article; "no-comments" or "comments-open" only tell a state.
+DISCUSSION = re.compile(
+    r"(?:^|\s)(?!(?:no|has|with|without|hide|show)[_-])(?:\S*[_-])?(?:comments?|commentlist|disqus|replies|reply|responses|discussion)"
+    r"(?![_-](?:open|closed|on|off|enabled|disabled)(?:$|\s))(?:$|[\s_-]|\d)", re.I)
 NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 MAIN = {"article", "main", "body", "html"}
 
 
 def left_out(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element can't be part of the article."""
+    """Whether an element can't be part of the article, by its kind or because it isn't shown."""
     if name in LEFT_OUT or (name == "header" and not in_article):
         return True
     if not attributes or name in MAIN:
@@ -65,11 +71,14 @@ def left_out(name: str, attributes: str, in_article: bool) -> bool:
             return True
         if key == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if key in ("class", "id", "role") and AROUND.search(value) and not (in_article and name == "header"):
-            return True
     return False
 
 
+def named(pattern: re.Pattern, attributes: str) -> bool:
+    """Whether the class, id or role of an element matches."""
+    return any(key.lower() in ("class", "id", "role") and pattern.search("".join(values)) for key, *values in NAMES.findall(attributes))
+
+
 class Page:
     """Elements in page order with their parents, and the pieces of text with their elements."""
 
@@ -77,6 +86,9 @@ class Page:
         self.parent, self.names = [-1], ["body"]
         self.texts: list[tuple[int, str, int]] = []  # element, text, number of its block
         self.links: set[int] = set()
+        self.around: list[int] = []  # elements named like parts around an article
+        self.discussions: list[int] = []  # those of them named like readers' comments
+        self.heads: list[int] = []  # articles, main parts and titles that aren't comments
         self._read(html)
 
     def _read(self, html: str) -> None:
@@ -122,6 +134,16 @@ class Page:
                 inside = any(self.names[x] in ("article", "main") for x in stack[1:-1]) if name == "header" or tag["attributes"] else False
                 if not skip_from and left_out(name, tag["attributes"], inside):
                     skip_from = len(stack) - 1
+                if not skip_from:
+                    self._note_name(element, name, tag["attributes"], inside)
+
+    def _note_name(self, element: int, name: str, attributes: str, in_article: bool) -> None:
+        if name in ("article", "main", "h1") and not (attributes and named(DISCUSSION, attributes)):
+            self.heads.append(element)
+        if attributes and name not in MAIN and not (in_article and name == "header") and named(AROUND, attributes):
+            self.around.append(element)
+            if named(DISCUSSION, attributes):
+                self.discussions.append(element)
 
     def _implied_end(self, stack: list[int], name: str) -> int:
         """Depth of the open element that a start tag ends, 0 if none."""
@@ -142,8 +164,17 @@ class Page:
         return 0
 
 
-def densities(page: Page) -> tuple[list[float], list[int]]:
-    """Composite density of each element, and each element's last descendant."""
+class Measures(NamedTuple):
+    """Per element: composite density, sum of its children's densities, last descendant, characters, and those in links."""
+
+    density: list[float]
+    sums: list[float]
+    last: list[int]
+    chars: list[int]
+    link_chars: list[int]
+
+
+def measures(page: Page) -> Measures:
     n = len(page.names)
     chars, tags, link_chars, link_tags, last = [0] * n, [0] * n, [0] * n, [0] * n, list(range(n))
     in_link = [False] * n
@@ -169,17 +200,45 @@ def densities(page: Page) -> tuple[list[float], list[int]]:
         t, lc, lt = max(1, t), max(1, lc), max(1, lt)
         base = log(c / max(1, c - lc) * lc + share * c + e)
         out.append(c / t * log(max(1.0, c / lc * t / lt) + e - 1) / base)
-    return out, last
+    sums = [0.0] * n
+    for i in range(1, n):
+        if page.names[i] not in INLINE:
+            sums[page.parent[i]] += out[i]
+    return Measures(out, sums, last, chars, link_chars)
+
+
+def marked(size: int, last: list[int], parts: Iterable[int]) -> bytearray:
+    """1 for every element within the parts."""
+    marks = bytearray(size)
+    for i in parts:
+        marks[i:last[i] + 1] = b"\1" * (last[i] + 1 - i)
+    return marks
+
+
+def drop_parts_around(page: Page) -> None:
+    """Drop the text of elements named like parts around an article, but not of those that hold the densest part."""
+    if not page.around:
+        return
+    m, n = measures(page), len(page.names)
+    comments = marked(n, m.last, [i for i in page.discussions if not any(i < head <= m.last[i] for head in page.heads)])
+    others = [text for text in page.texts if not comments[text[0]]]
+    if len(others) < len(page.texts) and any(text.strip() for _, text, _ in others):
+        page.texts = others
+        m = measures(page)
+    # The densest part is looked for in articles first.
+    around = marked(n, m.last, page.around)
+    articles = marked(n, m.last, [i for i in page.heads if page.names[i] != "h1" and not around[i]])
+    best = max(range(n), key=lambda i: (articles[i] and m.sums[i] > 0, m.sums[i], -i))
+    # A wrapper may also stand within the element whose children are densest, with most of its text.
+    holds = [i for i in page.around if i <= best <= m.last[i] or (best < i <= m.last[best] and 2 * m.chars[i] > m.chars[best])]
+    gone = marked(n, m.last, set(page.around).difference(holds))
+    page.texts = [text for text in page.texts if not gone[text[0]]]
 
 
 def article_range(page: Page) -> tuple[int, int]:
     """First and last element of the article, in page order."""
-    density, last = densities(page)
+    density, sums, last, *_ = measures(page)
     n = len(density)
-    sums = [0.0] * n
-    for i in range(1, n):
-        if page.names[i] not in INLINE:
-            sums[page.parent[i]] += density[i]
     best = max(range(n), key=lambda i: (sums[i], -i))
     threshold, up = density[best], best
     while page.parent[up] > 0:
@@ -205,6 +264,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = Page(html)
+    drop_parts_around(page)
     start, end = article_range(page)
     blocks: dict[int, list[str]] = {}
     for element, text, block in page.texts:

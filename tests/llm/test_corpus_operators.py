@@ -139,6 +139,16 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "overflow-hidden", "elementor-widget-container", "no-comments entry-content"])
+def test_wrappers_named_like_parts_around_an_article_keep_it(name):
+    text, comment = TEXT.strip(), "<li><p>A made-up comment of a reader that goes on for a while.</p></li>" * 20
+    body = f"<p>{TEXT}</p><p>{TEXT}</p>"
+    for inner in (body, f"<article>{body}</article>", f"{body}<div class='share'>Share this</div>", f"{TEXT}<br>{TEXT}"):
+        assert main_text.main_text(f"<body><div class='{name}'>{inner}</div></body>") == f"{text} {text}"
+        page = f"<body><div class='{name}'>{inner}</div><ol id='comments' class='comment-list'>{comment}</ol><div class='ad'>Buy</div></body>"
+        assert main_text.main_text(page) == f"{text} {text}"
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     columns = docs.columns
