@@ -3,8 +3,8 @@
 Every element gets a density: its characters per tag, lowered where links hold much of
 its text. An element's density sum adds up the densities of its children; the element
 with the largest sum holds the body of the article. The lowest density on the path from
-it up to ``<body>`` is the page's threshold: other parts that reach it belong to the
-article as well. Elements that by their kind can't be part of an article (menus, footers,
+it up to ``<body>`` is the page's threshold: parts beside that path that reach it belong to
+the article as well, and so do short sections among them, but not lists of links. Elements that by their kind can't be part of an article (menus, footers,
 forms, ...) are left out from the start, and so are those whose name says so (adverts,
 comments, ...), unless they are a wrapper that holds the densest part of the page.
 """
@@ -36,6 +36,8 @@ LEFT_OUT = RAW | {"head", "nav", "footer", "aside", "form", "button", "select",
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
           "wbr", "img"}
+#: Elements of running text.
+FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "section", "blockquote", "pre", "ul", "ol", "dl", "figure"}
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "center", "details", "div", "dl", "fieldset", "figcaption", "figure",
                   "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre",
@@ -235,28 +237,54 @@ def drop_parts_around(page: Page) -> None:
     page.texts = [text for text in page.texts if not gone[text[0]]]
 
 
-def article_range(page: Page) -> tuple[int, int]:
-    """First and last element of the article, in page order."""
-    density, sums, last, *_ = measures(page)
+def article_parts(page: Page) -> bytearray:
+    """1 for every element of the article."""
+    density, sums, last, chars, link_chars = measures(page)
     n = len(density)
-    best = max(range(n), key=lambda i: (sums[i], -i))
-    threshold, up = density[best], best
-    while page.parent[up] > 0:
-        up = page.parent[up]
-        threshold = min(threshold, density[up])
-    start, end = best, last[best]
     children: dict[int, list[int]] = {}
     for i in range(1, n):
-        children.setdefault(page.parent[i], []).append(i)
-    # Brothers of the path that are as dense as the path itself continue the article.
-    while best:
-        for i in children[page.parent[best]]:
-            if page.names[i] not in INLINE and sums[i] > 0 and density[i] >= threshold:
-                start, end = min(start, i), max(end, last[i])
-        best = page.parent[best]
-    # A title may stand above the element that holds the article.
-    titles = [i for i in range(1, start) if page.names[i] == "h1"]
-    return titles[-1] if titles else start, end
+        if chars[i] and page.names[i] not in INLINE:
+            children.setdefault(page.parent[i], []).append(i)
+
+    def is_links(i: int) -> bool:
+        return 3 * link_chars[i] > chars[i]
+
+    best = max(range(n), key=lambda i: (sums[i], -i))
+    # Beside lists of links, one part with most of the text is the article; the element around them is a frame.
+    while any(map(is_links, children.get(best, ()))):
+        largest = max(children[best], key=lambda i: chars[i])
+        if page.names[largest] in FLOW or is_links(largest) or 2 * chars[largest] <= chars[best]:
+            break
+        best = largest
+    threshold, up, top = density[best], best, best
+    while up:
+        threshold = min(threshold, density[up])
+        top = up if page.names[up] == "article" else top
+        up = page.parent[up]
+    # Only what stands beside the path can add to the article: parts as dense as the path, and the
+    # short sections between and after them. Where lists of links stand there too, short parts
+    # may be side columns, so only running text counts.
+    parts, at, lowest = [top], top, page.names[top] != "article"
+    while at:
+        up = page.parent[at]
+        beside = [i for i in children.get(up, ()) if i != at]
+        texts = [i for i in beside if not is_links(i)]
+        dense = [i for i in texts if sums[i] > 0 and density[i] >= threshold]
+        if dense or lowest:
+            if up and len(texts) == len(beside):
+                parts = [up]
+            else:
+                parts += dense + [i for i in texts if page.names[i] in FLOW]
+        at, lowest = up, False
+    article = marked(n, last, parts)
+    # A title may stand above the element that holds the article, with a few lines of text after it.
+    titles = [i for i in range(1, n) if page.names[i] == "h1" and chars[i]]
+    above = [i for i in titles if i < min(parts)]
+    if above and not any(article[i] for i in titles):
+        beside = [i for i in children[page.parent[above[-1]]] if above[-1] < i < min(parts) and page.names[i] in FLOW and not is_links(i)]
+        for i in (above[-1], *beside):
+            article[i:last[i] + 1] = b"\1" * (last[i] + 1 - i)
+    return article
 
 
 def main_text(html: str | None) -> str:
@@ -265,10 +293,10 @@ def main_text(html: str | None) -> str:
         return ""
     page = Page(html)
     drop_parts_around(page)
-    start, end = article_range(page)
+    article = article_parts(page)
     blocks: dict[int, list[str]] = {}
     for element, text, block in page.texts:
-        if start <= element <= end:
+        if article[element]:
             blocks.setdefault(block, []).append(text)
     return " ".join(" ".join(unescape("".join(parts)).split()) for parts in blocks.values() if "".join(parts).strip()).strip()
 

@@ -149,6 +149,24 @@ def test_wrappers_named_like_parts_around_an_article_keep_it(name):
         assert main_text.main_text(page) == f"{text} {text}"
 
 
+def test_unnamed_columns_in_one_wrapper_stay_out():
+    links = "<ul>" + "<li><a href='/x'>Some other page</a></li>" * 8 + "</ul>"
+    side = f"<div><h3>About</h3><p>A short note.</p>{links}</div>"
+    long, end = f"<p>{TEXT * 3}</p>" * 3, "<h2>End</h2><p>Thanks.</p>"
+    want = " ".join([(TEXT * 3).strip()] * 3)
+    for article, text in {
+        f"<div>{long}</div>": want, f"<div><h1>Title</h1>{long}{end}</div>": f"Title {want} End Thanks.",
+        f"<div><p>{TEXT * 3}</p></div>": (TEXT * 3).strip(),
+        f"<div><section>{long}</section><section>{long}</section><section>{end}</section></div>": f"{want} {want} End Thanks.",
+        f"<div><div>{long}</div><div>{long}</div><div>{end}</div></div>": f"{want} {want} End Thanks.",
+        f"<div><h1>Title</h1><div>{long}</div><div>{end}</div></div>": f"Title {want} End Thanks.",
+        f"<article><h1>Title</h1><div>{long}</div><div>{end}</div></article>": f"Title {want} End Thanks.",
+    }.items():
+        for page in (f"<div>{links}</div>{article}{side}", f"<div><div>{links}</div></div><div>{article}{side}</div>"):
+            assert main_text.main_text(f"<body><div>{page}</div></body>") == text
+            assert main_text.main_text(f"<body>{page}</body>") == text
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     columns = docs.columns
