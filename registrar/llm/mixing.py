@@ -102,23 +102,56 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return nodes
 
 
-def _fill_gap(spare: DataFrame) -> DataFrame:
-    """Documents (rank, doc_id) that fill what is left of each source's target.
+def _in_hash_order(docs: DataFrame) -> DataFrame:
+    """Documents that are small beside their source's gap, block by block in hash order as long as they fit."""
+    small = docs.where(16 * F.col("size") <= F.col("gap"))
+    in_order = Window.partitionBy("rank").orderBy("block")
+    blocks = small.groupBy("rank", "block", "gap").agg(F.sum("size").alias("words")).withColumn(
+        "room", F.col("gap") - F.sum("words").over(in_order) + F.col("words")).where("room > 0").select("rank", "block", "room")
+    running = F.sum("size").over(Window.partitionBy("rank", "block").orderBy("order", "doc_id"))
+    return small.join(blocks, ["rank", "block"]).withColumn("end", running).where(F.col("end") <= F.col("room")).select(
+        "rank", "doc_id", "size")
+
 
-    Of each size class (an eighth of a doubling) up to 16 spare documents stand by; the largest
-    that still fits is taken first, so a few documents close the gap nearly whole.
+def _largest_first(docs: DataFrame) -> DataFrame:
+    """Documents that fill a small gap nearly whole with only a few of them.
+
+    Of each size class (an eighth of a doubling) up to 16 documents stand by; the largest that
+    still fits is taken first.
     """
     candidates = (
-        spare.where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-        .groupBy("rank", "gap", F.floor(F.log2("size") * 8).alias("class"), F.pmod("order", F.lit(16)).alias("place"))
+        docs.groupBy("rank", "gap", F.floor(F.log2("size") * 8).alias("class"), F.pmod("order", F.lit(16)).alias("place"))
         .agg(F.min(F.struct("order", "doc_id", "size")).alias("doc"))
         .groupBy("rank", "gap").agg(F.sort_array(F.collect_list(F.struct("doc.size", "doc.doc_id")), asc=False).alias("docs"))
     )
-    start = F.struct(F.col("gap").cast("double").alias("gap"), F.array().cast("array<long>").alias("ids"))
-    picked = F.aggregate("docs", start, lambda state, doc: F.when(doc["size"] <= state["gap"], F.struct(
-        (state["gap"] - doc["size"]).alias("gap"), F.concat(state["ids"], F.array(doc["doc_id"].cast("long"))).alias("ids"),
-    )).otherwise(state), lambda state: state["ids"])
-    return candidates.select("rank", F.explode(picked).alias("doc_id"))
+    start = F.struct(F.col("gap").cast("double").alias("gap"), F.array().cast("array<struct<size: bigint, doc_id: bigint>>").alias("taken"))
+    taken = F.aggregate("docs", start, lambda state, doc: F.when(doc["size"] <= state["gap"], F.struct(
+        (state["gap"] - doc["size"]).alias("gap"), F.concat(state["taken"], F.array(doc)).alias("taken"),
+    )).otherwise(state), lambda state: state["taken"])
+    return candidates.select("rank", F.explode(taken).alias("doc")).select("rank", "doc.doc_id", "doc.size")
+
+
+def fill_gaps(spare: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Documents (rank, doc_id) that fill what is left of each source's target, until no spare one fits.
+
+    ``spare``: rank, block, doc_id, size and order; ``gaps``: rank and gap, one row per source.
+    """
+    taken = None
+    while True:
+        before = taken
+        for pick in (_in_hash_order, _largest_first):
+            left, open_gaps = spare, gaps
+            if taken is not None:
+                left = spare.join(taken, ["rank", "doc_id"], "left_anti")
+                open_gaps = gaps.join(taken.groupBy("rank").agg(F.sum("size").alias("used")), "rank", "left").select(
+                    "rank", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap"))
+            # One row per source, so that no task gets a whole source.
+            fitting = left.join(F.broadcast(open_gaps), "rank").where((F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+            picked = materialize(pick(fitting))
+            if not picked.isEmpty():
+                taken = picked if taken is None else taken.union(picked)
+        if taken is before:
+            return picked.select("rank", "doc_id") if taken is None else taken.select("rank", "doc_id")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_passes: int = 3, levels: int = 6,
@@ -160,10 +193,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
             .join(crossing.where("fits").groupBy("rank").agg(F.sum("size").alias("used")), "rank", "left")
             .select("rank", (F.col("room") - F.coalesce("used", F.lit(0))).alias("gap")))
     fitting = crossing.where("fits").select("rank", F.col("doc_id").cast("long").alias("doc_id"))
-    # The gap reaches the documents by their blocks, so no task gets a whole source.
-    spare = rows.alias("r").join(blocks.where(~F.col("whole")).join(gaps, "rank").alias("b"), same_block).select(
-        "rank", F.col("doc_id").cast("long").alias("doc_id"), "size", "order", "gap").join(fitting, ["rank", "doc_id"], "left_anti")
-    tail = materialize(fitting.union(_fill_gap(spare)).distinct())
+    spare = materialize(rows.alias("r").join(blocks.where(~F.col("whole")).alias("b"), same_block).select(
+        "rank", "r.block", F.col("doc_id").cast("long").alias("doc_id"), "size", "order").join(fitting, ["rank", "doc_id"], "left_anti"))
+    tail = materialize(fitting.union(fill_gaps(spare, materialize(gaps))).distinct())
 
     # Quotas: every block counts once per whole pass and once in the partial pass; the
     # single documents of a source count as one more block.

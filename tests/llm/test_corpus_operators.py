@@ -69,6 +69,14 @@ def test_mix_meets_targets(corpus):
     assert again == {r.doc_id: r.shards for r in got}
 
 
+def test_mix_fills_the_gap_that_a_very_long_document_leaves(corpus):
+    texts = ["w " * (4_000 if i % 200 == 0 else 9 + i % 3) for i in range(1000)] + ["w " * 200] * 300
+    docs = corpus(texts, ["a"] * 1000 + ["b"] * 300)
+    rows = mixing.mix_sources(docs, weights=(1, 9)).where("doc_id < 1000").collect()
+    assert rows[0].target < 0.5 * rows[0].source_size
+    assert 0 <= rows[0].target - sum(r.taken for r in rows) < 9
+
+
 def test_split_hands_out_every_block(spark):
     quotas = spark.createDataFrame([([50, 0, 7, 200],)], "quotas array<long>")
     rows = [r.quotas for r in mixing.split_quotas(quotas, 3, 1).collect()]
