@@ -97,6 +97,13 @@ def test_lines_match_all_earlier_lines(corpus):
     assert line_copies.remove_repeated_lines(corpus([])).count() == 0
 
 
+def test_lines_of_documents_with_64_bit_ids(corpus):
+    docs = corpus(["one two three\nfour five", "six seven\none two three", "four five\neight"]).selectExpr(
+        "if(doc_id = 0, -1, 1) * 9000000000000000000L + doc_id as doc_id", "text")
+    assert [r.text for r in line_copies.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [
+        "one two three\nfour five", "six seven", "eight"]
+
+
 def test_counts_match_plain_rules(corpus):
     rows = [*texts(20), "a b c a b c", "# $ <x>\n# $ <x>\n\n", "w " * 49, " ".join(f"v{i}" for i in range(60))]
     got = quality_rules.apply_quality_rules(corpus(rows)).orderBy("doc_id").collect()
