@@ -34,9 +34,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = near_copies.group_near_copies(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies, once; documents without an id can't be told apart and stay."""
+    known = docs.where("doc_id is not null")
+    groups = near_copies.group_near_copies(known)
+    kept = known.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -181,3 +181,10 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf001).checkpoint() if spark.sparkContext.getCheckpointDir() else stage(spark, docs, sf001)
         assert docs.columns == columns and docs.count() > 50, name
+
+
+def test_near_copies_go_by_row_where_ids_repeat_or_lack(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "no id"), (3, "another text")], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "no id"), (1, text), (3, "another text")]
