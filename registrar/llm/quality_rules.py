@@ -3,9 +3,9 @@
 Counts of every text give four traits: symbols per character, repeated words, repeated
 lines and word length. For each language and source, quantile sketches of the traits set
 the limits: the upper quartile plus three times the distance between the quartiles, plus
-a small allowance so that a uniform source doesn't reject ordinary variation. Sketches
-merge: a source with few documents uses those of its whole language, and a language with
-few documents those of the corpus. The limits are then joined back to the documents.
+a small allowance so that a uniform source doesn't reject ordinary variation. A source is
+judged by its own texts whatever its size, as they can differ from the rest of its language.
+The limits are then joined back to the documents.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_rep
 #: Allowance above the sketches' limits, in the traits' own units.
 TRAITS = {"symbol_share": 0.05, "repeat_share": 0.1, "dup_line_share": 0.3, "word_length": 1.5}
 FENCE = 3.0
-FEWEST_DOCS = 200
 
 
 def repeated_words(texts: list[bytes], window: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -75,21 +74,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def trait_limits(traits: DataFrame) -> DataFrame:
     """One row per lang and source: ``low_word_length`` and the ``most_*`` limits."""
     sketches = [F.kll_sketch_agg_double(t).alias(t) for t in TRAITS]
-    by_source = materialize(traits.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *sketches))
-    merged = [F.kll_merge_agg_double(t).alias(t) for t in TRAITS]
-    by_lang = by_source.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    overall = by_source.agg(F.sum("n").alias("n"), *merged)
-    joined = by_source.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang"))).join(
-        F.broadcast(overall).alias("o"))  # a single row
+    by_source = materialize(traits.groupBy("lang", "source").agg(*sketches))
     out = []
     for trait, allowance in TRAITS.items():
-        sketch = F.when(F.col("s.n") >= FEWEST_DOCS, F.col(f"s.{trait}")).when(
-            F.col("l.n") >= FEWEST_DOCS, F.col(f"l.{trait}")).otherwise(F.col(f"o.{trait}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(trait, F.lit(q)) for q in (0.25, 0.75))
         out.append((high + FENCE * (high - low) + allowance).alias(f"most_{trait}"))
         if trait == "word_length":
             out.append((low - FENCE * (high - low) - allowance).alias("low_word_length"))
-    return joined.select("s.lang", "s.source", *out)
+    return by_source.select("lang", "source", *out)
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ def test_counts_match_plain_rules(corpus):
     assert got[-1].kept and not got[-2].kept
 
 
+def test_small_sources_are_judged_by_their_own_texts(corpus):
+    plain = [" ".join(f"word{i}x{k}" for k in range(60)) for i in range(250)]
+    code = [" ".join(f"$v{i}x{k}<&>" for k in range(60)) for i in range(40)]
+    got = quality_rules.apply_quality_rules(corpus(plain + code, ["text"] * 250 + ["code"] * 40))
+    assert got.where("kept").count() == 290
+
+
 def test_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((12, 16))
