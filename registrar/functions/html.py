@@ -8,6 +8,8 @@ page never leaves its partition, and the output is compact:
   run of character data between tags; comments, declarations, processing
   instructions and the content of ``script`` and ``style`` are not text. Character
   references are decoded.
+- ``problem``: why the page can't be read, null for a readable page. Such a page has no
+  nodes and no links, and stops nothing.
 - ``title_start``/``title_len``: the node range of the first ``title`` element.
 - ``links``: every ``a`` element in document order with its ``href`` and ``onclick``
   (decoded; null when absent), its node range, its ``string`` (the text of its single
@@ -64,6 +66,7 @@ PARSED_FIELDS = [
     T.StructField("title_start", T.IntegerType()),
     T.StructField("title_len", T.IntegerType()),
     T.StructField("links", T.ArrayType(LINK_TYPE)),
+    T.StructField("problem", T.StringType()),
 ]
 
 _ARROW_ANCESTOR = pa.struct(
@@ -194,7 +197,7 @@ def _attribute(el: _Element, name: str) -> str | None:
 
 def _read(html: str) -> _PageTokenizer:
     """Read a whole page. Unknown ``<![...>`` declarations, which the parser refuses, count as comments;
-    a page that is still unreadable raises instead of passing as a shorter one."""
+    a page that is still unreadable raises a ValueError instead of passing as a shorter one."""
     for text in (html, re.sub(r"<!\[[^>]*>?", "", html)):
         tok = _PageTokenizer()
         try:
@@ -208,9 +211,13 @@ def _read(html: str) -> _PageTokenizer:
 
 def tokenize_page(html: str | None) -> dict:
     """Tokenize one page into the fields of ``PARSED_FIELDS`` (as Python values)."""
+    nothing = {"nodes": [], "title_start": None, "title_len": None, "links": [], "problem": None}
     if html is None:
-        return {"nodes": [], "title_start": None, "title_len": None, "links": []}
-    tok = _read(html)
+        return nothing
+    try:
+        tok = _read(html)
+    except (ValueError, RecursionError) as error:
+        return nothing | {"problem": str(error)}
     links = []
     for a in tok.anchors:
         ancestors = []
@@ -234,6 +241,7 @@ def tokenize_page(html: str | None) -> dict:
         "title_start": title.start if title is not None else None,
         "title_len": (title.end - title.start) if title is not None else None,
         "links": links,
+        "problem": None,
     }
 
 
@@ -246,8 +254,9 @@ def _tokenize_batches(html_col: str, keep: list[str]):
             arrays.append(pa.array([p["title_start"] for p in pages], type=pa.int32()))
             arrays.append(pa.array([p["title_len"] for p in pages], type=pa.int32()))
             arrays.append(pa.array([p["links"] for p in pages], type=pa.list_(_ARROW_LINK)))
+            arrays.append(pa.array([p["problem"] for p in pages], type=pa.string()))
             yield pa.RecordBatch.from_arrays(
-                arrays, names=keep + ["nodes", "title_start", "title_len", "links"]
+                arrays, names=keep + ["nodes", "title_start", "title_len", "links", "problem"]
             )
 
     return run

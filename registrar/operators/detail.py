@@ -36,14 +36,14 @@ def error_flag(html: Column, cfg: SiteConfig = DEFAULT) -> Column:
 
 def tokenized_pages(fetches: DataFrame, keep: list[str] | None = None, cfg: SiteConfig = DEFAULT) -> DataFrame:
     """Fetches with HTML, tokenized: ``keep`` columns plus ``error_flag``, ``nodes``,
-    ``title_start``, ``title_len`` and ``lines``. Stored copies are not yet removed."""
+    ``title_start``, ``title_len``, ``problem`` and ``lines``. Stored copies are not yet removed."""
     keep = keep or ["ingest_seq", "url"]
     src = fetches.where(F.col("html").isNotNull()).select(
         *keep, error_flag(F.col("html"), cfg).alias("error_flag"), "html"
     )
     parsed = tokenize_html(src, "html", keep + ["error_flag"])
     return parsed.select(
-        *keep, "error_flag", "nodes", "title_start", "title_len", lines_of(F.col("nodes")).alias("lines")
+        *keep, "error_flag", "nodes", "title_start", "title_len", "problem", lines_of(F.col("nodes")).alias("lines")
     )
 
 
@@ -145,13 +145,15 @@ def detail_fields(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
     return distinct_pages(pages.select("ingest_seq", *detail_field_columns(cfg)))
 
 
-def parse_records(pages: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """The 22-field record from tokenized pages (``tokenized_pages`` output), all text."""
+def parse_records(pages: DataFrame, cfg: SiteConfig = DEFAULT, drop: tuple[str, ...] = ("problem",)) -> DataFrame:
+    """The 22-field record from tokenized pages (``tokenized_pages`` output), all text.
+
+    Other columns of the pages are kept, except those in ``drop``."""
     valued = with_label_values(pages, cfg)
     h = header(F.col("lines"), cfg)
     addr = field_value(F.col("values"), "address_of_place_of_practice")
     return valued.select(
-        *[c for c in pages.columns if c not in ("error_flag", "nodes", "title_start", "title_len", "lines", "url")],
+        *[c for c in pages.columns if c not in ("error_flag", "nodes", "title_start", "title_len", "lines", "url", *drop)],
         F.coalesce(F.col("url"), F.lit("")).alias("final_detail_url"),
         title_text(F.col("nodes"), F.col("title_start"), F.col("title_len")).alias("page_title"),
         F.col("error_flag").alias("page_error_flag"),

@@ -12,6 +12,8 @@ from registrar.config import DEFAULT, SiteConfig
 from registrar.functions.text import blank, normalize_space, postal_code
 from registrar.operators import attempts, detail, worklist
 from registrar.operators.attempts import PAGE_KEY, RUN_KEY
+from registrar.operators.captures import read_chosen
+from registrar.sources.workspace import materialize
 
 
 def recapture_worklist(graded: DataFrame, totals: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -104,8 +106,9 @@ def practice_place_directory(fetches: DataFrame, cfg: SiteConfig = DEFAULT) -> D
         F.col("ingest_seq").alias("chosen_seq"))
     groups = attempts.first_success(fetches, cfg).where(F.col("record_key").startswith("LIC::"))
     current = attempts.latest_group(groups.join(readable, "chosen_seq", "left_semi"))
-    chosen = fetches.join(current.select(F.col("chosen_seq").alias("ingest_seq")), "ingest_seq", "left_semi")
-    pages = detail.with_label_values(detail.tokenized_pages(chosen, ["ingest_seq"], cfg).select("ingest_seq", "lines"), cfg)
+    pages = read_chosen(
+        fetches, materialize(current.select("run_month", F.col("chosen_seq").alias("ingest_seq"))), ["run_month", "ingest_seq"],
+        lambda f: detail.with_label_values(detail.tokenized_pages(f, ["run_month", "ingest_seq"], cfg).select("run_month", "ingest_seq", "lines"), cfg))
 
     def values_of(field: str) -> Column:
         return F.filter("values", lambda v: v["f"] == field)
@@ -141,8 +144,8 @@ def register_reconciliation(index_log: DataFrame, listed: DataFrame, fetches: Da
     by_license = F.col("record_key").startswith("LIC::")
     succeeded = F.col("outcome") == "success"
     groups = attempts.first_success(fetches, cfg).where(by_license)
-    chosen = fetches.join(groups.select(F.col("chosen_seq").alias("ingest_seq")), "ingest_seq", "left_semi")
-    headers = detail.detail_header(chosen, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
+    chosen = materialize(groups.where("chosen_seq is not null").select(F.col("chosen_seq").alias("ingest_seq")))
+    headers = read_chosen(fetches, chosen, ["ingest_seq"], lambda f: detail.detail_header(f, cfg)).withColumnRenamed("ingest_seq", "chosen_seq")
     shown = F.coalesce((F.col("detail_license") != "") & (F.col("detail_license") != normalize_space(of_key)), F.lit(False))
     rows = (
         marked(index_log, F.col("license"), indexed=yes)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from registrar.config import DEFAULT, POST_FIELDS, SiteConfig
 from registrar.functions.text import blank, normalize_space
 from registrar.operators.attempts import first_success, latest_group
+from registrar.operators.captures import read_chosen
 from registrar.operators.detail import parse_records, tokenized_pages
+from registrar.sources.workspace import materialize
 
 ROLES = ("license", "name", "query_letter", "hpe")
 PARSED_COLUMNS = [
@@ -145,29 +147,40 @@ def parsed_pages(fetches: DataFrame, cfg: SiteConfig = DEFAULT, keep: tuple[str,
     """Parsed records of every HTTP 200 attempt, keyed by ingest_seq.
 
     A 200 response succeeds whatever its body, so one stored without a body is parsed as
-    an empty page.
+    an empty page. ``keep`` may name ``problem``, which tells why a page can't be read.
     """
     ok = fetches.where(F.col("http_status") == 200).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
-    return parse_records(tokenized_pages(ok, ["ingest_seq", "url", *keep], cfg), cfg).dropDuplicates(["ingest_seq"])
+    own = [c for c in keep if c != "problem"]
+    drop = () if "problem" in keep else ("problem",)
+    return parse_records(tokenized_pages(ok, ["ingest_seq", "url", *own], cfg), cfg, drop).dropDuplicates(["ingest_seq"])
 
 
 def parsed_successes(fetches: DataFrame, chosen: DataFrame, cfg: SiteConfig = DEFAULT) -> DataFrame:
-    """Parsed records of the ``chosen`` attempts, keyed by chosen_seq.
+    """Parsed records of the ``chosen`` attempts (a stored table with run_month and
+    chosen_seq), keyed by chosen_seq, with ``page_problem``: why a page can't be read.
 
     Pages are chosen before they are parsed, so a run's cost follows its own records.
     """
-    wanted = fetches.join(chosen.select(F.col("chosen_seq").alias("ingest_seq")), "ingest_seq", "left_semi")
-    return parsed_pages(wanted, cfg).withColumnRenamed("ingest_seq", "chosen_seq")
+    wanted = chosen.select("run_month", F.col("chosen_seq").alias("ingest_seq"))
+    pages = read_chosen(fetches, wanted, ["run_month", "ingest_seq"], lambda f: parsed_pages(f, cfg, ("run_month", "problem")))
+    return pages.drop("run_month").withColumnsRenamed({"ingest_seq": "chosen_seq", "problem": "page_problem"})
 
 
 def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_failed: bool = False,
                   cfg: SiteConfig = DEFAULT) -> DataFrame:
     """The detail record of each pending row whose latest fetch group succeeded:
-    work-list columns (null as ''), run stamps, lookup fields and the parsed page."""
+    work-list columns (null as ''), run stamps, lookup fields and the parsed page.
+    Rows whose page can't be read have no record; ``parsed_rows`` tells why."""
+    return parsed_rows(worklist, fetches, done, retry_failed, cfg).where("page_problem is null").drop("page_problem")
+
+
+def parsed_rows(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retry_failed: bool = False,
+                cfg: SiteConfig = DEFAULT) -> DataFrame:
+    """``detail_enrich`` rows, those of unreadable pages included, with ``page_problem``."""
     bound = bind_columns(worklist.columns, cfg)
-    outcomes = routed(worklist, fetches, done, retry_failed, cfg).where(F.col("outcome") == "success")
-    rows = worklist.join(outcomes.select("row_index", "run_month", "chosen_seq").withColumnRenamed("run_month", "__month"),
-                         "row_index", "inner")
+    outcomes = materialize(routed(worklist, fetches, done, retry_failed, cfg).where(F.col("outcome") == "success").select(
+        "row_index", "run_month", "chosen_seq"))
+    rows = worklist.join(outcomes.withColumnRenamed("run_month", "__month"), "row_index", "inner")
     records = parsed_successes(fetches, outcomes, cfg)
     joined = rows.join(records, "chosen_seq", "inner")
     later = set(["scrape_status", "detail_post_url"] + POST_COLUMNS + PARSED_COLUMNS)
@@ -187,6 +200,7 @@ def detail_enrich(worklist: DataFrame, fetches: DataFrame, done: DataFrame, retr
         F.lit(cfg.detail_post_url).alias("detail_post_url"),
         *request_columns(joined, bound, cfg),
         *[F.col(c) for c in PARSED_COLUMNS],
+        "page_problem",
     )
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.config import DEFAULT, POST_FIELDS, SiteConfig
-from registrar.functions.text import blank
+from registrar.functions.text import blank, normalize_space
 from registrar.operators import attempts, detail, listing, snapshot, worklist
+from registrar.operators.captures import read_chosen
 from registrar.operators.dedup import dedup_first
 from registrar.plans.index_log import unique_licenses_run
 from registrar.sources.files import (csv_append, csv_read_strings, csv_write, jsonl_append, numbered_by, schema_union_append,
@@ -32,7 +33,7 @@ LETTER_LOG_COLUMNS = ["run_month", "license", "name", "detail_url"]
 PAGE_LOG_COLUMNS = ["run_month", "query_letter", "page", "expected_total_pages", "indexed_count", "retry_count", "status"]
 
 
-def _sightings(pages: DataFrame) -> DataFrame:
+def sightings_of(pages: DataFrame) -> DataFrame:
     """Items of each page's chosen attempt as sightings: page run and letter, license,
     name, URL, seen_at (fetch time to the second), seq (the attempt) and pos."""
     return pages.select(
@@ -75,10 +76,9 @@ def _open_pages(spark: SparkSession, t: Tables, out: str, totals: DataFrame) ->
         F.col("page") >= F.coalesce("next_page", F.lit(1))).drop("next_page")
 
 
-def _restrict(fetches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Fetches of the given pages, plus every page 1 (page totals come from it)."""
-    wanted = pages.select(*PAGE_KEY).unionByName(fetches.where(F.col("page") == 1).select(*PAGE_KEY)).distinct()
-    return fetches.join(wanted, PAGE_KEY, "left_semi")
+def _with_first_pages(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The given pages, plus every page 1 (page totals come from it), as a stored table."""
+    return materialize(pages.select(*PAGE_KEY).unionByName(fetches.where(F.col("page") == 1).select(*PAGE_KEY)).distinct())
 
 
 def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cursor: bool,
@@ -88,14 +88,15 @@ def _repair_index(spark: SparkSession, t: Tables, out: str, reset: bool, use_cur
         # Totals first (page-1 captures only), so pages before the cursor are never parsed.
         totals = materialize(attempts.run_page_totals(fetches, cfg))
         pages = _open_pages(spark, t, out, totals)
-        graded = attempts.grade_pages(attempts.listing_attempts(_restrict(fetches, pages), cfg), cfg)
+        graded = attempts.grade_pages(
+            read_chosen(fetches, _with_first_pages(fetches, pages), PAGE_KEY, lambda f: attempts.listing_attempts(f, cfg)), cfg)
     else:
         # Every page is processed: one pass grades them all and yields the run totals.
         graded = materialize(attempts.grade_pages(attempts.listing_attempts(fetches, cfg), cfg))
         totals = graded.where(F.col("page") == 1).select("run_month", "query_letter", "total_pages")
         pages = attempts.expand_pages(totals)
     graded = materialize(graded.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"))
-    sightings = _sightings(graded)
+    sightings = sightings_of(graded)
     run = new_run(out)
     csv_append(sightings, f"{run}/raw_index_log.csv", RAW_LOG_COLUMNS)
     csv_append(attempts.page_log(graded), f"{run}/page_log.csv", PAGE_LOG_COLUMNS)
@@ -120,13 +121,16 @@ def index_repair_run(spark: SparkSession, folder: str, out: str | None = None, r
     return _repair_index(spark, Tables(spark, folder), out, reset, use_cursor, cfg)[1]
 
 
-def _first_good_attempt(fetches: DataFrame, items_of, cfg: SiteConfig) -> DataFrame:
-    """Per page, the first attempt (by attempt, ingest_seq) with HTML and status below 400,
+def _first_good_attempt(fetches: DataFrame, pages: DataFrame, items_of, cfg: SiteConfig) -> DataFrame:
+    """Per page of ``pages``, the first attempt (by attempt, ingest_seq) with HTML and status below 400,
     with ``items_of(nodes, links)`` as its items."""
     ok = fetches.where(F.col("html").isNotNull() & ~F.coalesce(F.col("http_status") >= 400, F.lit(False)))
     keep = PAGE_KEY + ["attempt", "ingest_seq", "fetched_at"]
-    tok = listing.tokenized_listings(ok, keep)
-    per = tok.select(*keep, items_of(F.col("nodes"), F.col("links"), cfg).alias("items"))
+
+    def items(some: DataFrame) -> DataFrame:
+        return listing.tokenized_listings(some, keep).select(*keep, items_of(F.col("nodes"), F.col("links"), cfg).alias("items"))
+
+    per = read_chosen(ok, materialize(pages.select(*PAGE_KEY)), PAGE_KEY, items)
     pick = F.struct("ingest_seq", "fetched_at", "items")
     first = per.groupBy(*PAGE_KEY).agg(F.min_by(pick, attempts.attempt_order()).alias("p"))
     return first.select(*PAGE_KEY, F.col("p.ingest_seq").alias("chosen_seq"), "p.fetched_at", "p.items")
@@ -161,9 +165,8 @@ def index_az_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     fetches = t.listing_fetches
     totals = materialize(attempts.run_page_totals(fetches, cfg))
     pages = _open_pages(spark, t, out, totals)
-    chosen = _first_good_attempt(fetches.join(pages.select(*PAGE_KEY), PAGE_KEY, "left_semi"),
-                                 listing.positional_items, cfg)
-    sightings = materialize(_sightings(chosen))
+    chosen = _first_good_attempt(fetches, pages, listing.positional_items, cfg)
+    sightings = materialize(sightings_of(chosen))
     run = new_run(out)
     csv_append(sightings, f"{run}/index_log.csv", RAW_LOG_COLUMNS)
     result = _upsert_into_copy(spark, out, t.index_snapshot, sightings)
@@ -180,19 +183,14 @@ def _log_and_upsert(spark: SparkSession, out: str, stored: DataFrame, sightings:
     return result
 
 
-def _letter_pages(fetches: DataFrame, letter: str, cfg: SiteConfig) -> tuple[DataFrame, DataFrame]:
-    mine = fetches.where(F.col("query_letter") == letter)
-    pages = attempts.expand_pages(attempts.run_page_totals(mine, cfg)).select(*PAGE_KEY)
-    return mine.join(pages, PAGE_KEY, "left_semi"), pages
-
-
 def index_single_letter_run(spark: SparkSession, folder: str, letter: str = "A", out: str | None = None,
                             cfg: SiteConfig = DEFAULT) -> DataFrame:
     """The one-letter listing job with positional extraction; no cursor."""
     out = out or new_run_folder(spark, "index_single_letter")
     t = Tables(spark, folder)
-    mine, _ = _letter_pages(t.listing_fetches, letter, cfg)
-    sightings = materialize(_sightings(_first_good_attempt(mine, listing.positional_items, cfg)))
+    mine = t.listing_fetches.where(F.col("query_letter") == letter)
+    pages = attempts.expand_pages(attempts.run_page_totals(mine, cfg))
+    sightings = materialize(sightings_of(_first_good_attempt(mine, pages, listing.positional_items, cfg)))
     return _log_and_upsert(spark, out, t.index_snapshot, sightings)
 
 
@@ -214,7 +212,7 @@ def monthly_update_run(spark: SparkSession, folder: str, letter: str = "A", out:
     chosen = flagged.groupBy(*PAGE_KEY).agg(F.min_by(pick, attempts.attempt_order()).alias("p")).select(
         *PAGE_KEY, F.col("p.ingest_seq").alias("chosen_seq"), "p.fetched_at", "p.items"
     )
-    sightings = materialize(_sightings(chosen))
+    sightings = materialize(sightings_of(chosen))
     return _log_and_upsert(spark, out, t.index_snapshot, sightings)
 
 
@@ -265,18 +263,24 @@ def _run_details(t: Tables, wl: DataFrame, state: str, retry_failed: bool, run_t
     worklist.bind_columns(wl.columns, cfg)
     run = new_run(state)
     done = materialize(finished_keys(spark, t.done_keys, state))
-    records = worklist.detail_enrich(wl, fetches, done, retry_failed, cfg)
+    parsed = materialize(worklist.parsed_rows(wl, fetches, done, retry_failed, cfg))
+    records = parsed.where("page_problem is null").drop("page_problem")
     schema_union_append(records, f"{run}/records")
     stored = schema_union_read(spark, f"{run}/records")
     csv_write(stored, f"{run}/records.csv")
     jsonl_append(spark.read.parquet(f"{run}/records"), f"{run}/records.jsonl", JSON_KEYS)
-    failures = materialize(worklist.detail_failures(wl, fetches, done, retry_failed, cfg))
+    bound = worklist.bind_columns(wl.columns, cfg)
+    unreadable = parsed.where("page_problem is not null").select(
+        "row_index", normalize_space(worklist.role(parsed, bound, "license")).alias("license"),
+        normalize_space(worklist.role(parsed, bound, "name")).alias("name"), F.col("page_problem").alias("error"))
+    failures = materialize(worklist.detail_failures(wl, fetches, done, retry_failed, cfg).unionByName(unreadable))
     csv_append(failures, f"{run}/failures.csv", ["row_index", "license", "name", "error"])
     recs = spark.read.parquet(f"{run}/records")
-    handled = recs.select("row_index").unionByName(failures.select("row_index"))
+    handled = recs.select("row_index", F.lit("success").alias("outcome")).unionByName(
+        failures.select("row_index", F.lit("failed").alias("outcome")))
     finished = (
-        worklist.routed(wl, fetches, done, retry_failed, cfg)
-        .join(handled, "row_index", "left_semi")
+        worklist.routed(wl, fetches, done, retry_failed, cfg).drop("outcome")
+        .join(handled, "row_index")
         .select("record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at"))
     )
     finished.write.mode("errorifexists").parquet(f"{run}/done_keys")
@@ -308,13 +312,13 @@ def registry_end_to_end(spark: SparkSession, folder: str, out: str | None = None
     unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses")
     unique = spark.read.parquet(f"{out}/unique_licenses").withColumn("record_key", F.concat(F.lit("LIC::"), "license"))
     groups = attempts.latest_group(attempts.first_success(t.detail_fetches, cfg))
-    routed = unique.join(groups, "record_key")
-    routed.where(F.col("outcome") == "failed").select("license", "name", "error").write.mode("errorifexists").parquet(
-        f"{out}/failures"
-    )
+    routed = materialize(unique.join(groups, "record_key"))
     succeeded = routed.where(F.col("outcome") == "success")
-    records = succeeded.join(worklist.parsed_successes(t.detail_fetches, succeeded, cfg), "chosen_seq")
-    records.write.mode("errorifexists").parquet(f"{out}/records")
+    parsed = materialize(succeeded.join(worklist.parsed_successes(t.detail_fetches, succeeded, cfg), "chosen_seq"))
+    unreadable = parsed.where("page_problem is not null").select("license", "name", F.col("page_problem").alias("error"))
+    routed.where(F.col("outcome") == "failed").select("license", "name", "error").unionByName(unreadable).write.mode(
+        "errorifexists").parquet(f"{out}/failures")
+    parsed.where("page_problem is null").drop("page_problem").write.mode("errorifexists").parquet(f"{out}/records")
     flat = detail.flat_export(spark.read.parquet(f"{out}/records"), F.col("name"), F.col("license"))
     flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")
     written = spark.read.parquet(f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
