@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from registrar.plans import files, index_log, pages, reports, routing, runs, streams
+from registrar.plans import files, index_log, pages, register, reports, routing, runs, streams
 from registrar.session import build_session
 
 JOBS = {
@@ -42,6 +42,8 @@ JOBS = {
     "detail_scrape": runs.detail_scrape_run,
     "flat_export": runs.flat_export_run,
     "end_to_end": runs.registry_end_to_end,
+    "monthly_register": register.monthly_register_run,
+    "profile_history": register.profile_history,
     "stage_funnel": runs.stage_funnel,
     "snapshot_store": files.stored_snapshot,
     "stream_listing": streams.stream_index_ingest,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from registrar.functions.text import license_extract, normalize_space
 from registrar.operators import dedup as ops
 from registrar.sources.files import csv_write
-from registrar.sources.tables import Tables, table_path
-from registrar.sources.workspace import new_run_folder
+from registrar.sources.tables import SCHEMAS, Tables, table_path
+from registrar.sources.workspace import new_run_folder, replace_table
 
 DEDUP_COLUMNS = ["license", "run_month", "name", "detail_url", "query_letter", "seen_at", "ingest_seq"]
 REVIEW_COLUMNS = ["ingest_seq", "run_month", "license", "name", "detail_url", "query_letter", "seen_at"]
@@ -88,16 +88,11 @@ FROM index_log
 """
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def dedup_first(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The distinct practitioners of the A-Z log and where each was first listed,
     written as the unique-license table."""
     out = out or new_run_folder(spark, "dedup_first")
-    return _stored(ops.dedup_first(Tables(spark, folder).index_log).select(*DEDUP_COLUMNS), f"{out}/unique_licenses")
+    return replace_table(ops.dedup_first(Tables(spark, folder).index_log).select(*DEDUP_COLUMNS), f"{out}/unique_licenses")
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +129,8 @@ def merge_dedup(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     raw table and the clean deduplicated table."""
     out = out or new_run_folder(spark, "merge_dedup")
     t = Tables(spark, folder)
-    _stored(ops.union_sources(t.letter_index_log, t.index_log), f"{out}/combined_raw")
-    return _stored(ops.merge_dedup(t.letter_index_log, t.index_log).select(*MERGED_COLUMNS), f"{out}/clean_unique")
+    replace_table(ops.union_sources(t.letter_index_log, t.index_log), f"{out}/combined_raw")
+    return replace_table(ops.merge_dedup(t.letter_index_log, t.index_log).select(*MERGED_COLUMNS), f"{out}/clean_unique")
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,8 +162,7 @@ def unique_licenses_run(spark: SparkSession, folder: str, out: str | None = None
     out = out or new_run_folder(spark, "unique_licenses")
     log = spark.read.parquet(table_path(folder, "index_log"))
     unique = ops.dedup_first(log).select(*DEDUP_COLUMNS)
-    unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses.parquet")
-    written = spark.read.parquet(f"{out}/unique_licenses.parquet")
+    written = replace_table(unique, f"{out}/unique_licenses.parquet")
     csv_write(written, f"{out}/unique_licenses.csv", bom=True)
     one, none = F.lit(1), F.lit(0)
     counted = log.select(one.alias("raw_rows"), none.alias("unique_rows")).union(written.select(none, one))
@@ -176,21 +170,24 @@ def unique_licenses_run(spark: SparkSession, folder: str, out: str | None = None
     return written
 
 
+def _with_trimmed_headers(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A log under its own headers, trimmed; declared columns it lacks are null."""
+    raw = spark.read.parquet(table_path(folder, name))
+    log = raw.toDF(*[c.strip() for c in raw.columns])
+    return log.select(*[(F.col(f.name) if f.name in log.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+
 def merge_dedupe_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge both logs, write the raw union and the clean deduplicated file, with counts.
 
-    The counts (``merge_counts``) are written beside the files as ``counts.csv``.
+    Header names are trimmed before the merge. The counts (``merge_counts``) are written beside the files as ``counts.csv``.
     """
     out = out or new_run_folder(spark, "merge_dedupe")
-    t = Tables(spark, folder)
-    letter = t.letter_index_log
-    az = t.index_log
+    letter, az = (_with_trimmed_headers(spark, folder, name) for name in ("letter_index_log", "index_log"))
     raw = ops.union_sources(letter, az)
     csv_write(raw, f"{out}/raw_combined.csv", bom=True)
     clean = ops.merge_dedup(letter, az).select(*MERGED_COLUMNS)
-    clean_path = f"{out}/clean_unique.parquet"
-    clean.write.mode("errorifexists").parquet(clean_path)
-    written = spark.read.parquet(clean_path)
+    written = replace_table(clean, f"{out}/clean_unique.parquet")
     csv_write(written, f"{out}/clean_unique.csv", bom=True)
     csv_write(ops.merge_counts(letter, az), f"{out}/counts.csv")
     return written
@@ -209,8 +206,6 @@ def duplicate_audit_run(spark: SparkSession, folder: str, out: str | None = None
         raise ValueError("the index log has no license column")
     csv_write(ops.duplicate_summary(log), f"{out}/summary.csv")
     review = ops.duplicate_review(log).select(*REVIEW_COLUMNS)
-    path = f"{out}/review.parquet"
-    review.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path).orderBy("license", "ingest_seq")
+    written = replace_table(review, f"{out}/review.parquet").orderBy("license", "ingest_seq")
     csv_write(written, f"{out}/review.csv", bom=True, skip_empty=True)
     return written

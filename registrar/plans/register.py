@@ -16,7 +16,7 @@ from registrar.operators.snapshot import PROFILE_COMPARED, PROFILE_FIELDS
 from registrar.plans.runs import sightings_of
 from registrar.sources.register_store import RegisterStore
 from registrar.sources.tables import Tables
-from registrar.sources.workspace import materialize, new_run_folder
+from registrar.sources.workspace import materialize, new_run_folder, replace_table
 
 LICENSES = "license string, run_month string, name string, detail_url string"
 PROFILES = ", ".join(f"{c} string" for c in ["license", "run_month", *PROFILE_FIELDS])
@@ -109,5 +109,4 @@ def profile_history(spark: SparkSession, folder: str, out: str | None = None, cf
     t = Tables(spark, folder)
     groups = materialize(history.license_groups(t.detail_fetches, cfg))
     states = history.profile_states(history.month_details(t.detail_fetches, groups, cfg))
-    history.profile_history(t.practitioner_profiles, states).write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(history.profile_history(t.practitioner_profiles, states), path)

@@ -14,7 +14,7 @@ from registrar.operators import attempts, snapshot, worklist
 from registrar.sources.files import csv_append
 from registrar.sources.snapshot_store import SnapshotStore
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, INDEX_SNAPSHOT, Tables
-from registrar.sources.workspace import materialize, new_run_folder
+from registrar.sources.workspace import materialize, new_run_folder, replace_table
 
 # The clock reading a detail run stamps its rows with, unless another is given.
 RUN_TS = datetime(2025, 12, 15, 8, 30, 15, 750000)
@@ -234,8 +234,7 @@ def detail_failures(spark: SparkSession, folder: str, out: str | None = None) ->
     path = (out or new_run_folder(spark, "detail_failures")) + "/failures.csv"
     t = Tables(spark, folder)
     failures = worklist.detail_failures(t.detail_worklist, t.detail_fetches, t.done_keys)
-    failures.write.mode("errorifexists").parquet(path + ".parquet")
-    stored = spark.read.parquet(path + ".parquet")
+    stored = replace_table(failures, path + ".parquet")
     csv_append(stored, path, ["row_index", "license", "name", "error"])
     return stored
 
@@ -246,15 +245,13 @@ def run_counters(spark: SparkSession, folder: str, out: str | None = None, run_t
     out = out or new_run_folder(spark, "run_counters")
     t = Tables(spark, folder)
     routed = worklist.routed(t.detail_worklist, t.detail_fetches, t.done_keys)
-    routed.select(
-        "record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at")
-    ).write.mode("errorifexists").parquet(f"{out}/new_done_keys")
+    replace_table(routed.select("record_key", "outcome", "run_month", F.lit(run_ts).cast("timestamp_ntz").alias("done_at")),
+                  f"{out}/new_done_keys")
     # Records are the routed successes (each one's chosen page always parses), so the
     # counts need no page parsing.
     ok = routed.where(F.col("outcome") == "success").select("row_index")
     bad = routed.where(F.col("outcome") == "failed").select("row_index")
-    worklist.run_counters(t.done_keys, ok, bad).write.mode("errorifexists").parquet(f"{out}/counters")
-    return spark.read.parquet(f"{out}/counters")
+    return replace_table(worklist.run_counters(t.done_keys, ok, bad), f"{out}/counters")
 
 
 def updated_snapshot(t: Tables) -> DataFrame:
@@ -294,8 +291,7 @@ def profile_changes(spark: SparkSession, folder: str, run_ts: datetime = PROFILE
     """Stored profiles updated from this run's detail records, written as a new profile
     table version (the stored profiles are only read)."""
     path = (out or new_run_folder(spark, "profile_changes")) + "/profiles"
-    updated_profiles(Tables(spark, folder), run_ts).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(updated_profiles(Tables(spark, folder), run_ts), path)
 
 
 def run_ledger(spark: SparkSession, folder: str, run_ts: datetime = PROFILE_RUN_TS) -> DataFrame:

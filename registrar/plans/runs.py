@@ -25,7 +25,7 @@ from registrar.sources.files import (csv_append, csv_read_strings, csv_write, js
                                      schema_union_read)
 from registrar.sources.snapshot_store import SnapshotStore
 from registrar.sources.tables import BY_SOURCE_SNAPSHOT, DONE_KEYS, INDEX_SNAPSHOT, Tables
-from registrar.sources.workspace import commit_run, committed_runs, materialize, new_run, new_run_folder
+from registrar.sources.workspace import commit_run, committed_runs, materialize, new_run, new_run_folder, replace_table
 
 PAGE_KEY = attempts.PAGE_KEY
 RAW_LOG_COLUMNS = ["run_month", "license", "name", "detail_url", "query_letter"]
@@ -295,8 +295,7 @@ def flat_export_run(spark: SparkSession, folder: str, out: str | None = None, cf
     records = detail_scrape_run(spark, folder, f"{out}/detail", cfg=cfg)
     bound = worklist.bind_columns(Tables(spark, folder).detail_worklist.columns, cfg)
     flat = detail.flat_export(records, worklist.role(records, bound, "name"), worklist.role(records, bound, "license"))
-    flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")
-    written = spark.read.parquet(f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
+    written = replace_table(flat, f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
     csv_write(written, f"{out}/flat_export.csv", bom=True)
     return written
 
@@ -309,19 +308,16 @@ def registry_end_to_end(spark: SparkSession, folder: str, out: str | None = None
     sightings, _ = _repair_index(spark, t, f"{out}/index", reset=False, use_cursor=False, cfg=cfg)
     first = F.struct("seq", "pos", "name")
     unique = sightings.groupBy("license").agg(F.min(first).alias("f")).select("license", F.col("f.name").alias("name"))
-    unique.write.mode("errorifexists").parquet(f"{out}/unique_licenses")
-    unique = spark.read.parquet(f"{out}/unique_licenses").withColumn("record_key", F.concat(F.lit("LIC::"), "license"))
+    unique = replace_table(unique, f"{out}/unique_licenses").withColumn("record_key", F.concat(F.lit("LIC::"), "license"))
     groups = attempts.latest_group(attempts.first_success(t.detail_fetches, cfg))
     routed = materialize(unique.join(groups, "record_key"))
     succeeded = routed.where(F.col("outcome") == "success")
     parsed = materialize(succeeded.join(worklist.parsed_successes(t.detail_fetches, succeeded, cfg), "chosen_seq"))
     unreadable = parsed.where("page_problem is not null").select("license", "name", F.col("page_problem").alias("error"))
-    routed.where(F.col("outcome") == "failed").select("license", "name", "error").unionByName(unreadable).write.mode(
-        "errorifexists").parquet(f"{out}/failures")
-    parsed.where("page_problem is null").drop("page_problem").write.mode("errorifexists").parquet(f"{out}/records")
-    flat = detail.flat_export(spark.read.parquet(f"{out}/records"), F.col("name"), F.col("license"))
-    flat.write.mode("errorifexists").parquet(f"{out}/flat_export.parquet")
-    written = spark.read.parquet(f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
+    replace_table(routed.where(F.col("outcome") == "failed").select("license", "name", "error").unionByName(unreadable), f"{out}/failures")
+    records = replace_table(parsed.where("page_problem is null").drop("page_problem"), f"{out}/records")
+    flat = detail.flat_export(records, F.col("name"), F.col("license"))
+    written = replace_table(flat, f"{out}/flat_export.parquet").select(*detail.EXPORT_COLUMNS)
     csv_write(written, f"{out}/flat_export.csv", bom=True)
     return written
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.sources.workspace import materialize
+from registrar.sources.workspace import current_version, materialize, new_version
 
 BOM = "\ufeff"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
@@ -59,7 +59,8 @@ def csv_read_strings(spark: SparkSession, path: str | list[str], multiline: bool
     text. ``multiline`` lets quoted fields hold line breaks.
     """
     opts = dict(_CSV_READ, multiLine=str(multiline).lower(), inferSchema="false")
-    df = _trim_headers(spark.read.options(**opts).csv(path))
+    paths = [current_version(spark, p) for p in ([path] if isinstance(path, str) else path)]
+    df = _trim_headers(spark.read.options(**opts).csv(paths))
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
@@ -74,7 +75,7 @@ def csv_read_inferred(spark: SparkSession, path: str, multiline: bool = True) ->
     # stays text (the lenient fallback parser would read it as a date).
     opts.update(timestampNTZFormat=TIMESTAMP_TEXT, timestampFormat=TIMESTAMP_TEXT, dateFormat="yyyy-MM-dd",
                 enableDateTimeParsingFallback="false", preferDate="false")
-    df = _trim_headers(spark.read.options(**opts).csv(path))
+    df = _trim_headers(spark.read.options(**opts).csv(current_version(spark, path)))
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -94,16 +95,16 @@ def _with_bom(df: DataFrame, bom: bool) -> DataFrame:
 
 
 def csv_write(df: DataFrame, path: str, bom: bool = False, skip_empty: bool = False) -> bool:
-    """Write ``df`` as headed CSV to the new output folder ``path``; returns False when
-    skipped as empty (then nothing is written).
+    """Make ``df`` the content of the headed CSV output ``path``, replacing what it held;
+    returns False when skipped as empty (then the output stays as it was).
 
-    With ``bom`` every part starts with the UTF-8 byte-order mark, then the header. The
-    folder must not exist yet: outputs are replaced by writing a new one (each run writes
-    into its own folder), never by deleting what a path holds.
+    With ``bom`` every part starts with the UTF-8 byte-order mark, then the header. Each
+    write adds a numbered version below ``path`` and the readers here take the latest
+    complete one (``current_version``), so a stopped write replaces nothing.
     """
     if skip_empty and df.isEmpty():
         return False
-    _with_bom(df, bom).write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
+    _with_bom(df, bom).write.options(**_CSV_WRITE).csv(new_version(df.sparkSession, path))
     return True
 
 

@@ -104,3 +104,34 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = new_run_folder(df.sparkSession, "tables")
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# ---- outputs that a later run replaces --------------------------------------------------
+
+
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    return [name for name in list_dirs(spark, target) if name[:1] == "v" and name[1:].isdigit()]
+
+
+def new_version(spark: SparkSession, target: str) -> str:
+    """Where the next version of an output goes: ``<target>/v000001`` and so on."""
+    return f"{target}/v{max((int(name[1:]) for name in _versions(spark, target)), default=0) + 1:06d}"
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The folder of an output's latest complete version; ``target`` itself if it has no versions.
+
+    A version is complete once Spark has marked it so, after its last row. Older ones stay
+    for readers that began with them and can be expired by age.
+    """
+    for name in sorted(_versions(spark, target), reverse=True):
+        if path_exists(spark, f"{target}/{name}/_SUCCESS"):
+            return f"{target}/{name}"
+    return target
+
+
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Make ``df`` the content of a table that earlier runs may have written, and read it back."""
+    path = new_version(df.sparkSession, target)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators import listing
+from registrar.operators import detail, listing, worklist
 
 
 @functools.cache
@@ -33,3 +33,29 @@ def anchored(html: str) -> list[tuple[str, str, str]]:
 
 def block(html: str | None) -> list[tuple[str, str, str]]:
     return _items("listing_items_block")[html] if html else []
+
+
+def positional(html: str) -> list[tuple[str, str, str]]:
+    return _items("listing_items_positional")[html]
+
+
+@functools.cache
+def _answers(table: str) -> dict[str, dict]:
+    """Per distinct page of a table, what ``page_count`` or ``detail_parse`` reads off it."""
+    spark = SparkSession.getActiveSession()
+    paths = [os.path.join(os.environ["TEST_DATA_DIR"], f, f"{table}.parquet") for f in ("sf0.001", "sf0.01", "odd")]
+    pages = [r[0] for r in spark.read.parquet(*paths).select("html").where(F.col("html").isNotNull()).distinct().collect()]
+    numbered = spark.createDataFrame([(i, "", page) for i, page in enumerate(pages)], "ingest_seq long, url string, html string")
+    found = listing.page_count(numbered) if table == "listing_fetches" else detail.detail_parse(numbered)
+    return {pages[row["ingest_seq"]]: row.asDict() for row in found.collect()}
+
+
+def page_total(html: str) -> int:
+    return _answers("listing_fetches")[html]["total_pages"]
+
+
+def detail_record(html: str, url: str | None = "") -> dict:
+    """The record of a detail page; '' stands for a missing page."""
+    empty = dict.fromkeys(worklist.PARSED_COLUMNS, "") | {"page_error_flag": "N"}
+    found = {k: v for k, v in _answers("detail_fetches")[html].items() if k != "ingest_seq"} if html else empty
+    return found | {"final_detail_url": url or ""}

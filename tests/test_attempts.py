@@ -32,7 +32,7 @@ def _run_totals(rows):
         if r["page"] == 1:
             key = (r["run_month"], r["query_letter"])
             if key not in totals:
-                totals[key] = brute.page_total(r["html"]) if r["html"] is not None else 1
+                totals[key] = extracted.page_total(r["html"]) if r["html"] is not None else 1
     return totals
 
 

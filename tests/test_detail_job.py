@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+import extracted
 from registrar.plans import routing
 
 
@@ -56,7 +57,7 @@ def expected_records(folder):
             post_regNo=_clean(row["regNo"]),
             post_psearchParamVO_name=(letter or name[:1]).lower(),
         )
-        rec.update(brute.detail_record(ok["html"] or "", ok["url"]))
+        rec.update(extracted.detail_record(ok["html"] or "", ok["url"]))
         out[row["row_index"]] = rec
     return out
 

@@ -11,6 +11,9 @@ import json
 import os
 import tempfile
 
+import pytest
+
+from registrar.plans import index_log, routing, runs
 from registrar.sources.files import (
     csv_append,
     csv_read_inferred,
@@ -39,7 +42,7 @@ def _tmp():
 def test_csv_write_bom_and_read_back_exactly(spark):
     path = _tmp() + "/out.csv"
     assert csv_write(spark.createDataFrame(ROWS, SCHEMA), path, bom=True)
-    part = sorted(glob.glob(path + "/part-*.csv"))[0]
+    part = sorted(glob.glob(path + "/v000001/part-*.csv"))[0]
     with open(part, "rb") as fh:
         assert fh.read(4) == b"\xef\xbb\xbfa"
     back = csv_read_strings(spark, path)
@@ -48,6 +51,36 @@ def test_csv_write_bom_and_read_back_exactly(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(want)
 
 
+def test_csv_write_replaces_what_the_output_held(spark):
+    path = _tmp() + "/out.csv"
+    for rows in ([("a",), ("b",)], [("c",)]):
+        csv_write(spark.createDataFrame(rows, "x string"), path, bom=True)
+        assert [(r.x,) for r in csv_read_strings(spark, path).orderBy("x").collect()] == rows
+    assert not csv_write(spark.createDataFrame([], "x string"), path, skip_empty=True)
+    # A write that stopped before its end leaves a folder without Spark's mark.
+    os.makedirs(path + "/v000009")
+    assert csv_read_strings(spark, path).count() == 1
+    csv_write(spark.createDataFrame([("d",)], "x string"), path)
+    assert csv_read_strings(spark, path).first().x == "d"
+
+
+@pytest.mark.parametrize("job", [index_log.unique_licenses_run, index_log.merge_dedupe_run, index_log.duplicate_audit_run, index_log.merge_dedup,
+                                 routing.profile_changes, runs.registry_end_to_end])
+def test_jobs_replace_their_outputs(spark, sf001, job):
+    out = _tmp()
+    first, second = (sorted(map(str, job(spark, sf001, out=out).collect())) for _ in range(2))
+    assert first == second
+
+
+def test_padded_headers_merge(spark, sf001):
+    folder = _tmp()
+    for name in ("index_log", "letter_index_log"):
+        log = spark.read.parquet(f"{sf001}/{name}.parquet")
+        log.toDF(*[f" {c} " if c == "license" else c for c in log.columns]).write.parquet(f"{folder}/{name}.parquet")
+    got, want = (sorted(map(str, index_log.merge_dedupe_run(spark, f).collect())) for f in (folder, sf001))
+    assert got == want and len(got) > 1
+
+
 def test_csv_write_skips_empty(spark):
     path = _tmp() + "/empty.csv"
     assert not csv_write(spark.createDataFrame([], SCHEMA), path, bom=True, skip_empty=True)

@@ -78,7 +78,7 @@ def test_index_az_run(spark, request, which):
     rows = _rows(folder)
     chosen = _first(rows, _cursor_pages(folder, rows), _ok)
     stored = pq.read_table(f"{folder}/index_snapshot.parquet").to_pylist()
-    want = _upsert(stored, _sightings(chosen, brute.positional), ["run_month", "license"], ["name", "detail_url"])
+    want = _upsert(stored, _sightings(chosen, extracted.positional), ["run_month", "license"], ["name", "detail_url"])
     assert _got(runs.index_az_run(spark, folder), SNAP) == want
 
 
@@ -93,7 +93,7 @@ def test_index_single_letter_run(spark, request, which):
     folder = request.getfixturevalue(which)
     mine, pages = _letter_pages(_rows(folder), "A")
     stored = pq.read_table(f"{folder}/index_snapshot.parquet").to_pylist()
-    want = _upsert(stored, _sightings(_first(mine, pages, _ok), brute.positional), ["run_month", "license"],
+    want = _upsert(stored, _sightings(_first(mine, pages, _ok), extracted.positional), ["run_month", "license"],
                    ["name", "detail_url"])
     assert _got(runs.index_single_letter_run(spark, folder), SNAP) == want
 
@@ -182,7 +182,7 @@ def test_registry_end_to_end(spark, sf01):
         atts = sorted(months[max(months)], key=lambda a: (a["attempt"], a["ingest_seq"]))
         ok = next((a for a in atts if a["http_status"] == 200), None)
         if ok is not None:
-            want.append(_flat(s["name"], lic, brute.detail_record(ok["html"] or "", ok["url"])))
+            want.append(_flat(s["name"], lic, extracted.detail_record(ok["html"] or "", ok["url"])))
     got = runs.registry_end_to_end(spark, sf01)
     assert len(got.columns) == 37
     blanks = [c for c in got.columns if c not in FLAT_FILLED]

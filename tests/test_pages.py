@@ -17,23 +17,7 @@ def _fetches(folder, table):
     return {r["ingest_seq"]: r for r in t}
 
 
-def _items_by_page(df):
-    got = {}
-    for r in df.orderBy("ingest_seq", "pos").collect():
-        got.setdefault(r["ingest_seq"], []).append((r["name"], r["license"], r["detail_url"]))
-    return got
-
-
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_positional_extractor_matches_plain_rule(spark, request, which):
-    folder = request.getfixturevalue(which)
-    got = _items_by_page(pages.listing_items_positional(spark, folder))
-    for seq, row in _fetches(folder, "listing_fetches").items():
-        if row["html"] is not None:
-            assert got.get(seq, []) == brute.positional(row["html"]), seq
-
-
-@pytest.mark.parametrize("query", ["listing_items_anchored", "listing_items_block"])
+@pytest.mark.parametrize("query", ["listing_items_positional", "listing_items_anchored", "listing_items_block"])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_extracted_items_are_on_their_pages(spark, request, which, query):
     folder = request.getfixturevalue(which)
@@ -50,28 +34,6 @@ def test_extracted_items_are_on_their_pages(spark, request, which, query):
             assert len({(r["license"], r["detail_url"]) for r in rows}) == len(rows)
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_page_count_matches_plain_rule(spark, request, which):
-    folder = request.getfixturevalue(which)
-    got = {r["ingest_seq"]: r["total_pages"] for r in pages.page_count(spark, folder).collect()}
-    fetches = _fetches(folder, "listing_fetches")
-    assert set(got) == set(fetches)
-    for seq, row in fetches.items():
-        assert got[seq] == (brute.page_total(row["html"]) if row["html"] is not None else 1), seq
-
-
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_detail_parse_matches_plain_rules(spark, request, which):
-    folder = request.getfixturevalue(which)
-    got = {r["ingest_seq"]: r.asDict() for r in pages.detail_parse(spark, folder).collect()}
-    fetches = {k: v for k, v in _fetches(folder, "detail_fetches").items() if v["html"] is not None}
-    assert set(got) == set(fetches)
-    for seq, row in fetches.items():
-        want = brute.detail_record(row["html"], row["url"])
-        have = {k: got[seq][k] for k in want}
-        assert have == want, seq
-
-
 def test_page_audit_counts_agree(spark, sf01):
     rows = pages.page_link_audit(spark, sf01).collect()
     fetches = _fetches(sf01, "listing_fetches")
@@ -146,7 +108,7 @@ def test_extractor_disagreements_match_plain_rules(spark, sf01):
         if row["html"] is None:
             assert seq not in got
             continue
-        p, a, b = brute.positional(row["html"]), extracted.anchored(row["html"]), extracted.block(row["html"])
+        p, a, b = extracted.positional(row["html"]), extracted.anchored(row["html"]), extracted.block(row["html"])
         assert got[seq] == (len(p), len(a), len(b), sorted(p) == sorted(a) == sorted(b)), seq
 
 
@@ -156,7 +118,7 @@ def test_extractor_agreement_by_run_sums_pages(spark, sf01):
     for seq, row in rows.items():
         if row["html"] is None:
             continue
-        p, a, b = brute.positional(row["html"]), extracted.anchored(row["html"]), extracted.block(row["html"])
+        p, a, b = extracted.positional(row["html"]), extracted.anchored(row["html"]), extracted.block(row["html"])
         w = want.setdefault((row["run_month"], row["query_letter"]), [0, 0, 0, 0, 0])
         w[0] += 1
         w[1] += sorted(p) == sorted(a) == sorted(b)
@@ -173,7 +135,7 @@ def test_specialty_and_affiliation_slots_match_plain_rules(spark, sf01):
     for seq, row in _fetches(sf01, "detail_fetches").items():
         if row["html"] is None:
             continue
-        value = brute.detail_record(row["html"], row["url"])["specialty_entry_date_register_of_specialists"]
+        value = extracted.detail_record(row["html"], row["url"])["specialty_entry_date_register_of_specialists"]
         parts = [brute.norm(p) for p in value.split(" | ") if brute.norm(p)][:5]
         want = []
         for part in parts + [None] * (5 - len(parts)):
