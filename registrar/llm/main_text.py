@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.sources.tables import table_path
 
@@ -59,6 +60,9 @@ DISCUSSION = re.compile(
     r"(?![_-](?:open|closed|on|off|enabled|disabled)(?:$|\s))(?:$|[\s_-]|\d)", re.I)
 NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 MAIN = {"article", "main", "body", "html"}
+#: Elements that are left out, unless the page's article stands within them: what shows that, up to their end tag.
+WRAPPERS = {"form": re.compile(r"<(?:article|main|h1)\b", re.I)} | dict.fromkeys(
+    ("nav", "aside", "footer", "fieldset", "menu", "dialog"), re.compile(r"<(?:article|main)\b", re.I))
 
 
 def left_out(name: str, attributes: str, in_article: bool) -> bool:
@@ -81,6 +85,14 @@ def named(pattern: re.Pattern, attributes: str) -> bool:
     return any(key.lower() in ("class", "id", "role") and pattern.search("".join(values)) for key, *values in NAMES.findall(attributes))
 
 
+def may_hold_article(html: str, name: str, at: int) -> bool:
+    """Whether an element that starts at ``at`` holds an article, or lacks its end tag and so may hold anything."""
+    if name not in WRAPPERS:
+        return False
+    end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+    return end is None or WRAPPERS[name].search(html, at, end.start()) is not None
+
+
 class Page:
     """Elements in page order with their parents, and the pieces of text with their elements."""
 
@@ -135,7 +147,10 @@ class Page:
                 stack.append(element)
                 inside = any(self.names[x] in ("article", "main") for x in stack[1:-1]) if name == "header" or tag["attributes"] else False
                 if not skip_from and left_out(name, tag["attributes"], inside):
-                    skip_from = len(stack) - 1
+                    if may_hold_article(html, name, at):
+                        self.around.append(element)
+                    else:
+                        skip_from = len(stack) - 1
                 if not skip_from:
                     self._note_name(element, name, tag["attributes"], inside)
 
@@ -298,7 +313,8 @@ def main_text(html: str | None) -> str:
     for element, text, block in page.texts:
         if article[element]:
             blocks.setdefault(block, []).append(text)
-    return " ".join(" ".join(unescape("".join(parts)).split()) for parts in blocks.values() if "".join(parts).strip()).strip()
+    lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
+    return " ".join(filter(None, lines))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -312,8 +328,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = list(map(main_text, frame.pop("html")))
             yield frame.assign(text=texts, n_chars=list(map(len, texts)))
 
-    kept = pages.select("page_id", "url", "html")
-    return kept.mapInPandas(extract, f"page_id {kept.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")
+    # As text, ids stay what they are beside a null id.
+    kept = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html")
+    return kept.mapInPandas(extract, "page_id string, url string, text string, n_chars long").withColumn(
+        "page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

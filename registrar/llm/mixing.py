@@ -229,11 +229,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_pass
     )
 
 
-def mixed_rows(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFrame:
-    """The rows of ``docs`` once per copy in the mix, with ``shard`` and ``position`` (shuffled in the shard)."""
-    copies = mix.select("doc_id", F.posexplode("shards").alias("copy", "shard")).distinct().withColumn(
-        "position", F.xxhash64(F.lit(seed + 3), "doc_id", "copy"))
-    return docs.join(copies, "doc_id")
+def row_ids(docs: DataFrame) -> Column:
+    """Each document's id; documents without one get a number made from their text and source."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "source"))
+
+
+def mixed_rows(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The rows of ``docs`` as often as the mix of their sources takes them, with ``_shard`` and
+    ``_position`` (shuffled in the shard)."""
+    mix = mix_sources(docs.select(row_ids(docs).alias("doc_id"), "text", "source"))
+    copies = mix.select(F.col("doc_id").alias("_row"), F.posexplode("shards").alias("_copy", "_shard")).distinct().withColumn(
+        "_position", F.xxhash64(F.lit(seed + 3), "_row", "_copy"))
+    return docs.withColumn("_row", row_ids(docs)).join(copies, "_row").drop("_row", "_copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from registrar.llm import main_text, mixing, packing, quality_model, sharding
+from registrar.sources.workspace import materialize
 
 ODD = [None, "", " ", "one", "éß", "word " * 3000, "a  b\n\n c", "<|endoftext|> x"]
 
@@ -183,6 +184,33 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
         assert docs.columns == columns and docs.count() > 50, name
 
 
+def test_pipeline_takes_odd_rows(spark, sf001):
+    """Null ids, null texts, repeated rows, and columns that stages name themselves, through all five stages."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    first = docs.limit(40)
+    odd = docs.union(first).union(first.withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.concat("text", F.lit(" more"))))
+    odd = odd.union(first.withColumn("text", F.lit(None).cast("string")).withColumn("doc_id", F.col("doc_id") + 10**9))
+    docs = materialize(odd.withColumns({c: F.lit("own") for c in ("shard", "copy", "position", "size", "n_lines", "score")}))
+    columns, without_id = docs.columns, []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sf001))
+        assert docs.columns == columns and docs.where("shard <> 'own' or copy <> 'own' or size <> 'own'").count() == 0, name
+        without_id.append(docs.where("doc_id is null").count())
+    assert without_id[1] == without_id[2] > 0 and without_id[3] > 0
+    assert corpus_pipeline.pack_sequences(spark, docs, sf001).count() >= docs.count()
+
+
+def test_articles_within_a_form_or_an_open_menu():
+    text = TEXT.strip()
+    menu = "<ul>" + "<li><a href='/x'>Some page</a></li>" * 9 + "</ul>"
+    article = f"<div><h1>Title</h1><p>{TEXT}</p><p>&nbsp;</p><p>{TEXT}</p></div>"
+    form = f"<form id='page' action='/'><input name='state' value='1'><div>{menu}</div>{article}</form>"
+    assert main_text.main_text(f"<body>{form}</body>") == f"Title {text} {text}"
+    assert main_text.main_text(f"<body><nav>{menu}<article>{article}</article></body>") == f"Title {text} {text}"
+    comment = "<form><label>Your comment</label><textarea></textarea><p>Stay polite, please.</p></form>"
+    assert main_text.main_text(f"<body><article>{article}</article>{comment}<nav>{menu}</nav></body>") == f"Title {text} {text}"
+
+
 def test_near_copies_go_by_row_where_ids_repeat_or_lack(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "no id"), (3, "another text")], "doc_id long, text string")

@@ -97,6 +97,15 @@ def test_lines_match_all_earlier_lines(corpus):
     assert line_copies.remove_repeated_lines(corpus([])).count() == 0
 
 
+def test_lines_of_texts_that_share_an_id(spark):
+    texts = ["first line of one text\nshared words stand in this line", "some unrelated text stands\nshared words stand in this line\nmore"]
+    docs = spark.createDataFrame([(5, t) for t in texts] + [(9, texts[1])], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_lines, r.n_removed) for r in line_copies.remove_repeated_lines(docs).collect())
+    kept = "\n".join(r.text for r in line_copies.remove_repeated_lines(docs).collect()).split("\n")
+    assert sum(n for *_, n in got) == 4 and got[-1] == (9, 3, 3)
+    assert sorted(filter(None, kept)) == sorted({line for t in texts for line in t.split("\n")})
+
+
 def test_lines_of_documents_with_64_bit_ids(corpus):
     docs = corpus(["one two three\nfour five", "six seven\none two three", "four five\neight"]).selectExpr(
         "if(doc_id = 0, -1, 1) * 9000000000000000000L + doc_id as doc_id", "text")
