@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them."""
-    return mixing.mixed_rows(docs, mixing.mix_sources(docs)).select(docs.columns)
+    return mixing.mixed_rows(docs).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
