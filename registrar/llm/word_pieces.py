@@ -17,7 +17,7 @@ SPACE = "▁"
 #: A word with the spaces before it, or the spaces at the end of a text.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words are forgotten when they take more than about this many bytes.
-MOST_KEPT = 1 << 26
+MOST_KEPT = 1 << 24
 
 
 def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
