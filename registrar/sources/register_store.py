@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.sources.workspace import hadoop_fs, new_run, read_text
+from registrar.sources.workspace import hadoop_fs, list_dirs, new_run, read_text
 
 PARTS = 64
 
@@ -59,21 +59,28 @@ class RegisterStore:
         """A folder for the tables of a new run."""
         return new_run(self.root)
 
-    def rewrite_parts(self, folder: str, name: str, changed: DataFrame, schema: T.StructType | str, key: str) -> list[int]:
-        """Write the parts of a keyed table in which ``changed``, a stored table, has rows: those rows and the others' old ones."""
+    def rewrite_parts(self, folder: str, name: str, changed: DataFrame, schema: T.StructType | str, key: str,
+                      touched: DataFrame | None = None) -> dict[str, str | None]:
+        """Write the parts of a keyed table that hold a touched key: ``changed`` and the rows of all other keys.
+
+        ``touched`` (a stored table, by default ``changed`` itself) names the keys whose old rows go.
+        Returns where each rewritten part lies, None for one that has no rows any more.
+        """
+        touched = changed if touched is None else touched
         # At most PARTS numbers come to the driver.
-        parts = [row[0] for row in changed.select(part_of(key)).distinct().collect()]
+        parts = [row[0] for row in touched.select(part_of(key)).distinct().collect()]
         if parts:
-            kept = self.read_parts(name, schema, parts).join(changed.select(key), key, "left_anti")
+            kept = self.read_parts(name, schema, parts).join(touched.select(key), key, "left_anti")
             kept.unionByName(changed).withColumn("part", part_of(key)).repartition("part").write.partitionBy("part").parquet(f"{folder}/{name}")
-        return parts
+        written = list_dirs(self.spark, f"{folder}/{name}")
+        return {str(n): folder if f"part={n}" in written else None for n in parts}
 
-    def commit(self, folder: str, months: list[str], rewritten: dict[str, list[int]], after: int) -> None:
+    def commit(self, folder: str, months: list[str], rewritten: dict[str, dict[str, str | None]], after: int) -> None:
         """Make a run's tables count, if ``after`` runs are finished; raises if another run was faster."""
         commits = self.commits()
         parts = dict(commits[-1]["parts"]) if commits else {}
-        for name, numbers in rewritten.items():
-            parts[name] = parts.get(name, {}) | {str(n): folder for n in numbers}
+        for name, places in rewritten.items():
+            parts[name] = {n: place for n, place in (parts.get(name, {}) | places).items() if place}
         fs, path = hadoop_fs(self.spark, f"{self.root}/commits/{after:06d}.json")
         _, draft = hadoop_fs(self.spark, f"{folder}/_commit.json")
         stream = fs.create(draft, False)
