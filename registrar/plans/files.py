@@ -72,7 +72,7 @@ def detail_records_jsonl(spark: SparkSession, folder: str, out: str | None = Non
     t = Tables(spark, folder)
     records = worklist.detail_enrich(t.detail_worklist, t.detail_fetches, t.done_keys)
     jsonl_append(records, target, JSON_KEYS)
-    return jsonl_read(spark, target, records.schema)
+    return jsonl_read(spark, target, records.schema, JSON_KEYS)
 
 
 def stored_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -138,8 +138,15 @@ def jsonl_append(df: DataFrame, path: str, key_names: dict[str, str] | None = No
     out.write.mode("append").option("ignoreNullFields", "false").json(path)
 
 
-def jsonl_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a JSON Lines log; each dot or hyphen in a key is read as an underscore."""
+def jsonl_read(spark: SparkSession, path: str, schema: T.StructType | None = None, key_names: dict[str, str] | None = None) -> DataFrame:
+    """Read a JSON Lines log; each dot or hyphen in a key is read as an underscore.
+
+    With ``schema`` and the ``key_names`` the log was written with, it is read once;
+    otherwise a first pass finds out which keys it has.
+    """
+    if schema is not None and key_names is not None:
+        written = T.StructType([T.StructField(key_names.get(f.name, f.name), f.dataType) for f in schema])
+        return spark.read.schema(written).json(path).toDF(*schema.fieldNames())
     reader = spark.read
     if schema is not None:
         raw = spark.read.json(path)

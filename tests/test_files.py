@@ -125,6 +125,7 @@ def test_jsonl_append_non_ascii_and_dotted_keys(spark):
     assert json.loads(lines[0]) == {"row_index": 1, "remarks": "Zoë", "post_psearchParamVO.name": ""}
     back = jsonl_read(spark, path, df.schema)
     assert [tuple(r) for r in back.collect()] == [(1, "Zoë", ""), (1, "Zoë", "")]
+    assert jsonl_read(spark, path, df.schema, {"post_psearchParamVO_name": "post_psearchParamVO.name"}).collect() == back.collect()
 
 
 def test_schema_union_log_widens(spark):
