@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import brute
 import extracted
+from registrar.functions.html import _tokenize_batches
 from registrar.plans import pages
 
 
@@ -162,3 +164,11 @@ def test_specialty_and_affiliation_slots_match_plain_rules(spark, sf01):
         for i in range(7):
             slots += [names[i] if i < len(names) else "", addrs[i] if i < len(addrs) else ""]
         assert aff[seq] == tuple(slots), seq
+
+
+def test_pages_leave_the_tokenizer_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(1000)), "html": [f"<p>page <a href='x'>{i}</a></p>" for i in range(1000)]})
+    got = list(_tokenize_batches("html", ["id"])(iter([batch])))
+    assert max(b.num_rows for b in got) <= 64
+    rows = [r for b in got for r in b.to_pylist()]
+    assert [(r["id"], r["nodes"]) for r in rows] == [(i, ["page ", str(i)]) for i in range(1000)]
