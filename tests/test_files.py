@@ -165,3 +165,11 @@ def test_worklist_csv_gets_file_order_index(spark):
         (0, "M1A", "ONE", "x"), (1, "M2B", "TWO, JR", "y"), (2, "M3C", "line\nbreak", "z"),
         (3, "M4D", "FOUR", ""), (4, "M5E", "FIVE", "w"),
     ]
+
+
+def test_csv_parts_stay_small_enough_for_one_task(spark):
+    path = _tmp() + "/log.csv"
+    csv_write(spark.range(0, 600_000, 1, 1).selectExpr("id", "'two\nlines' as text"), path)
+    back = csv_read_strings(spark, path)
+    assert len(glob.glob(f"{path}/*/part-*")) == 3
+    assert back.distinct().count() == 600_000
