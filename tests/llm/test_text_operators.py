@@ -97,6 +97,27 @@ def test_lines_match_all_earlier_lines(corpus):
     assert line_copies.remove_repeated_lines(corpus([])).count() == 0
 
 
+def test_similar_sets_share_a_cell_and_others_hardly_any():
+    rng = np.random.default_rng(3)
+    vocabulary = np.unique(rng.integers(0, 2**48, 400, dtype=np.uint64))
+    counts = np.full(line_copies.SLOTS, 2)
+
+    def cells(words):
+        line, _, cell = line_copies.cell_keys(np.concatenate(words), np.array([len(w) for w in words]), counts, 80)
+        return [set(cell[line == k]) for k in range(len(words))]
+
+    unlike = 0
+    for size in [*range(5, 40), 63, 64, 65, 130]:
+        words = rng.permutation(vocabulary)
+        one, changed = np.sort(words[:size]), size // 9
+        near = np.sort(np.concatenate([words[changed:size], words[size:size + changed]]))
+        fewer, other = np.sort(words[:-(-size * 4 // 5)]), np.sort(rng.permutation(vocabulary)[:size])
+        a, b, c, d = cells([one, near, fewer, other])
+        assert a & b and a & c
+        unlike += len(a & d)
+    assert unlike < 8
+
+
 def test_lines_of_texts_that_share_an_id(spark):
     texts = ["first line of one text\nshared words stand in this line", "some unrelated text stands\nshared words stand in this line\nmore"]
     docs = spark.createDataFrame([(5, t) for t in texts] + [(9, texts[1])], "doc_id long, text string")
