@@ -7,8 +7,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from registrar.llm import line_copies, near_copies, near_vectors, quality_rules, repeated_passages
+from registrar.llm import key_filters, line_copies, near_copies, near_vectors, quality_rules, repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "one", "One", "a b c d", " ", "one two three four five", "x " * 5000, "\n" * 50]
@@ -134,6 +135,21 @@ def test_lines_of_documents_with_64_bit_ids(corpus):
         "one two three\nfour five", "six seven", "eight"]
 
 
+def test_lines_that_a_full_bit_map_lets_through_stay(corpus, monkeypatch):
+    monkeypatch.setattr(line_copies, "key_filter", lambda keys: np.full((1, key_filters.PART // 8), 255, np.uint8))
+    rows = ["shared words stand in this line\nonly here", "nothing is shared by this text", "its own start\nshared words stand in this line"]
+    assert [r.text for r in line_copies.remove_repeated_lines(corpus(rows)).orderBy("doc_id").collect()] == [*rows[:2], "its own start"]
+
+
+def test_rows_named_by_a_small_table_are_found_without_a_shuffle(spark):
+    keys = spark.createDataFrame([(i * 2**40, -i) for i in range(500)], "a long, b long")
+    rows = spark.range(-5, 20_000).selectExpr("nullif(id, 3) * 1099511627776L as a", "-id as b")
+    found = rows.where(key_filters.may_be_among(keys, F.col("a"), F.col("b")))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {-r.b for r in found.collect()}
+    assert got >= set(range(500)) - {3} and 3 not in got and len(got) < 520
+
+
 def test_counts_match_plain_rules(corpus):
     rows = [*texts(20), "a b c a b c", "# $ <x>\n# $ <x>\n\n", "w " * 49, " ".join(f"v{i}" for i in range(60))]
     got = quality_rules.apply_quality_rules(corpus(rows)).orderBy("doc_id").collect()
