@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from registrar.llm.components import connected_components, local_components
 from registrar.llm.hashing import U, blocks, mix, signed
+from registrar.llm.key_filters import key_filter, may_be_among, may_hold
 from registrar.llm.sorted_frames import whole_groups
 from registrar.llm.words import ngram_hashes, word_hashes
 from registrar.sources.tables import table_path
@@ -86,8 +87,11 @@ def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "bands": list(signed(band_keys(hashes, counts)))})
 
 
-def _full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _full_sets(frames: Iterator[pd.DataFrame], held: np.ndarray | None = None) -> Iterator[pd.DataFrame]:
+    """The shingle sets of all texts, or of those whose ids the bit map ``held`` lets through."""
     for frame in frames:
+        if held is not None:
+            frame = frame[may_hold(held, frame["doc_id"].to_numpy())]
         for first, texts in blocks(frame["text"]):
             hashes, counts = shingle_sets(texts)
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[first:first + len(texts)],
@@ -96,8 +100,9 @@ def _full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = materialize(docs.select("doc_id", "text").where(may_be_among(wanted, F.col("doc_id"))).join(
+        wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInPandas(_full_sets, "doc_id long, shingles array<long>"))
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -133,8 +138,8 @@ def _links_in_families(members: DataFrame, docs: DataFrame, percent: int) -> Dat
     cells = members.withColumn("block", F.pmod(F.xxhash64("text_id"), blocks_of).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks_of - 1))).select(
         "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "text_id", "group")
-    sets = docs.join(members.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(
-        _full_sets, "doc_id long, shingles array<long>")
+    held = key_filter(members.select("text_id").distinct())
+    sets = docs.mapInPandas(lambda frames: _full_sets(frames, held), "doc_id long, shingles array<long>")
     keys = ["family", "low", "high"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
