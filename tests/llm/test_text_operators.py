@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from registrar.llm import key_filters, line_copies, near_copies, near_vectors, quality_rules, repeated_passages
@@ -182,3 +183,15 @@ def test_vectors_match_all_cosines(spark):
     got = near_vectors.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
     assert [r.n_links for r in got] == [*near.sum(1), 0, 0, 0, 0]
     assert [r.component_id for r in got] == [*smallest_linked(63, np.argwhere(near).tolist()), 63, 64, 65, 66]
+
+
+def test_bundles_return_exactly_the_keys_of_shared_cells():
+    counts = np.full(line_copies.SLOTS, 9, np.int32)
+    docs = pd.DataFrame({"text": [t or "" for t in texts()], "code": 0}).rename_axis("doc_id").reset_index()
+    keys = pd.concat(line_copies._keyed(counts, 80)(iter([docs])))
+    bundles = pd.concat(line_copies._bundles(iter([keys, keys.iloc[:0]]))).sort_values("cells")
+    assert bundles["cells"].is_unique
+    got = pd.concat(line_copies._in_common(8)(iter([bundles.iloc[:50], bundles.iloc[50:]])))
+    shared = keys[(keys["key"] // 2**line_copies.TAG_BITS).duplicated(keep=False)]
+    columns = line_copies.COLUMNS
+    assert len(shared) and sorted(got[columns].itertuples(index=False)) == sorted(shared[columns].itertuples(index=False))
