@@ -195,3 +195,13 @@ def test_bundles_return_exactly_the_keys_of_shared_cells():
     shared = keys[(keys["key"] // 2**line_copies.TAG_BITS).duplicated(keep=False)]
     columns = line_copies.COLUMNS
     assert len(shared) and sorted(got[columns].itertuples(index=False)) == sorted(shared[columns].itertuples(index=False))
+
+
+def test_texts_without_repeated_anchors_give_no_phrases():
+    text = " ".join(f"word{i}" for i in range(300))
+    found = repeated_passages.anchors(np.frombuffer(text.encode(), np.uint8))[0]
+    docs = pd.DataFrame({"row": [1], "text": [text]})
+    none, all_ = (np.full((1, key_filters.PART // 8), bits, np.uint8) for bits in (0, 255))
+    assert len(found) and not len(next(repeated_passages._phrases(none)(iter([docs]))))
+    phrases = next(repeated_passages._phrases(all_)(iter([docs])))
+    assert phrases["n"].sum() == len(text) - repeated_passages.LENGTH + 1
