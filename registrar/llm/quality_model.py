@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.hashing import blocks
+from registrar.llm.small_frames import ROWS_AT_ONCE
 from registrar.sources.tables import table_path
 
 CHUNK = 1024
@@ -160,12 +162,15 @@ def score_quality(docs: DataFrame, model: Parameters, threshold: float = 0.7) ->
 def keep_good(docs: DataFrame, model: Parameters, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more."""
 
-    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                yield frame[np.concatenate([probabilities(model, part) for _, part in blocks(frame["text"])]) >= threshold]
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Rows stay in Arrow's memory; only a few texts at a time become Python's, too.
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                scores = [probabilities(model, part) for _, part in blocks(rows.column("text").to_pylist())]
+                yield rows.filter(pa.array(np.concatenate(scores) >= threshold))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
